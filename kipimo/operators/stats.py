@@ -167,7 +167,8 @@ def box_summary(df: DataFrame, group: str, value: str, accuracy: int = 10000) ->
     vals = df.select(group, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
     q = exact_quantiles(vals, "_v", [0.25, 0.5, 0.75], by=[group], accuracy=accuracy)
-    q = (q.withColumnsRenamed({"q0": "q1", "q1": "median", "q2": "q3"})
+    q = (q.select(group, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"),
+                  F.col("q2").alias("q3"))
           .withColumn("_iqr", F.col("q3") - F.col("q1"))
           .withColumn("_lo", F.col("q1") - F.lit(1.5) * F.col("_iqr"))
           .withColumn("_hi", F.col("q3") + F.lit(1.5) * F.col("_iqr")))

@@ -74,8 +74,8 @@ def dim_demographic_table(segments: DataFrame) -> DataFrame:
         "segment_id", "segment", "category", "primary_barrier")
 
 
-def fact_mobile_transactions_table(latest: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """One row per latest return with its date key and 'YYYY-MM' period.
+def mobile_transaction_rows(latest: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Latest returns with their date key and 'YYYY-MM' period (the fact without its id).
 
     dim_date holds one row per calendar month present, a bound fixed by the
     reporting calendar rather than by data volume, so it is broadcast.
@@ -84,15 +84,21 @@ def fact_mobile_transactions_table(latest: DataFrame, dim_date: DataFrame) -> Da
                         ["year", "month"], "left")
     keyed = keyed.withColumn("period", period_label("year", "month"))
     cols = [f.name for f in SPECS["fact_mobile_transactions"].schema.fields if f.name != "txn_id"]
-    return dense_ids(keyed.select(*cols), "txn_id")
+    return keyed.select(*cols)
 
 
-def fact_county_inclusion_table(county: DataFrame, agents: DataFrame,
-                                survey_year: int = SURVEY_YEAR) -> DataFrame:
+def fact_mobile_transactions_table(latest: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """One row per latest return, numbered 1..n."""
+    return dense_ids(mobile_transaction_rows(latest, dim_date), "txn_id")
+
+
+def county_inclusion_rows(county: DataFrame, agents: DataFrame,
+                          survey_year: int = SURVEY_YEAR) -> DataFrame:
     """County rates with agent figures, survey year, excluded population and rate gap.
 
     Distinct county rows are left-joined to the repaired agent rows by name: a
-    county without agent data keeps NULL agent columns.
+    county without agent data keeps NULL agent columns; several agent rows of
+    one name each give a row. This is the fact without its id.
     """
     agent_cols = agents.select("county_name", "active_agents_2024", "agents_per_10k_pop",
                                "agent_density_tier", "settlement_type")
@@ -103,20 +109,33 @@ def fact_county_inclusion_table(county: DataFrame, agents: DataFrame,
         "excluded_population": headcount("population_2024", "exclusion_pct"),
     })
     cols = [f.name for f in SPECS["fact_county_inclusion"].schema.fields if f.name != "inclusion_id"]
-    return dense_ids(out.select(*cols), "inclusion_id")
+    return out.select(*cols)
 
 
-def fact_demographic_exclusion_table(segments: DataFrame, dim: DataFrame,
-                                     baseline: float = NATIONAL_EXCLUSION_RATE,
-                                     survey_year: int = SURVEY_YEAR) -> DataFrame:
-    """Segment rows with the segment key, survey year and relative exclusion index."""
+def fact_county_inclusion_table(county: DataFrame, agents: DataFrame,
+                                survey_year: int = SURVEY_YEAR) -> DataFrame:
+    """The county inclusion fact, numbered 1..n."""
+    return dense_ids(county_inclusion_rows(county, agents, survey_year), "inclusion_id")
+
+
+def demographic_exclusion_rows(segments: DataFrame, dim: DataFrame,
+                               baseline: float = NATIONAL_EXCLUSION_RATE,
+                               survey_year: int = SURVEY_YEAR) -> DataFrame:
+    """Segment rows with the segment key, survey year and relative exclusion index (no id)."""
     keyed = segments.join(dim.select("segment", "segment_id"), "segment", "left")
     out = keyed.withColumns({
         "survey_year": F.lit(survey_year).cast("int"),
         "relative_exclusion_idx": relative_index("excluded_pct", baseline, 3),
     })
     cols = [f.name for f in SPECS["fact_demographic_exclusion"].schema.fields if f.name != "demo_id"]
-    return dense_ids(out.select(*cols), "demo_id")
+    return out.select(*cols)
+
+
+def fact_demographic_exclusion_table(segments: DataFrame, dim: DataFrame,
+                                     baseline: float = NATIONAL_EXCLUSION_RATE,
+                                     survey_year: int = SURVEY_YEAR) -> DataFrame:
+    """The segment exclusion fact, numbered 1..n."""
+    return dense_ids(demographic_exclusion_rows(segments, dim, baseline, survey_year), "demo_id")
 
 
 def fact_annual_kpis_table(kpis: DataFrame) -> DataFrame:
