@@ -28,7 +28,17 @@ from kipimo.operators.stats import null_counts as null_count_table
 from kipimo.operators.stats import profile_columns as profile_table
 from kipimo.operators.stats import value_frequencies
 from kipimo.plans import clean, star
-from kipimo.sources.tables import RAW_TABLES, read_raw, write_table
+from kipimo.plans.clean import (
+    CLEAN_AGENTS_CTE,
+    CLEAN_COUNTY_CTE,
+    CLEAN_RETURNS_CTE,
+    CLEAN_SEGMENTS_CTE,
+    CLEAN_SURVEY_CTE,
+    LATEST_RETURNS_CTE,
+)
+from kipimo.plans.reports import COUNTY_FACT_CTE
+from kipimo.plans.sql_text import strip_sql, with_ctes
+from kipimo.sources.tables import RAW_SCHEMAS, RAW_TABLES, read_raw, write_table
 from kipimo.sources.warehouse import SPECS
 
 # Text limits of the warehouse columns, in characters.
@@ -150,7 +160,7 @@ def _star_rows(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
                                                             clean.cleaned_agents(spark, tables_dir)),
         "fact_demographic_exclusion": star.demographic_exclusion_rows(segments, dim_demo),
         "fact_annual_kpis": clean.cleaned_kpis(spark, tables_dir).drop("formal_inclusion_pct_interp"),
-        "fact_finaccess_trends": clean.cleaned_survey(spark, tables_dir),
+        "fact_finaccess_trends": clean.cleaned_survey(spark, tables_dir).distinct(),
     }
 
 
@@ -273,3 +283,108 @@ def _dedupe_entry(pooled_n: DataFrame, kept_n: DataFrame) -> DataFrame:
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the cleaning report, write it as a table and return it."""
     return write_table(cleaning_report_rows(spark, tables_dir), spark, "cleaning_report")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the checks return, over the raw tables.
+
+CHECK_COUNTY_DOMAIN_SQL = with_ctes(CLEAN_COUNTY_CTE, CLEAN_AGENTS_CTE) + """
+, want AS (SELECT DISTINCT county_name FROM clean_county WHERE county_name IS NOT NULL),
+have AS (SELECT DISTINCT county_name FROM clean_agents WHERE county_name IS NOT NULL)
+SELECT county_name, 'missing' AS problem FROM want WHERE county_name NOT IN (SELECT county_name FROM have)
+UNION ALL
+SELECT county_name, 'unexpected' FROM have WHERE county_name NOT IN (SELECT county_name FROM want)"""
+
+_RATE_SOURCES = (("county_indicators", "clean_county", "county_name"),
+                 ("segment_exclusion", "clean_segments", "segment"),
+                 ("survey_waves", "clean_survey", "CAST(survey_year AS VARCHAR)"))
+_RATE_COLUMNS = dict(RATE_TABLES)
+_RATE_CTES = (CLEAN_COUNTY_CTE, CLEAN_SEGMENTS_CTE, CLEAN_SURVEY_CTE)
+
+CHECK_RATE_FRACTIONS_SQL = with_ctes(*_RATE_CTES) + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count({col}) AS rows_checked, "
+    f"count(*) FILTER (WHERE {col} < 0 OR {col} > 1) AS rows_out_of_range, max({col}) AS max_value "
+    f"FROM {cte}"
+    for table, cte, _ in _RATE_SOURCES for col in _RATE_COLUMNS[table])
+
+QUARANTINE_BAD_RATES_SQL = with_ctes(*_RATE_CTES) + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, county_id, {strip_sql(label)} AS row_label, '{col}' AS column_name, "
+    f"{col} AS value FROM {cte} WHERE {col} < 0 OR {col} > 1"
+    for table, cte, label in _RATE_SOURCES for col in _RATE_COLUMNS[table])
+
+_KEY_CHECKS = (("county_indicators", "clean_county", ("county_id",)),
+               ("agent_network", "clean_agents", ("county_id",)),
+               ("segment_exclusion", "clean_segments", ("county_id", "segment")),
+               ("survey_waves", "clean_survey", ("county_id", "survey_year")),
+               ("annual_kpis", "annual_kpis", ("County_ID", "Year")),
+               ("mobile_returns", "clean_returns", ("provider", "county_id", "year", "month")))
+
+
+def _key_sql(table: str, source: str, keys: tuple[str, ...]) -> str:
+    parts = [f"{strip_sql(k)}" if k in ("segment", "provider") else k for k in keys]
+    text = " || '|' || ".join(f"coalesce(CAST({p} AS VARCHAR), '')" for p in parts)
+    nulls = " OR ".join(f"{p} IS NULL" for p in parts)
+    group = ", ".join(parts)
+    return (f"SELECT '{table}' AS table_name, {text} AS key_value, count(*) AS rows FROM {source} "
+            f"GROUP BY {group} HAVING count(*) > 1 OR bool_or({nulls})")
+
+
+CHECK_PRIMARY_KEYS_SQL = with_ctes(CLEAN_COUNTY_CTE, CLEAN_AGENTS_CTE, CLEAN_SEGMENTS_CTE, CLEAN_SURVEY_CTE,
+                                   CLEAN_RETURNS_CTE) + "\nUNION ALL\n".join(
+    _key_sql(t, s, k) for t, s, k in _KEY_CHECKS)
+
+
+def _missing_sql(table: str) -> str:
+    fields = RAW_SCHEMAS[table].fields
+    def cond(f):
+        if isinstance(f.dataType, T.DoubleType):
+            return f'"{f.name}" IS NULL OR isnan("{f.name}")'
+        return f'"{f.name}" IS NULL'
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) FILTER (WHERE {cond(f)}) AS missing "
+        f"FROM {table}" for f in fields)
+
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(_missing_sql(t) for t in RAW_TABLES)
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column_name, {i + 1} AS position, '{f.dataType.typeName()}' AS data_type, "
+    f"count(*) AS row_count, count(*) FILTER (WHERE \"{f.name}\" IS NOT NULL"
+    + (f" AND NOT isnan(\"{f.name}\")" if isinstance(f.dataType, T.DoubleType) else "")
+    + ") AS non_null FROM mobile_returns"
+    for i, f in enumerate(RAW_SCHEMAS["mobile_returns"].fields))
+
+_FREQ = (("county_indicators", "clean_county", ("region", "high_inclusion_flag")),
+         ("agent_network", "clean_agents", ("settlement_type", "agent_density_tier")),
+         ("segment_exclusion", "clean_segments", ("segment", "category")),
+         ("mobile_returns", "clean_returns", ("month_name", "provider")))
+
+DISTINCT_VALUES_SQL = with_ctes(CLEAN_COUNTY_CTE, CLEAN_AGENTS_CTE, CLEAN_SEGMENTS_CTE, CLEAN_RETURNS_CTE) + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, {strip_sql(c)} AS value, count(*) AS rows "
+        f"FROM {s} GROUP BY 3" for t, s, cols in _FREQ for c in cols)
+
+_LENGTH_SOURCES = (
+    ("dim_region", "(SELECT DISTINCT region AS region_name FROM clean_county WHERE region IS NOT NULL)",
+     ("region_name",)),
+    ("dim_county", "(SELECT * FROM clean_county QUALIFY row_number() OVER (PARTITION BY county_id) = 1)",
+     ("county_name", "region", "high_inclusion_flag")),
+    ("dim_date", "(SELECT DISTINCT strftime(make_date(year, month, 1), '%B') AS month_name, "
+                 "printf('%d-%02d', year, month) AS period, year, month FROM clean_returns)",
+     ("month_name", "period")),
+    ("dim_demographic", "clean_segments", ("segment", "category", "primary_barrier")),
+    ("fact_mobile_transactions", "(SELECT *, printf('%d-%02d', year, month) AS period FROM latest_returns)",
+     ("month_name", "period")),
+    ("fact_county_inclusion", "county_fact",
+     ("county_name", "region", "high_inclusion_flag", "agent_density_tier", "settlement_type")),
+    ("fact_demographic_exclusion", "clean_segments", ("segment", "category", "primary_barrier", "data_source")),
+    ("fact_finaccess_trends", "(SELECT DISTINCT * FROM clean_survey)", ("context_note",)),
+)
+
+CHECK_TEXT_LENGTHS_SQL = with_ctes(CLEAN_COUNTY_CTE, CLEAN_AGENTS_CTE, COUNTY_FACT_CTE, CLEAN_SEGMENTS_CTE,
+                                   CLEAN_SURVEY_CTE, CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE) + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+        f"CAST(coalesce(max(coalesce(length({strip_sql(c)}), 0)), 0) AS INTEGER) AS max_length, "
+        f"count(*) FILTER (WHERE length({strip_sql(c)}) > {TEXT_LIMITS[c]}) AS rows_too_long FROM {s}"
+        for t, s, cols in _LENGTH_SOURCES for c in cols)

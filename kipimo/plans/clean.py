@@ -21,6 +21,7 @@ from kipimo.operators.cleaning import (
 )
 from kipimo.operators.relational import latest_per_key, merge_latest
 from kipimo.operators.series import interpolate_linear
+from kipimo.plans.sql_text import nan_sql, round_sql, strip_sql, with_ctes
 from kipimo.sources.tables import read_raw, write_table
 
 RETURN_KEY = ("provider", "county_id", "year", "month")
@@ -205,3 +206,105 @@ def clean_annual_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_monthly_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert all cleaned returns into the keyed returns table and store it."""
     return write_table(cleaned_latest(spark, tables_dir), spark, "latest_monthly_returns")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the cleaned tables over the raw tables, as named CTEs.
+
+CLEAN_RETURNS_CTE = f"""clean_returns AS (
+  SELECT Return_ID AS return_id, Provider AS provider, County_ID AS county_id, Year AS year,
+         Month AS month, {strip_sql('Month_Name')} AS month_name, Active_Agents AS active_agents,
+         {nan_sql('Registered_Accounts_M')} AS registered_accounts_m,
+         {nan_sql('Active_Accounts_M')} AS active_accounts_m, {nan_sql('Txn_Volume_M')} AS txn_volume_m,
+         {nan_sql('Txn_Value_KES_B')} AS txn_value_kes_b, Avg_Txn_Size_KES AS avg_txn_size_kes,
+         {nan_sql('Agent_CICO_Volume_M')} AS agent_cico_volume_m,
+         {nan_sql('Agent_CICO_Value_KES_B')} AS agent_cico_value_kes_b, Submitted_At AS submitted_at
+  FROM mobile_returns)"""
+
+LATEST_RETURNS_CTE = """latest_returns AS (
+  SELECT * FROM (SELECT DISTINCT * FROM clean_returns)
+  QUALIFY row_number() OVER (PARTITION BY provider, county_id, year, month
+                             ORDER BY submitted_at DESC, return_id DESC) = 1)"""
+
+CLEAN_COUNTY_CTE = f"""clean_county AS (
+  SELECT {strip_sql('CAST(County_ID AS VARCHAR)')} AS county_name, CAST(County_Name AS BIGINT) AS county_id,
+         {strip_sql('Region')} AS region, {nan_sql('Formal_Inclusion_pct')} AS formal_inclusion_pct,
+         {nan_sql('Exclusion_pct')} AS exclusion_pct, {nan_sql('Mobile_Money_Usage_pct')} AS mobile_money_usage_pct,
+         {nan_sql('Informal_Only_pct')} AS informal_only_pct, {nan_sql('Rural_Inclusion_pct')} AS rural_inclusion_pct,
+         {nan_sql('Urban_Inclusion_pct')} AS urban_inclusion_pct, Population_2024 AS population_2024,
+         High_Inclusion_Flag AS high_inclusion_flag
+  FROM county_indicators)"""
+
+CLEAN_SURVEY_CTE = f"""clean_survey AS (
+  SELECT County_ID AS county_id, Survey_Year AS survey_year, {nan_sql('Formal_Access_pct')} AS formal_access_pct,
+         {nan_sql('Formal_Access_Overall_pct')} AS formal_access_overall_pct,
+         {nan_sql('Informal_Only_pct')} AS informal_only_pct, {nan_sql('Mobile_Money_pct')} AS mobile_money_pct,
+         {nan_sql('Excluded_pct')} AS excluded_pct, {strip_sql('Context_Note')} AS context_note,
+         {nan_sql('Banked_pct')} AS banked_pct, {nan_sql('Sacco_pct')} AS sacco_pct, {nan_sql('MFI_pct')} AS mfi_pct,
+         {nan_sql('Insurance_pct')} AS insurance_pct
+  FROM survey_waves)"""
+
+CLEAN_SEGMENTS_CTE = f"""clean_segments AS (
+  SELECT County_ID AS county_id, {strip_sql('Segment')} AS segment, {strip_sql('Category')} AS category,
+         {nan_sql('Formal_Inclusion_pct')} AS formal_inclusion_pct, {nan_sql('Excluded_pct')} AS excluded_pct,
+         {nan_sql('Mobile_Money_pct')} AS mobile_money_pct, {nan_sql('Bank_Account_pct')} AS bank_account_pct,
+         {nan_sql('Sacco_pct')} AS sacco_pct, {nan_sql('Est_Population_M')} AS est_population_m,
+         {nan_sql('Excluded_Count_M')} AS excluded_count_m, {strip_sql('Primary_Barrier')} AS primary_barrier,
+         {strip_sql('Data_Source')} AS data_source
+  FROM segment_exclusion)"""
+
+_DENSITY = "CAST(active_agents_2024 AS DOUBLE) / nullif(CAST(population_2024 AS DOUBLE), 0) * 1000"
+_ADULTS = "CAST(active_agents_2024 AS DOUBLE) / nullif(CAST(population_2024 AS DOUBLE) * 0.55, 0) * 1000"
+
+CLEAN_AGENTS_CTE = f"""agent_pool AS (
+  SELECT {strip_sql('County_Name')} AS county_name, County_ID AS county_id, {strip_sql('Region')} AS region,
+         Active_Agents_2024 AS active_agents_2024, Population_2024 AS population_2024,
+         {strip_sql('Settlement_Type')} AS settlement_type, 0 AS src FROM agent_network
+  UNION ALL
+  SELECT {strip_sql('county_name')}, county_id, {strip_sql('region')}, active_agents_2024, population_2024,
+         {strip_sql('settlement_type')}, 1 FROM agent_patch),
+agent_kept AS (
+  SELECT * FROM agent_pool
+  QUALIFY row_number() OVER (PARTITION BY county_name, county_id
+                             ORDER BY src, region NULLS FIRST, active_agents_2024 NULLS FIRST,
+                                      population_2024 NULLS FIRST, settlement_type NULLS FIRST) = 1),
+clean_agents AS (
+  SELECT county_name, county_id, region, active_agents_2024, population_2024,
+         {round_sql(_DENSITY, 2)} AS agents_per_10k_pop, {round_sql(_ADULTS, 2)} AS agents_per_1000_adults,
+         settlement_type,
+         CASE WHEN {round_sql(_DENSITY, 2)} >= 10 THEN 'High'
+              WHEN {round_sql(_DENSITY, 2)} >= 6 THEN 'Medium' ELSE 'Low' END AS agent_density_tier
+  FROM agent_kept)"""
+
+_INTERP = """CASE WHEN k.formal_inclusion_pct IS NOT NULL THEN k.formal_inclusion_pct
+                 WHEN p.year = k.year THEN p.y
+                 WHEN n.year = k.year THEN n.y
+                 WHEN p.y IS NOT NULL AND n.y IS NOT NULL
+                   THEN p.y + (n.y - p.y) * CAST(k.year - p.year AS DOUBLE) / CAST(n.year - p.year AS DOUBLE)
+                 ELSE coalesce(p.y, n.y) END"""
+
+CLEAN_KPIS_CTE = f"""kpi_rows AS (
+  SELECT County_ID AS county_id, Year AS year, Total_Txn_Value_KES_B AS total_txn_value_kes_b,
+         coalesce({nan_sql('YoY_Value_Growth_pct')}, 0.0) AS yoy_value_growth_pct,
+         Total_Txn_Volume_M AS total_txn_volume_m,
+         coalesce({nan_sql('YoY_Volume_Growth_pct')}, 0.0) AS yoy_volume_growth_pct,
+         Active_Agents AS active_agents, {nan_sql('Registered_Accounts_M')} AS registered_accounts_m,
+         Active_Accounts_M AS active_accounts_m, {nan_sql('Formal_Inclusion_pct')} AS formal_inclusion_pct,
+         {nan_sql('GDP_KES_T')} AS gdp_kes_t, {nan_sql('Mobile_Money_GDP_pct')} AS mobile_money_gdp_pct
+  FROM annual_kpis),
+kpi_known AS (
+  SELECT county_id, year, max(formal_inclusion_pct) AS y FROM kpi_rows
+  WHERE formal_inclusion_pct IS NOT NULL GROUP BY county_id, year),
+clean_kpis AS (
+  SELECT k.*, {round_sql(_INTERP, 4)} AS formal_inclusion_pct_interp
+  FROM kpi_rows k
+  ASOF LEFT JOIN kpi_known p ON k.county_id = p.county_id AND k.year >= p.year
+  ASOF LEFT JOIN kpi_known n ON k.county_id = n.county_id AND k.year <= n.year)"""
+
+CLEAN_MONTHLY_RETURNS_SQL = with_ctes(CLEAN_RETURNS_CTE) + "SELECT * FROM clean_returns"
+LATEST_MONTHLY_RETURNS_SQL = with_ctes(CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE) + "SELECT * FROM latest_returns"
+CLEAN_COUNTY_INDICATORS_SQL = with_ctes(CLEAN_COUNTY_CTE) + "SELECT * FROM clean_county"
+CLEAN_SURVEY_WAVES_SQL = with_ctes(CLEAN_SURVEY_CTE) + "SELECT * FROM clean_survey"
+CLEAN_SEGMENT_EXCLUSION_SQL = with_ctes(CLEAN_SEGMENTS_CTE) + "SELECT * FROM clean_segments"
+CLEAN_AGENT_NETWORK_SQL = with_ctes(CLEAN_AGENTS_CTE) + "SELECT * FROM clean_agents"
+CLEAN_ANNUAL_KPIS_SQL = with_ctes(CLEAN_KPIS_CTE) + "SELECT * FROM clean_kpis"

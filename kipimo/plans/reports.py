@@ -34,6 +34,16 @@ from kipimo.operators.stats import (
     pivot_sum,
 )
 from kipimo.plans import clean, star
+from kipimo.plans.clean import (
+    CLEAN_AGENTS_CTE,
+    CLEAN_COUNTY_CTE,
+    CLEAN_KPIS_CTE,
+    CLEAN_RETURNS_CTE,
+    CLEAN_SEGMENTS_CTE,
+    CLEAN_SURVEY_CTE,
+    LATEST_RETURNS_CTE,
+)
+from kipimo.plans.sql_text import round_sql, with_ctes
 from kipimo.sources.tables import read_raw
 
 NATIONAL_EXCLUSION_RATE = star.NATIONAL_EXCLUSION_RATE
@@ -479,3 +489,289 @@ def describe_monthly_measures(spark: SparkSession, tables_dir: str) -> DataFrame
     return describe_numeric(clean.cleaned_latest(spark, tables_dir), list(clean.RETURN_MEASURES))
 
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what each report returns, over the raw tables.
+
+KPIS_ONCE_CTE = "kpis_once AS (SELECT DISTINCT * FROM clean_kpis)"
+COUNTY_ONCE_CTE = "county_once AS (SELECT DISTINCT * FROM clean_county)"
+DENSITY_JOIN_CTE = """density_join AS (
+  SELECT c.*, a.agents_per_10k_pop, a.agent_density_tier, a.active_agents_2024
+  FROM county_once c JOIN clean_agents a ON c.county_name = a.county_name)"""
+COUNTY_FACT_CTE = f"""county_fact AS (
+  SELECT c.county_id, c.county_name, c.region, 2024 AS survey_year, c.formal_inclusion_pct, c.exclusion_pct,
+         c.mobile_money_usage_pct, c.informal_only_pct, c.rural_inclusion_pct, c.urban_inclusion_pct,
+         {round_sql('c.urban_inclusion_pct - c.rural_inclusion_pct', 4)} AS urban_rural_gap_pct,
+         c.population_2024,
+         CAST({round_sql('CAST(c.population_2024 AS DOUBLE) * c.exclusion_pct', 0)} AS BIGINT) AS excluded_population,
+         c.high_inclusion_flag, a.active_agents_2024, a.agents_per_10k_pop, a.agent_density_tier, a.settlement_type
+  FROM (SELECT DISTINCT * FROM clean_county) c LEFT JOIN clean_agents a ON c.county_name = a.county_name)"""
+TXN_FACT_CTE = """txn_fact AS (
+  SELECT year * 100 + month AS date_id, provider, county_id, year, month, month_name,
+         printf('%d-%02d', year, month) AS period, txn_volume_m, txn_value_kes_b
+  FROM latest_returns)"""
+
+VALUE_GROWTH_SQL = with_ctes(CLEAN_KPIS_CTE, KPIS_ONCE_CTE) + """
+, per_year AS (SELECT year, CAST(sum(total_txn_value_kes_b) AS BIGINT) AS total_value_kes_b
+               FROM kpis_once GROUP BY year)
+SELECT year, total_value_kes_b,
+       (total_value_kes_b - lag(total_value_kes_b) OVER (ORDER BY year))
+         / nullif(CAST(lag(total_value_kes_b) OVER (ORDER BY year) AS DOUBLE), 0) * 100 AS growth_pct
+FROM per_year"""
+
+SEASONALITY_SQL = with_ctes(CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE) + "SELECT year, " + ", ".join(
+    f"sum(txn_volume_m) FILTER (WHERE month = {i + 1}) AS {m.lower()}"
+    for i, m in enumerate(MONTH_NAMES)) + " FROM latest_returns GROUP BY year"
+
+GDP_SHARE_TREND_SQL = with_ctes(CLEAN_KPIS_CTE, KPIS_ONCE_CTE) + """
+, per_year AS (
+  SELECT year, CAST(sum(total_txn_value_kes_b) AS BIGINT) AS value_kes_b,
+         CAST(sum(total_txn_value_kes_b) FILTER (WHERE total_txn_value_kes_b IS NOT NULL AND gdp_kes_t IS NOT NULL)
+              AS DOUBLE)
+           / nullif(sum(gdp_kes_t) FILTER (WHERE total_txn_value_kes_b IS NOT NULL AND gdp_kes_t IS NOT NULL)
+                    * 1000.0, 0) * 100.0 AS gdp_share_pct
+  FROM kpis_once GROUP BY year)
+SELECT year, value_kes_b, gdp_share_pct,
+       CASE WHEN gdp_share_pct IS NULL THEN NULL ELSE printf('%.1f', gdp_share_pct) || '%' END AS share_label
+FROM per_year"""
+
+GROWTH_HIGHLIGHTS_SQL = with_ctes(CLEAN_KPIS_CTE, KPIS_ONCE_CTE) + """
+, rows AS (SELECT county_id, year, total_txn_value_kes_b AS v FROM kpis_once WHERE total_txn_value_kes_b IS NOT NULL),
+g AS (SELECT *, (v - lag(v) OVER w) / nullif(CAST(lag(v) OVER w AS DOUBLE), 0) AS gr
+      FROM rows WINDOW w AS (PARTITION BY county_id ORDER BY year, v))
+SELECT county_id, CAST(min(year) AS INTEGER) AS first_year, arg_min(v, (year, v)) AS first_value,
+       CAST(max(year) AS INTEGER) AS last_year, arg_max(v, (year, v)) AS last_value,
+       CAST(arg_min(v, (year, v)) AS DOUBLE) AS _f, CAST(arg_max(v, (year, v)) AS DOUBLE) AS _l,
+       CAST(arg_max(year, (gr, -year)) FILTER (WHERE gr IS NOT NULL) AS INTEGER) AS fastest_year
+FROM g GROUP BY county_id"""
+GROWTH_HIGHLIGHTS_SQL = ("SELECT county_id, first_year, first_value, last_year, last_value, "
+                         "_l / nullif(_f, 0) AS multiple, fastest_year FROM (" + GROWTH_HIGHLIGHTS_SQL + ")")
+
+MONTHLY_TREND_SQL = with_ctes(CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE, TXN_FACT_CTE) + """
+SELECT period, year, month, sum(txn_value_kes_b) AS value_kes_b, sum(txn_volume_m) AS volume_m,
+       count(*) AS returns
+FROM txn_fact WHERE year BETWEEN 2019 AND 2024 GROUP BY period, year, month"""
+
+QUARTERLY_VOLUME_SQL = with_ctes(CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE, TXN_FACT_CTE) + "SELECT year, " + \
+    ", ".join(f"sum(txn_volume_m) FILTER (WHERE (month - 1) // 3 + 1 = {q}) AS q{q}" for q in range(1, 5)) + \
+    " FROM txn_fact GROUP BY year"
+
+ACCOUNT_UTILISATION_SQL = with_ctes(CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE) + """
+, year_end AS (SELECT * FROM latest_returns
+               QUALIFY row_number() OVER (PARTITION BY provider, county_id, year ORDER BY month DESC) = 1),
+per_year AS (SELECT year, sum(registered_accounts_m) AS registered_m, sum(active_accounts_m) AS active_m
+             FROM year_end GROUP BY year)
+SELECT year, registered_m, active_m, active_m / nullif(registered_m, 0) AS utilisation FROM per_year"""
+
+MOST_EXCLUDED_AREAS_SQL = with_ctes(CLEAN_COUNTY_CTE, COUNTY_ONCE_CTE) + """
+SELECT CAST(row_number() OVER (ORDER BY exclusion_pct DESC, county_id) AS INTEGER) AS rank,
+       county_id, county_name, region, exclusion_pct * 100.0 AS exclusion_percent
+FROM county_once WHERE exclusion_pct IS NOT NULL
+ORDER BY exclusion_pct DESC, county_id LIMIT 10"""
+
+EXCLUDED_AREAS_WITH_DENSITY_SQL = with_ctes(CLEAN_COUNTY_CTE, CLEAN_AGENTS_CTE, COUNTY_FACT_CTE) + """
+, once AS (SELECT county_id, county_name, region, exclusion_pct, agents_per_10k_pop, agent_density_tier
+           FROM county_fact
+           QUALIFY row_number() OVER (PARTITION BY county_id
+                                      ORDER BY county_name NULLS FIRST, region NULLS FIRST,
+                                               exclusion_pct NULLS FIRST, agents_per_10k_pop NULLS FIRST,
+                                               agent_density_tier NULLS FIRST) = 1)
+SELECT CAST(row_number() OVER (ORDER BY exclusion_pct DESC, county_id) AS INTEGER) AS rank, *
+FROM once WHERE exclusion_pct IS NOT NULL ORDER BY exclusion_pct DESC, county_id LIMIT 10"""
+
+AREA_EXTREMES_SQL = with_ctes(CLEAN_COUNTY_CTE, COUNTY_ONCE_CTE) + """
+, c AS (SELECT * FROM county_once WHERE exclusion_pct IS NOT NULL),
+groups AS (SELECT region AS g, * FROM c UNION ALL SELECT NULL AS g, * FROM c),
+ranked AS (SELECT g, county_id, county_name, exclusion_pct,
+                  row_number() OVER (PARTITION BY g ORDER BY exclusion_pct DESC, county_id) AS top,
+                  row_number() OVER (PARTITION BY g ORDER BY exclusion_pct ASC, county_id) AS bottom
+           FROM groups)
+SELECT g AS region, 'most' AS extreme, county_id, county_name, exclusion_pct FROM ranked WHERE top = 1
+UNION ALL
+SELECT g AS region, 'least' AS extreme, county_id, county_name, exclusion_pct FROM ranked WHERE bottom = 1"""
+
+AREA_SCORECARD_SQL = with_ctes(CLEAN_COUNTY_CTE, CLEAN_AGENTS_CTE, COUNTY_FACT_CTE) + """
+SELECT county_id, county_name, region, formal_inclusion_pct,
+       CASE WHEN formal_inclusion_pct >= 0.85 THEN 'High' WHEN formal_inclusion_pct >= 0.75 THEN 'Medium'
+            ELSE 'Low' END AS inclusion_tier,
+       agents_per_10k_pop, agent_density_tier
+FROM county_fact"""
+
+ACCESS_COMPOSITION_SQL = with_ctes(CLEAN_SURVEY_CTE) + """
+, s AS (SELECT DISTINCT * FROM clean_survey),
+l AS (SELECT county_id, survey_year, banked_pct * 100.0 AS banked,
+             CASE WHEN (mobile_money_pct - banked_pct) * 100.0 < 0 THEN 0.0
+                  ELSE (mobile_money_pct - banked_pct) * 100.0 END AS mobile_only,
+             sacco_pct * 100.0 AS sacco, informal_only_pct * 100.0 AS informal_only,
+             excluded_pct * 100.0 AS excluded
+      FROM s)
+SELECT *, banked + mobile_only + sacco + informal_only + excluded AS total FROM l"""
+
+DENSITY_VS_INCLUSION_SQL = with_ctes(CLEAN_COUNTY_CTE, COUNTY_ONCE_CTE, CLEAN_AGENTS_CTE, DENSITY_JOIN_CTE) + """
+SELECT county_name, region, agents_per_10k_pop, agent_density_tier,
+       formal_inclusion_pct * 100.0 AS inclusion_percent, population_2024
+FROM density_join"""
+
+_BOX_CTE = """box AS (
+  SELECT region, count(*) AS n,
+         quantile_cont(formal_inclusion_pct, 0.25) AS q1, quantile_cont(formal_inclusion_pct, 0.5) AS median,
+         quantile_cont(formal_inclusion_pct, 0.75) AS q3
+  FROM county_once WHERE formal_inclusion_pct IS NOT NULL GROUP BY region),
+fences AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM box)"""
+
+REGIONAL_DISTRIBUTION_SQL = with_ctes(CLEAN_COUNTY_CTE, COUNTY_ONCE_CTE, _BOX_CTE) + """
+SELECT f.region, CAST(row_number() OVER (ORDER BY f.median DESC, f.region) AS INTEGER) AS rank,
+       f.n, f.q1, f.median, f.q3,
+       min(c.formal_inclusion_pct) FILTER (WHERE c.formal_inclusion_pct >= f.lo) AS lower_whisker,
+       max(c.formal_inclusion_pct) FILTER (WHERE c.formal_inclusion_pct <= f.hi) AS upper_whisker,
+       count(*) FILTER (WHERE c.formal_inclusion_pct < f.lo OR c.formal_inclusion_pct > f.hi) AS outliers
+FROM fences f JOIN county_once c ON c.region = f.region AND c.formal_inclusion_pct IS NOT NULL
+GROUP BY f.region, f.n, f.q1, f.median, f.q3"""
+
+IQR_OUTLIERS_SQL = with_ctes(CLEAN_COUNTY_CTE, COUNTY_ONCE_CTE, _BOX_CTE) + """
+SELECT c.region, c.county_id, c.county_name, c.formal_inclusion_pct,
+       CASE WHEN c.formal_inclusion_pct < f.lo THEN 'low' ELSE 'high' END AS side
+FROM county_once c JOIN fences f ON c.region = f.region
+WHERE c.formal_inclusion_pct < f.lo OR c.formal_inclusion_pct > f.hi"""
+
+_PAIRS = ", ".join(f"('{a}', '{b}')" for a in CORRELATION_COLUMNS for b in CORRELATION_COLUMNS)
+_LONG = " UNION ALL ".join(
+    f"SELECT rid, '{c}' AS name, CAST({c} AS DOUBLE) AS v FROM src" for c in CORRELATION_COLUMNS)
+INDICATOR_CORRELATIONS_SQL = with_ctes(CLEAN_COUNTY_CTE, COUNTY_ONCE_CTE, CLEAN_AGENTS_CTE, DENSITY_JOIN_CTE) + f"""
+, src AS (SELECT row_number() OVER () AS rid, * FROM density_join),
+long AS ({_LONG}),
+pairs(x, y) AS (VALUES {_PAIRS}),
+joined AS (SELECT p.x, p.y, a.v AS xv, b.v AS yv
+           FROM pairs p JOIN long a ON a.name = p.x JOIN long b ON b.name = p.y AND b.rid = a.rid
+           WHERE a.v IS NOT NULL AND b.v IS NOT NULL),
+stats AS (SELECT x, y, count(*) AS n, regr_sxx(yv, xv) AS sxx, regr_syy(yv, xv) AS syy,
+                 regr_sxy(yv, xv) AS sxy FROM joined GROUP BY x, y)
+SELECT p.x, p.y,
+       CASE WHEN s.n < 2 OR s.sxx = 0 OR s.syy = 0 THEN NULL
+            WHEN p.x = p.y THEN 1.0
+            ELSE s.sxy / sqrt(s.sxx * s.syy) END AS r
+FROM pairs p LEFT JOIN stats s ON s.x = p.x AND s.y = p.y"""
+
+NATIONAL_KPIS_SQL = with_ctes(CLEAN_KPIS_CTE, KPIS_ONCE_CTE, CLEAN_COUNTY_CTE, CLEAN_AGENTS_CTE,
+                              COUNTY_FACT_CTE) + """
+SELECT 2024 AS year,
+       (SELECT CAST(sum(total_txn_value_kes_b) AS BIGINT) FROM kpis_once WHERE year = 2024) AS total_value_kes_b,
+       (SELECT CAST(sum(active_agents) AS BIGINT) FROM kpis_once WHERE year = 2024) AS active_agents,
+       (SELECT sum(population_2024 * formal_inclusion_pct) / nullif(CAST(sum(population_2024) AS DOUBLE), 0)
+        FROM county_fact WHERE population_2024 IS NOT NULL AND formal_inclusion_pct IS NOT NULL) AS inclusion_rate,
+       (SELECT CAST(sum(excluded_population) AS BIGINT) FROM county_fact) AS excluded_population"""
+
+INCLUSION_SPLIT_SQL = with_ctes(CLEAN_COUNTY_CTE, CLEAN_AGENTS_CTE, COUNTY_FACT_CTE) + """
+, t AS (SELECT CAST(sum(population_2024) AS BIGINT) AS pop, CAST(sum(excluded_population) AS BIGINT) AS excl
+        FROM county_fact WHERE population_2024 IS NOT NULL AND excluded_population IS NOT NULL)
+SELECT 'excluded' AS status, excl AS people, excl / nullif(CAST(pop AS DOUBLE), 0) AS share FROM t
+UNION ALL
+SELECT 'included', pop - excl, (pop - excl) / nullif(CAST(pop AS DOUBLE), 0) FROM t"""
+
+CATEGORY_SHARES_SQL = with_ctes(CLEAN_SEGMENTS_CTE) + """
+, s AS (SELECT DISTINCT * FROM clean_segments
+        WHERE formal_inclusion_pct IS NOT NULL AND excluded_pct IS NOT NULL AND est_population_m IS NOT NULL),
+t AS (SELECT category, sum(formal_inclusion_pct * est_population_m) AS i,
+             sum(excluded_pct * est_population_m) AS e FROM s GROUP BY category)
+SELECT category, 100.0 * i / nullif(i + e, 0) AS included_share, 100.0 * e / nullif(i + e, 0) AS excluded_share
+FROM t"""
+
+_SEGMENT_DIM_CTE = """seg_names AS (SELECT DISTINCT segment FROM clean_segments WHERE segment IS NOT NULL),
+seg_cat AS (SELECT segment, category FROM (
+              SELECT segment, category, count(*) AS n FROM clean_segments
+              WHERE segment IS NOT NULL AND category IS NOT NULL GROUP BY ALL)
+            QUALIFY row_number() OVER (PARTITION BY segment ORDER BY n DESC, category) = 1),
+seg_bar AS (SELECT segment, primary_barrier FROM (
+              SELECT segment, primary_barrier, count(*) AS n FROM clean_segments
+              WHERE segment IS NOT NULL AND primary_barrier IS NOT NULL GROUP BY ALL)
+            QUALIFY row_number() OVER (PARTITION BY segment ORDER BY n DESC, primary_barrier) = 1),
+seg_dim AS (SELECT s.segment, c.category, b.primary_barrier
+            FROM seg_names s LEFT JOIN seg_cat c USING (segment) LEFT JOIN seg_bar b USING (segment))"""
+
+SEGMENT_EXCLUSION_RANKING_SQL = with_ctes(CLEAN_SEGMENTS_CTE, _SEGMENT_DIM_CTE) + f"""
+, rows AS (SELECT DISTINCT * FROM clean_segments),
+rates AS (SELECT segment,
+                 sum(excluded_pct * est_population_m) FILTER (WHERE excluded_pct IS NOT NULL AND est_population_m IS NOT NULL)
+                 / nullif(sum(est_population_m) FILTER (WHERE excluded_pct IS NOT NULL AND est_population_m IS NOT NULL), 0)
+                   AS excluded_pct
+          FROM rows GROUP BY segment)
+SELECT d.segment, d.category,
+       CAST(row_number() OVER (ORDER BY r.excluded_pct DESC NULLS LAST, d.segment) AS INTEGER) AS rank,
+       r.excluded_pct, 0.099 AS national_rate, {round_sql('r.excluded_pct / 0.099', 3)} AS relative_index,
+       d.primary_barrier
+FROM seg_dim d LEFT JOIN rates r USING (segment)"""
+
+COUNTY_YEAR_ROLLUP_SQL = with_ctes(CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE) + """
+, flows AS (SELECT county_id, year, sum(txn_volume_m) AS volume_m, sum(txn_value_kes_b) AS value_kes_b,
+                   sum(agent_cico_volume_m) AS cico_volume_m, sum(agent_cico_value_kes_b) AS cico_value_kes_b,
+                   count(DISTINCT provider) AS providers
+            FROM latest_returns GROUP BY county_id, year),
+stocks AS (SELECT county_id, year, CAST(sum(active_agents) AS BIGINT) AS active_agents,
+                  sum(registered_accounts_m) AS registered_m, sum(active_accounts_m) AS active_m
+           FROM (SELECT * FROM latest_returns
+                 QUALIFY row_number() OVER (PARTITION BY provider, county_id, year ORDER BY month DESC) = 1)
+           GROUP BY county_id, year)
+SELECT f.county_id, f.year, volume_m, value_kes_b, cico_volume_m, cico_value_kes_b, active_agents,
+       registered_m, active_m, providers
+FROM flows f JOIN stocks s USING (county_id, year)"""
+
+MONTHLY_YOY_GROWTH_SQL = with_ctes(CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE) + """
+, cells AS (SELECT county_id, year, month, sum(txn_value_kes_b) AS value_kes_b
+            FROM latest_returns GROUP BY county_id, year, month)
+SELECT c.county_id, c.year, c.month, c.value_kes_b, p.value_kes_b AS prev_value_kes_b,
+       (c.value_kes_b - p.value_kes_b) / nullif(p.value_kes_b, 0) AS growth
+FROM cells c LEFT JOIN cells p ON p.county_id = c.county_id AND p.month = c.month AND p.year = c.year - 1"""
+
+ANNUAL_VS_MONTHLY_GAP_SQL = with_ctes(CLEAN_KPIS_CTE, KPIS_ONCE_CTE, CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE) + """
+, monthly AS (SELECT county_id, year, sum(txn_value_kes_b) AS value_kes_b FROM latest_returns GROUP BY ALL)
+SELECT coalesce(a.county_id, m.county_id) AS county_id, coalesce(a.year, m.year) AS year,
+       a.total_txn_value_kes_b AS annual_kes_b, m.value_kes_b AS monthly_kes_b,
+       m.value_kes_b / nullif(CAST(a.total_txn_value_kes_b AS DOUBLE), 0) AS ratio
+FROM (SELECT county_id, year, total_txn_value_kes_b FROM kpis_once) a
+FULL OUTER JOIN monthly m ON a.county_id = m.county_id AND a.year = m.year"""
+
+FILL_MONTHLY_GAPS_SQL = with_ctes(CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE) + """
+, r AS (SELECT provider, county_id, year, month, txn_volume_m, year * 12 + month AS t FROM latest_returns),
+known AS (SELECT provider, county_id, t, txn_volume_m AS y FROM r WHERE txn_volume_m IS NOT NULL)
+SELECT r.provider, r.county_id, r.year, r.month, r.txn_volume_m,
+       CASE WHEN r.txn_volume_m IS NOT NULL THEN r.txn_volume_m
+            WHEN p.y IS NOT NULL AND n.y IS NOT NULL
+              THEN p.y + (n.y - p.y) * CAST(r.t - p.t AS DOUBLE) / CAST(n.t - p.t AS DOUBLE)
+            ELSE coalesce(p.y, n.y) END AS volume_filled
+FROM r
+ASOF LEFT JOIN known p ON r.provider = p.provider AND r.county_id = p.county_id AND r.t >= p.t
+ASOF LEFT JOIN known n ON r.provider = n.provider AND r.county_id = n.county_id AND r.t <= n.t"""
+
+RECOMPUTE_KPI_GROWTH_SQL = """
+WITH rows AS (SELECT DISTINCT County_ID AS county_id, Year AS year, Total_Txn_Value_KES_B AS v,
+                     Total_Txn_Volume_M AS m, YoY_Value_Growth_pct AS reported,
+                     YoY_Volume_Growth_pct, Active_Agents, Registered_Accounts_M, Active_Accounts_M,
+                     Formal_Inclusion_pct, GDP_KES_T, Mobile_Money_GDP_pct
+              FROM annual_kpis),
+prev AS (SELECT county_id, year + 1 AS year, count(*) AS n, max(v) AS pv, max(m) AS pm FROM rows GROUP BY ALL)
+SELECT r.county_id, r.year,
+       CASE WHEN p.n = 1 THEN (r.v - p.pv) / nullif(CAST(p.pv AS DOUBLE), 0) END AS value_growth,
+       CASE WHEN p.n = 1 THEN (r.m - p.pm) / nullif(CAST(p.pm AS DOUBLE), 0) END AS volume_growth,
+       r.reported AS reported_value_growth
+FROM rows r LEFT JOIN prev p ON p.county_id = r.county_id AND p.year = r.year"""
+
+TOP_COUNTIES_BY_VALUE_SQL = with_ctes(CLEAN_KPIS_CTE, KPIS_ONCE_CTE, CLEAN_COUNTY_CTE) + """
+, names AS (SELECT county_id, county_name FROM clean_county
+            QUALIFY row_number() OVER (PARTITION BY county_id ORDER BY county_name NULLS FIRST, region NULLS FIRST,
+                                       population_2024 NULLS FIRST, high_inclusion_flag NULLS FIRST) = 1),
+ranked AS (SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY total_txn_value_kes_b DESC, county_id)
+                             AS INTEGER) AS rank, county_id, total_txn_value_kes_b
+           FROM kpis_once WHERE total_txn_value_kes_b IS NOT NULL)
+SELECT r.year, r.rank, r.county_id, n.county_name, r.total_txn_value_kes_b
+FROM ranked r LEFT JOIN names n USING (county_id) WHERE r.rank <= 10"""
+
+DUPLICATE_RETURNS_REPORT_SQL = """
+WITH per_key AS (
+  SELECT Provider AS provider, County_ID, Year, Month, count(DISTINCT Return_ID) AS ids FROM mobile_returns GROUP BY ALL),
+totals AS (SELECT Provider AS provider, count(*) AS rows FROM mobile_returns GROUP BY ALL),
+distinct_rows AS (SELECT Provider AS provider, count(*) AS d FROM (SELECT DISTINCT * FROM mobile_returns) GROUP BY ALL)
+SELECT t.provider, t.rows, t.rows - d.d AS exact_repeats, k.keys, k.resubmitted_keys, k.ids - k.keys AS extra_submissions
+FROM totals t JOIN distinct_rows d USING (provider)
+JOIN (SELECT provider, count(*) AS keys, count(*) FILTER (WHERE ids > 1) AS resubmitted_keys,
+             CAST(sum(ids) AS BIGINT) AS ids FROM per_key GROUP BY provider) k USING (provider)"""

@@ -24,6 +24,8 @@ from kipimo.functions import (
 from kipimo.operators.cleaning import conform_to_schema, first_per_key
 from kipimo.operators.series import dense_ids
 from kipimo.plans import clean
+from kipimo.plans.clean import CLEAN_COUNTY_CTE, CLEAN_RETURNS_CTE
+from kipimo.plans.sql_text import with_ctes
 from kipimo.sources.tables import write_table
 from kipimo.sources.warehouse import SPECS
 
@@ -243,3 +245,24 @@ def build_fact_finaccess_trends(spark: SparkSession, tables_dir: str) -> DataFra
     """Build and store the survey trend fact."""
     return _store(fact_finaccess_trends_table(clean.cleaned_survey(spark, tables_dir)), spark,
                   "fact_finaccess_trends")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the dimensions whose ids are fixed by a sort.
+
+DIM_REGION_CTE = """dim_region AS (
+  SELECT row_number() OVER (ORDER BY region) AS region_id, region AS region_name
+  FROM (SELECT DISTINCT region FROM clean_county WHERE region IS NOT NULL))"""
+DIM_COUNTY_CTE = """dim_county AS (
+  SELECT county_id, county_name, region, population_2024, high_inclusion_flag FROM clean_county
+  QUALIFY row_number() OVER (PARTITION BY county_id ORDER BY county_name NULLS FIRST, region NULLS FIRST,
+                             population_2024 NULLS FIRST, high_inclusion_flag NULLS FIRST) = 1)"""
+DIM_DATE_CTE = """dim_date AS (
+  SELECT CAST(year * 100 + month AS INTEGER) AS date_id, year, month,
+         strftime(make_date(year, month, 1), '%B') AS month_name,
+         CAST((month - 1) // 3 + 1 AS INTEGER) AS quarter, printf('%d-%02d', year, month) AS period
+  FROM (SELECT DISTINCT year, month FROM clean_returns WHERE year IS NOT NULL AND month IS NOT NULL))"""
+
+BUILD_DIM_REGION_SQL = with_ctes(CLEAN_COUNTY_CTE, DIM_REGION_CTE) + "SELECT * FROM dim_region"
+BUILD_DIM_COUNTY_SQL = with_ctes(CLEAN_COUNTY_CTE, DIM_COUNTY_CTE) + "SELECT * FROM dim_county"
+BUILD_DIM_DATE_SQL = with_ctes(CLEAN_RETURNS_CTE, DIM_DATE_CTE) + "SELECT * FROM dim_date"
