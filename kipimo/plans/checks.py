@@ -37,6 +37,7 @@ from kipimo.plans.clean import (
     LATEST_RETURNS_CTE,
 )
 from kipimo.plans.reports import COUNTY_FACT_CTE
+from kipimo.plans.star import DIM_COUNTY_CTE, DIM_DATE_CTE, DIM_DEMOGRAPHIC_CTE, SEGMENT_DIM_CTE
 from kipimo.plans.sql_text import strip_sql, with_ctes
 from kipimo.sources.tables import RAW_SCHEMAS, RAW_TABLES, read_raw, write_table
 from kipimo.sources.warehouse import SPECS
@@ -388,3 +389,59 @@ CHECK_TEXT_LENGTHS_SQL = with_ctes(CLEAN_COUNTY_CTE, CLEAN_AGENTS_CTE, COUNTY_FA
         f"CAST(coalesce(max(coalesce(length({strip_sql(c)}), 0)), 0) AS INTEGER) AS max_length, "
         f"count(*) FILTER (WHERE length({strip_sql(c)}) > {TEXT_LIMITS[c]}) AS rows_too_long FROM {s}"
         for t, s, cols in _LENGTH_SOURCES for c in cols)
+
+DESCRIBE_NUMERIC_SQL = with_ctes(CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE) + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean, "
+    f"CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min, "
+    f"quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max "
+    f"FROM (SELECT CAST({c} AS DOUBLE) AS v FROM latest_returns)"
+    for c in clean.RETURN_MEASURES)
+
+_FK_CHECKS = (
+    ("fact_mobile_transactions.date_id", "SELECT year * 100 + month AS k FROM latest_returns",
+     "SELECT date_id AS k FROM dim_date"),
+    ("fact_county_inclusion.county_id", "SELECT county_id AS k FROM county_fact",
+     "SELECT county_id AS k FROM dim_county"),
+    ("fact_demographic_exclusion.segment_id",
+     "SELECT d.segment_id AS k FROM clean_segments s LEFT JOIN dim_demographic d USING (segment)",
+     "SELECT segment_id AS k FROM dim_demographic"),
+    ("fact_mobile_transactions.county_id", "SELECT county_id AS k FROM latest_returns",
+     "SELECT county_id AS k FROM dim_county"),
+)
+
+CHECK_FOREIGN_KEYS_SQL = with_ctes(CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE, DIM_DATE_CTE, CLEAN_COUNTY_CTE,
+                                   CLEAN_AGENTS_CTE, COUNTY_FACT_CTE, DIM_COUNTY_CTE, CLEAN_SEGMENTS_CTE,
+                                   SEGMENT_DIM_CTE, DIM_DEMOGRAPHIC_CTE) + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, CAST(f.k AS BIGINT) AS missing_value, count(*) AS rows FROM ({fact}) f "
+    f"WHERE f.k IS NULL OR NOT EXISTS (SELECT 1 FROM ({dim}) d WHERE d.k = f.k) GROUP BY f.k"
+    for name, fact, dim in _FK_CHECKS)
+
+# Required columns whose NULL count depends on the data; generated ids and the
+# columns of the month and region dimensions are never NULL by construction.
+_REQUIRED_SOURCES = {
+    "dim_county": ("dim_county", ("county_id", "county_name", "region", "population_2024",
+                                  "high_inclusion_flag")),
+    "dim_demographic": ("dim_demographic", ("segment_id", "segment", "category")),
+    "fact_mobile_transactions": ("(SELECT year * 100 + month AS date_id FROM latest_returns)", ("date_id",)),
+    "fact_county_inclusion": ("county_fact", ("county_id",)),
+    "fact_demographic_exclusion": (
+        "(SELECT d.segment_id FROM clean_segments s LEFT JOIN dim_demographic d USING (segment))",
+        ("segment_id",)),
+    "fact_annual_kpis": ("clean_kpis", ("year",)),
+    "fact_finaccess_trends": ("(SELECT DISTINCT * FROM clean_survey)", ("survey_year",)),
+}
+
+
+def _required_sql(table: str) -> str:
+    source, counted = _REQUIRED_SOURCES.get(table, ("(SELECT 1)", ()))
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+        + (f"count(*) FILTER (WHERE {c} IS NULL)" if c in counted else "0")
+        + f" AS null_rows FROM {source if c in counted else '(SELECT 1)'}"
+        for c in SPECS[table].required)
+
+
+CHECK_REQUIRED_COLUMNS_SQL = with_ctes(CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE, CLEAN_COUNTY_CTE, CLEAN_AGENTS_CTE,
+                                       COUNTY_FACT_CTE, DIM_COUNTY_CTE, CLEAN_SEGMENTS_CTE, SEGMENT_DIM_CTE,
+                                       DIM_DEMOGRAPHIC_CTE, clean.CLEAN_KPIS_CTE, CLEAN_SURVEY_CTE) + \
+    "\nUNION ALL\n".join(_required_sql(t) for t in SPECS)

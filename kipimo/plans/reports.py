@@ -677,17 +677,7 @@ t AS (SELECT category, sum(formal_inclusion_pct * est_population_m) AS i,
 SELECT category, 100.0 * i / nullif(i + e, 0) AS included_share, 100.0 * e / nullif(i + e, 0) AS excluded_share
 FROM t"""
 
-_SEGMENT_DIM_CTE = """seg_names AS (SELECT DISTINCT segment FROM clean_segments WHERE segment IS NOT NULL),
-seg_cat AS (SELECT segment, category FROM (
-              SELECT segment, category, count(*) AS n FROM clean_segments
-              WHERE segment IS NOT NULL AND category IS NOT NULL GROUP BY ALL)
-            QUALIFY row_number() OVER (PARTITION BY segment ORDER BY n DESC, category) = 1),
-seg_bar AS (SELECT segment, primary_barrier FROM (
-              SELECT segment, primary_barrier, count(*) AS n FROM clean_segments
-              WHERE segment IS NOT NULL AND primary_barrier IS NOT NULL GROUP BY ALL)
-            QUALIFY row_number() OVER (PARTITION BY segment ORDER BY n DESC, primary_barrier) = 1),
-seg_dim AS (SELECT s.segment, c.category, b.primary_barrier
-            FROM seg_names s LEFT JOIN seg_cat c USING (segment) LEFT JOIN seg_bar b USING (segment))"""
+_SEGMENT_DIM_CTE = star.SEGMENT_DIM_CTE
 
 SEGMENT_EXCLUSION_RANKING_SQL = with_ctes(CLEAN_SEGMENTS_CTE, _SEGMENT_DIM_CTE) + f"""
 , rows AS (SELECT DISTINCT * FROM clean_segments),

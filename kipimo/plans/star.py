@@ -24,12 +24,22 @@ from kipimo.functions import (
 from kipimo.operators.cleaning import conform_to_schema, first_per_key
 from kipimo.operators.series import dense_ids
 from kipimo.plans import clean
-from kipimo.plans.clean import CLEAN_COUNTY_CTE, CLEAN_RETURNS_CTE
-from kipimo.plans.sql_text import with_ctes
+from kipimo.plans.clean import (
+    CLEAN_AGENTS_CTE,
+    CLEAN_COUNTY_CTE,
+    CLEAN_KPIS_CTE,
+    CLEAN_RETURNS_CTE,
+    CLEAN_SEGMENTS_CTE,
+    CLEAN_SURVEY_CTE,
+    LATEST_RETURNS_CTE,
+)
+from kipimo.plans.sql_text import round_sql, with_ctes
 from kipimo.sources.tables import write_table
 from kipimo.sources.warehouse import SPECS
 
 SURVEY_YEAR = 2024
+WAVE_TIEBREAK = ("formal_access_pct", "excluded_pct", "formal_access_overall_pct", "informal_only_pct",
+                 "mobile_money_pct", "banked_pct", "sacco_pct", "mfi_pct", "insurance_pct", "context_note")
 NATIONAL_EXCLUSION_RATE = 0.099
 
 
@@ -153,8 +163,9 @@ def fact_finaccess_trends_table(survey: DataFrame) -> DataFrame:
     Differences are not scaled by the years between waves.
     """
     rows = survey.distinct()
-    w = Window.partitionBy("county_id").orderBy("survey_year", "formal_access_pct", "excluded_pct",
-                                                "context_note")
+    # Every column takes part in the order, so two waves of one county and year
+    # that differ anywhere still have a fixed previous row.
+    w = Window.partitionBy("county_id").orderBy("survey_year", *WAVE_TIEBREAK)
     out = rows.withColumns({
         "inclusion_change_pp": round_half_even(
             F.col("formal_access_pct") - F.lag("formal_access_pct").over(w), 4),
@@ -263,6 +274,62 @@ DIM_DATE_CTE = """dim_date AS (
          CAST((month - 1) // 3 + 1 AS INTEGER) AS quarter, printf('%d-%02d', year, month) AS period
   FROM (SELECT DISTINCT year, month FROM clean_returns WHERE year IS NOT NULL AND month IS NOT NULL))"""
 
+SEGMENT_DIM_CTE = """seg_names AS (SELECT DISTINCT segment FROM clean_segments WHERE segment IS NOT NULL),
+seg_cat AS (SELECT segment, category FROM (
+              SELECT segment, category, count(*) AS n FROM clean_segments
+              WHERE segment IS NOT NULL AND category IS NOT NULL GROUP BY ALL)
+            QUALIFY row_number() OVER (PARTITION BY segment ORDER BY n DESC, category) = 1),
+seg_bar AS (SELECT segment, primary_barrier FROM (
+              SELECT segment, primary_barrier, count(*) AS n FROM clean_segments
+              WHERE segment IS NOT NULL AND primary_barrier IS NOT NULL GROUP BY ALL)
+            QUALIFY row_number() OVER (PARTITION BY segment ORDER BY n DESC, primary_barrier) = 1),
+seg_dim AS (SELECT s.segment, c.category, b.primary_barrier
+            FROM seg_names s LEFT JOIN seg_cat c USING (segment) LEFT JOIN seg_bar b USING (segment))"""
+DIM_DEMOGRAPHIC_CTE = """dim_demographic AS (
+  SELECT row_number() OVER (ORDER BY segment) AS segment_id, segment, category, primary_barrier FROM seg_dim)"""
+
 BUILD_DIM_REGION_SQL = with_ctes(CLEAN_COUNTY_CTE, DIM_REGION_CTE) + "SELECT * FROM dim_region"
 BUILD_DIM_COUNTY_SQL = with_ctes(CLEAN_COUNTY_CTE, DIM_COUNTY_CTE) + "SELECT * FROM dim_county"
 BUILD_DIM_DATE_SQL = with_ctes(CLEAN_RETURNS_CTE, DIM_DATE_CTE) + "SELECT * FROM dim_date"
+BUILD_DIM_DEMOGRAPHIC_SQL = (with_ctes(CLEAN_SEGMENTS_CTE, SEGMENT_DIM_CTE, DIM_DEMOGRAPHIC_CTE)
+                             + "SELECT * FROM dim_demographic")
+
+# The facts' ids are dense 1..n in an open order, so these statements give each
+# fact's rows without its id column; tests compare everything else and check
+# the ids separately.
+FACT_MOBILE_TRANSACTIONS_ROWS_SQL = with_ctes(CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE, DIM_DATE_CTE) + """
+SELECT d.date_id, r.provider, r.county_id, r.year, r.month, r.month_name, printf('%d-%02d', r.year, r.month) AS period,
+       r.active_agents, r.registered_accounts_m, r.active_accounts_m, r.txn_volume_m, r.txn_value_kes_b,
+       r.avg_txn_size_kes, r.agent_cico_volume_m, r.agent_cico_value_kes_b
+FROM latest_returns r LEFT JOIN dim_date d USING (year, month)"""
+
+FACT_COUNTY_INCLUSION_ROWS_SQL = with_ctes(CLEAN_COUNTY_CTE, CLEAN_AGENTS_CTE) + f"""
+SELECT c.county_id, c.county_name, c.region, 2024 AS survey_year, c.formal_inclusion_pct, c.exclusion_pct,
+       c.mobile_money_usage_pct, c.informal_only_pct, c.rural_inclusion_pct, c.urban_inclusion_pct,
+       {round_sql('c.urban_inclusion_pct - c.rural_inclusion_pct', 4)} AS urban_rural_gap_pct, c.population_2024,
+       CAST({round_sql('CAST(c.population_2024 AS DOUBLE) * c.exclusion_pct', 0)} AS BIGINT) AS excluded_population,
+       c.high_inclusion_flag, a.active_agents_2024, a.agents_per_10k_pop, a.agent_density_tier, a.settlement_type
+FROM (SELECT DISTINCT * FROM clean_county) c LEFT JOIN clean_agents a ON c.county_name = a.county_name"""
+
+FACT_DEMOGRAPHIC_EXCLUSION_ROWS_SQL = with_ctes(CLEAN_SEGMENTS_CTE, SEGMENT_DIM_CTE, DIM_DEMOGRAPHIC_CTE) + f"""
+SELECT d.segment_id, s.county_id, s.segment, s.category, 2024 AS survey_year, s.formal_inclusion_pct,
+       s.excluded_pct, s.mobile_money_pct, s.bank_account_pct, s.sacco_pct, s.est_population_m,
+       s.excluded_count_m, {round_sql('s.excluded_pct / 0.099', 3)} AS relative_exclusion_idx,
+       s.primary_barrier, s.data_source
+FROM clean_segments s LEFT JOIN dim_demographic d USING (segment)"""
+
+FACT_ANNUAL_KPIS_ROWS_SQL = with_ctes(CLEAN_KPIS_CTE) + """
+SELECT county_id, year, total_txn_value_kes_b, yoy_value_growth_pct, total_txn_volume_m, yoy_volume_growth_pct,
+       active_agents, registered_accounts_m, active_accounts_m, formal_inclusion_pct, gdp_kes_t,
+       mobile_money_gdp_pct
+FROM clean_kpis"""
+
+FACT_FINACCESS_TRENDS_ROWS_SQL = with_ctes(CLEAN_SURVEY_CTE) + f"""
+, waves AS (SELECT DISTINCT * FROM clean_survey)
+SELECT county_id, survey_year, formal_access_pct, formal_access_overall_pct, informal_only_pct, mobile_money_pct,
+       excluded_pct, banked_pct, sacco_pct, mfi_pct, insurance_pct, context_note,
+       {round_sql('formal_access_pct - lag(formal_access_pct) OVER w', 4)} AS inclusion_change_pp,
+       {round_sql('excluded_pct - lag(excluded_pct) OVER w', 4)} AS excluded_change_pp
+FROM waves
+WINDOW w AS (PARTITION BY county_id ORDER BY survey_year, """ + ", ".join(
+    f"{c} NULLS FIRST" for c in WAVE_TIEBREAK) + ")"
