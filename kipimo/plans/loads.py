@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from kipimo.operators.series import append_identity, dense_ids
 from kipimo.plans import checks, clean, star
 from kipimo.session import state_path, table_path
 from kipimo.sources.tables import write_csv, write_table
-from kipimo.sources.warehouse import LOAD_ORDER, load_tables, read_warehouse_table
+from kipimo.sources.warehouse import LOAD_ORDER, WAREHOUSE_DB, load_tables, read_warehouse_table
 
 APPEND_CUTOFF = datetime(2024, 7, 1)
 
@@ -90,6 +91,33 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status.join(matched, "table_name").select("table_name", "status", "rows", "matches")
 
 
+# ---------------------------------------------------------------- restart after a partial load
+
+def reload_failed(spark: SparkSession, report: DataFrame, build: Callable[[str], DataFrame],
+                  mode: str = "overwrite", db: str = WAREHOUSE_DB) -> DataFrame:
+    """Rebuild, conform and load only the tables a load report marks failed.
+
+    ``report`` is a load report (table_name, status, ...), one row per table,
+    so reading its failed names on the driver is bounded by the number of
+    warehouse tables. ``build`` makes a table by name. Tables that loaded keep
+    their stored rows. Returns per table of the report: its first status, its
+    status now, the rows it holds and the error if it still fails.
+    """
+    failed = sorted(r["table_name"] for r in
+                    report.where(F.col("status") == "failed").select("table_name").collect())
+    again = load_tables(spark, {name: build(name) for name in failed}, mode=mode, db=db)
+    first = report.select("table_name", F.col("status").alias("first_status"),
+                          F.col("rows").alias("first_rows"))
+    out = first.join(again.withColumnRenamed("status", "retry_status")
+                          .withColumnRenamed("rows", "retry_rows"), "table_name", "left")
+    retried = F.col("retry_status").isNotNull()
+    return out.select(
+        "table_name", "first_status",
+        F.when(retried, F.col("retry_status")).otherwise(F.col("first_status")).alias("status"),
+        F.when(retried, F.col("retry_rows")).otherwise(F.col("first_rows")).cast("long").alias("rows"),
+        F.when(retried, F.col("error")).alias("error"))
+
+
 # ---------------------------------------------------------------- appends
 
 APPEND_COLUMNS = ("txn_id", "load_no", "provider", "county_id", "year", "month", "txn_volume_m",

@@ -333,3 +333,26 @@ SELECT county_id, survey_year, formal_access_pct, formal_access_overall_pct, inf
 FROM waves
 WINDOW w AS (PARTITION BY county_id ORDER BY survey_year, """ + ", ".join(
     f"{c} NULLS FIRST" for c in WAVE_TIEBREAK) + ")"
+
+
+
+def build_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Build one of the nine star tables from the raw tables, and only that one."""
+    segments = lambda: clean.cleaned_segments(spark, tables_dir)
+    returns = lambda: clean.cleaned_returns(spark, tables_dir)
+    county = lambda: clean.cleaned_county(spark, tables_dir)
+    builders = {
+        "dim_region": lambda: dim_region_table(county()),
+        "dim_county": lambda: dim_county_table(county()),
+        "dim_date": lambda: dim_date_table(returns()),
+        "dim_demographic": lambda: dim_demographic_table(segments()),
+        "fact_mobile_transactions": lambda: fact_mobile_transactions_table(
+            clean.latest_returns(returns()), dim_date_table(returns())),
+        "fact_county_inclusion": lambda: fact_county_inclusion_table(
+            county(), clean.cleaned_agents(spark, tables_dir)),
+        "fact_demographic_exclusion": lambda: fact_demographic_exclusion_table(
+            segments(), dim_demographic_table(segments())),
+        "fact_annual_kpis": lambda: fact_annual_kpis_table(clean.cleaned_kpis(spark, tables_dir)),
+        "fact_finaccess_trends": lambda: fact_finaccess_trends_table(clean.cleaned_survey(spark, tables_dir)),
+    }
+    return builders[name]()

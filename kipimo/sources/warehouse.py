@@ -127,6 +127,19 @@ def list_tables(spark: SparkSession, db: str = WAREHOUSE_DB) -> DataFrame:
     return spark.createDataFrame(sorted(rows), "table_name string, table_type string")
 
 
+def column_mismatch(df: DataFrame, spec: TableSpec) -> list[str]:
+    """Differences between a frame's columns and the stored table's, by name."""
+    want = [f.name for f in spec.schema.fields]
+    extra = [c for c in df.columns if c not in want]
+    missing = [c for c in want if c not in df.columns]
+    problems = []
+    if extra:
+        problems.append(f"columns not in table {spec.name}: {', '.join(extra)}")
+    if missing:
+        problems.append(f"table columns not supplied: {', '.join(missing)}")
+    return problems
+
+
 def validate_table(df: DataFrame, spec: TableSpec, dims: dict[str, DataFrame]) -> list[str]:
     """Problems that would make the database reject the rows; empty when the table is valid.
 
@@ -161,19 +174,26 @@ def validate_table(df: DataFrame, spec: TableSpec, dims: dict[str, DataFrame]) -
 
 
 def load_tables(spark: SparkSession, tables: dict[str, DataFrame], mode: str = "overwrite",
-                db: str = WAREHOUSE_DB) -> DataFrame:
+                db: str = WAREHOUSE_DB, conform: bool = True) -> DataFrame:
     """Conform, validate and write each table in its own step, dimensions first.
 
-    A table that fails validation or writing is not written and the others go
-    on. Returns (table_name, status, rows, error) per table.
+    With ``conform=False`` a frame must already have exactly the table's
+    columns (by name), as when rows are appended to an existing database table;
+    any other column set fails that table. A table that fails validation or
+    writing is not written and the others go on. Foreign keys are checked
+    against the dimensions loaded in this run, else against those already
+    stored. Returns (table_name, status, rows, error) per table.
     """
     report = []
     loaded: dict[str, DataFrame] = {}
     for name in [n for n in LOAD_ORDER if n in tables]:
         spec = SPECS[name]
         try:
+            if not conform and column_mismatch(tables[name], spec):
+                raise ValueError("; ".join(column_mismatch(tables[name], spec)))
             conformed = conform_to_schema(tables[name], spec.schema)
-            problems = validate_table(conformed, spec, loaded)
+            dims = {d: loaded.get(d) or _existing(spark, d, db) for _, d, _ in spec.foreign_keys}
+            problems = validate_table(conformed, spec, {d: v for d, v in dims.items() if v is not None})
             if problems:
                 raise ValueError("; ".join(problems))
             path = warehouse_table_path(spark, name, db)
@@ -184,10 +204,6 @@ def load_tables(spark: SparkSession, tables: dict[str, DataFrame], mode: str = "
         except Exception as exc:
             message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
             report.append((name, "failed", 0, message[:500]))
-            if spec.kind == "dimension":
-                existing = _existing(spark, name, db)
-                if existing is not None and mode == "append":
-                    loaded[name] = existing
     return spark.createDataFrame(report, "table_name string, status string, rows bigint, error string")
 
 
