@@ -14,7 +14,16 @@ from kipimo.operators.series import append_identity, dense_ids
 from kipimo.plans import checks, clean, star
 from kipimo.session import state_path, table_path
 from kipimo.sources.tables import write_csv, write_table
-from kipimo.sources.warehouse import LOAD_ORDER, WAREHOUSE_DB, load_tables, read_warehouse_table
+from kipimo.operators.cleaning import conform_to_schema
+from kipimo.sources.warehouse import (
+    LOAD_ORDER,
+    SPECS,
+    WAREHOUSE_DB,
+    load_tables,
+    read_warehouse_table,
+    validate_table,
+    write_jdbc,
+)
 
 APPEND_CUTOFF = datetime(2024, 7, 1)
 
@@ -118,6 +127,32 @@ def reload_failed(spark: SparkSession, report: DataFrame, build: Callable[[str],
         F.when(retried, F.col("error")).alias("error"))
 
 
+# ---------------------------------------------------------------- external database
+
+def load_over_jdbc(spark: SparkSession, tables_dir: str, url: str, mode: str = "overwrite",
+                   properties: dict[str, str] | None = None, table_prefix: str = "") -> DataFrame:
+    """Write the nine star tables to a relational database over JDBC, dimensions first.
+
+    ``mode`` is ``append`` or ``overwrite`` (replace). Each table is conformed
+    and validated as for the Parquet warehouse; a failed table does not stop
+    the others. Returns (table_name, status, rows, error) per table.
+    """
+    report = []
+    for name, table in star.build_all(spark, tables_dir).items():
+        spec = SPECS[name]
+        try:
+            conformed = conform_to_schema(table, spec.schema)
+            problems = validate_table(conformed, spec, {})
+            problems = [p for p in problems if "is not loaded" not in p]
+            if problems:
+                raise ValueError("; ".join(problems))
+            write_jdbc(conformed, url, f"{table_prefix}{name}", mode=mode, properties=properties)
+            report.append((name, "loaded", int(conformed.count()), None))
+        except Exception as exc:
+            report.append((name, "failed", 0, (str(exc).strip().splitlines() or [type(exc).__name__])[0][:500]))
+    return spark.createDataFrame(report, "table_name string, status string, rows bigint, error string")
+
+
 # ---------------------------------------------------------------- appends
 
 APPEND_COLUMNS = ("txn_id", "load_no", "provider", "county_id", "year", "month", "txn_volume_m",
