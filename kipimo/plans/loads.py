@@ -200,38 +200,36 @@ INCREMENTAL_COLUMNS = ("provider", "county_id", "year", "month", "return_id", "t
                        "txn_value_kes_b", "submitted_at")
 
 
-def submission_months(returns: DataFrame) -> list[datetime]:
-    """The distinct calendar months of submission, in order (one small value per month)."""
-    months = returns.select(F.date_trunc("month", "submitted_at").alias("m")).distinct().orderBy("m")
-    return [r["m"] for r in months.collect()]
-
-
 def incremental_load(spark: SparkSession, returns: DataFrame, state_name: str,
                      stop_after: int | None = None) -> DataFrame:
     """Apply returns in submission-month batches, recording a checkpoint after each.
 
-    Each batch is reduced to its latest row per natural key and written as its
-    own partition of a change log (``batch=<yyyymm>``), overwriting that
-    partition only, so re-running a batch leaves the log unchanged. The
-    progress marker is written after the batch, so a run stopped at any point
-    resumes at the first batch not yet recorded. The keyed table is the change
-    log merged by natural key (latest submission wins), which is the same table
-    whatever the stopping point; ``batches_applied`` counts the batches that
-    touched a key. ``stop_after`` ends the run after that many new batches.
+    The returns are first landed once, partitioned by submission month
+    (``landed/batch=<yyyymm>``), so a batch reads only its own partition
+    instead of filtering the whole table. Each batch is reduced to its latest
+    row per natural key and written as its own partition of a change log
+    (``changes/batch=<yyyymm>``), overwriting that partition only, so
+    re-running a batch leaves the log unchanged. The progress marker is written
+    after the batch, so a run stopped at any point resumes at the first batch
+    not yet recorded. The keyed table is the change log merged by natural key
+    (latest submission wins), which is the same table whatever the stopping
+    point; ``batches_applied`` counts the batches that touched a key.
+    ``stop_after`` ends the run after that many new batches.
     """
     root = state_path(spark, state_name)
-    log_path, progress_path = f"{root}/changes", f"{root}/progress"
+    landed_path, log_path, progress_path = f"{root}/landed", f"{root}/changes", f"{root}/progress"
     done = _recorded_batches(spark, progress_path)
+    batch_col = F.date_format("submitted_at", "yyyyMM")
+    landed = _landed(spark, returns.select(*INCREMENTAL_COLUMNS).withColumn("batch", batch_col), landed_path)
+    months = [r["batch"] for r in landed.select("batch").distinct().orderBy("batch").collect()]
     applied = 0
-    for month in submission_months(returns):
-        tag = month.strftime("%Y%m")
+    for tag in months:
         if tag in done:
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        end = datetime(month.year + (month.month // 12), month.month % 12 + 1, 1)
-        batch = returns.where((F.col("submitted_at") >= F.lit(month)) & (F.col("submitted_at") < F.lit(end)))
-        merged = latest_per_key(batch.select(*INCREMENTAL_COLUMNS), clean.RETURN_KEY, clean.RETURN_ORDER)
+        batch = landed.where(F.col("batch") == tag).drop("batch")
+        merged = latest_per_key(batch, clean.RETURN_KEY, clean.RETURN_ORDER)
         merged.write.mode("overwrite").parquet(f"{log_path}/batch={tag}")
         spark.createDataFrame([(tag,)], "batch string").write.mode("append").parquet(progress_path)
         done.add(tag)
@@ -239,6 +237,18 @@ def incremental_load(spark: SparkSession, returns: DataFrame, state_name: str,
     return keyed_from_log(spark, log_path)
 
 
+def _landed(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """The returns stored by submission month, rewritten at the start of every run.
+
+    One pass over the input per run replaces one filtered scan per batch, and
+    rewriting (rather than reusing an earlier landing) picks up months that
+    arrived since the last run. The months are few and rows arrive roughly in
+    submission order, so each task writes few files.
+    """
+    rows.write.mode("overwrite").partitionBy("batch").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _recorded_batches(spark: SparkSession, progress_path: str) -> set[str]:
     try:
         return {r["batch"] for r in spark.read.parquet(progress_path).distinct().collect()}
