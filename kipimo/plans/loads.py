@@ -246,7 +246,8 @@ def _landed(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     submission order, so each task writes few files.
     """
     rows.write.mode("overwrite").partitionBy("batch").parquet(path)
-    return spark.read.parquet(path)
+    # The declared schema keeps the month tag a string (partition discovery would make it a number).
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _recorded_batches(spark: SparkSession, progress_path: str) -> set[str]:

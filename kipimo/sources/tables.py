@@ -59,6 +59,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
+# Timestamps in CSV keep all six fractional digits, so they read back unchanged.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def raw_path(tables_dir: str, name: str) -> str:
     """Location of a raw table inside a folder of Parquet tables."""
@@ -76,7 +79,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     Pass a schema for production reads; without one the types are inferred
     (one extra pass over the data).
     """
-    reader = spark.read.option("header", True).option("nullValue", "").option("emptyValue", "")
+    reader = (spark.read.option("header", True).option("nullValue", "").option("emptyValue", "")
+                   .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+                   .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
@@ -85,10 +90,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headered CSV folder, replacing earlier output; NULL is an empty field.
 
-    Empty strings are quoted so that they stay distinct from NULL on re-read.
+    Empty strings are quoted so that they stay distinct from NULL on re-read;
+    timestamps keep microseconds.
     """
     (df.write.mode("overwrite").option("header", True).option("nullValue", "")
-       .option("emptyValue", '""').csv(path))
+       .option("emptyValue", '""').option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+       .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT).csv(path))
 
 
 def from_records(spark: SparkSession, rows: list, schema: T.StructType | str) -> DataFrame:
