@@ -10,6 +10,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
+
+from kipimo.session import checkpoint_dir
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
@@ -66,7 +69,8 @@ def stack_columns(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    accuracy: int = 10000, prefix: str = "q") -> DataFrame:
+                    accuracy: int = 10000, prefix: str = "q",
+                    extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """Exact quantiles (linear between order statistics at p*(n-1)) per group.
 
     ``percentile`` keeps every distinct value of a group in one task's memory,
@@ -83,25 +87,37 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     the approximation is off), that group and quantile is ranked over all of
     its values instead, so the result is always exact. NULL and NaN values are
     ignored; a group with no values gets NULL quantiles. Output: by columns,
-    ``n`` and one column per p named ``{prefix}{i}``.
+    ``n``, one column per p named ``{prefix}{i}``, and any ``extra_aggs``
+    (named aggregate columns over ``_v``, the value as a double, computed in
+    the first pass).
+
+    The filtered input is persisted for the passes and released once the
+    small result (one row per group) is stored in the checkpoint folder.
     """
     probs = [float(p) for p in probs]
     eps = 2.0 / accuracy
     base = df.select(*by, F.col(value).cast("double").alias("_v"))
-    base = base.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    base = base.where(F.col("_v").isNotNull() & ~F.isnan("_v")).persist(StorageLevel.MEMORY_AND_DISK)
     edges = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
     stats = base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                                  F.percentile_approx("_v", edges, accuracy).alias("_edges"))
+                                  F.percentile_approx("_v", edges, accuracy).alias("_edges"),
+                                  *extra_aggs)
+    extra = [c for c in stats.columns if c not in (*by, "n", "_edges")]
     m = len(probs)
     specs = F.array(*[F.struct(F.lit(j).alias("j"), F.lit(p).alias("p"),
                                F.col("_edges")[j].alias("lo"), F.col("_edges")[j + m].alias("hi"))
                       for j, p in enumerate(probs)])
-    bounds = (stats.select(*by, "n", F.inline(specs))
+    bounds = (stats.select(*by, "n", *extra, F.inline(specs))
                    .withColumn("_pos", F.col("p") * (F.col("n") - 1))
                    .withColumn("k", F.floor("_pos").cast("long"))
                    .withColumn("frac", F.col("_pos") - F.col("k"))
                    .withColumn("need", F.when((F.col("frac") > 0) & (F.col("k") + 1 <= F.col("n") - 1),
                                               F.lit(2)).otherwise(F.lit(1))))
+    # One row per group and quantile, read by four later steps. Stored once, so
+    # the approximate pass runs once and every step sees the same bounds (a
+    # recomputed sketch may merge in another order and move slightly).
+    checkpoint_dir(df.sparkSession)
+    bounds = bounds.checkpoint(eager=True)
     # Rows meet every quantile spec of their group; only band rows survive the filter.
     joined = base.join(bounds, list(by), "inner")
     in_band = (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
@@ -110,6 +126,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     checked = (bounds.join(counts, [*by, "j"], "left")
                      .withColumn("ok", (F.col("below") <= F.col("k"))
                                  & (F.col("below") + F.col("inband") >= F.col("k") + F.col("need"))))
+    checked = checked.checkpoint(eager=True)
     # Narrow path: rank only the band. Fallback path: rank the whole group.
     narrow_rows = (joined.where(in_band).select(*by, "j", "_v")
                          .join(checked.where("ok").select(*by, "j", "below"), [*by, "j"]))
@@ -130,7 +147,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
                                 .otherwise(F.col("_a"))))
     wide = valued.groupBy(*by).agg(F.first("n").alias("n"),
                                    *[F.max(F.when(F.col("j") == j, F.col("_q"))).alias(f"{prefix}{j}")
-                                     for j in range(m)])
+                                     for j in range(m)],
+                                   *[F.first(c).alias(c) for c in extra])
+    wide = wide.checkpoint(eager=True)
+    base.unpersist()
     return wide
 
 
@@ -141,16 +161,13 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], accuracy: int = 10000)
     aggregate and a single quantile pass serve all of them.
     """
     long = stack_columns(df, cols)
-    long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    quart = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column_name"], accuracy=accuracy)
+    moments = [F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("std"),
+               F.min("_v").alias("min"), F.max("_v").alias("max")]
+    quart = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column_name"], accuracy=accuracy,
+                            extra_aggs=moments).withColumnRenamed("n", "count")
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)],
                                             "column_name string, _ord int")
-    out = (names.join(moments, "column_name", "left")
-                .join(quart.drop("n"), "column_name", "left")
+    out = (names.join(quart, "column_name", "left")
                 .select("column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
                         "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
                         F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"),
