@@ -19,6 +19,7 @@ from kipimo.sources.warehouse import (
     LOAD_ORDER,
     SPECS,
     WAREHOUSE_DB,
+    create_warehouse,
     load_tables,
     read_warehouse_table,
     validate_table,
@@ -96,6 +97,9 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(checks.required_column_nulls(built), spark, "checks/required_columns")
     write_table(checks.foreign_key_orphans(built), spark, "checks/foreign_keys")
     status = load_tables(spark, built, mode="overwrite")
+    # Register the stored tables in the catalog so they can be queried by name.
+    for name in create_warehouse(spark):
+        spark.catalog.refreshTable(f"{WAREHOUSE_DB}.{name}")
     matched = reconcile(spark, built)
     return status.join(matched, "table_name").select("table_name", "status", "rows", "matches")
 
