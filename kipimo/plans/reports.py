@@ -29,6 +29,7 @@ from kipimo.operators.stats import (
     box_summary,
     correlation_matrix,
     describe_numeric,
+    exact_quantiles,
     iqr_fences,
     linear_fit,
     pivot_sum,
@@ -437,6 +438,63 @@ def top_counties_by_value(spark: SparkSession, tables_dir: str, k: int = 10) ->
         "year", "rank", "county_id", "county_name", "total_txn_value_kes_b")
 
 
+def provider_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, each provider's transaction value and volume and its share of the national total.
+
+    Built from the latest return per key. Providers are ranked within the year
+    by value (largest first), which shows how concentrated the market is.
+    """
+    latest = clean.cleaned_latest(spark, tables_dir)
+    per = latest.groupBy("year", "provider").agg(F.sum("txn_value_kes_b").alias("value_kes_b"),
+                                                 F.sum("txn_volume_m").alias("volume_m"),
+                                                 F.count(F.lit(1)).alias("returns"))
+    totals = per.groupBy("year").agg(F.sum("value_kes_b").alias("_tv"), F.sum("volume_m").alias("_tq"))
+    # A year holds one row per provider, so ranking within it is a small window.
+    w = Window.partitionBy("year").orderBy(F.desc_nulls_last("value_kes_b"), F.asc("provider"))
+    return per.join(totals, "year").select(
+        "year", F.row_number().over(w).cast("int").alias("rank"), "provider", "value_kes_b", "volume_m",
+        "returns", F.try_divide(F.col("value_kes_b"), F.col("_tv")).alias("value_share"),
+        F.try_divide(F.col("volume_m"), F.col("_tq")).alias("volume_share"))
+
+
+def agent_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counties with a Low agent density tier whose formal inclusion is below their region's median.
+
+    A targeting list for new agent outlets: thin agent coverage and lagging
+    inclusion together. The regional median is exact, over the counties that
+    have both a rate and agent data; ``inclusion_gap`` is how far the county
+    falls short of it.
+    """
+    joined = density_join(spark, tables_dir).where(F.col("formal_inclusion_pct").isNotNull())
+    medians = exact_quantiles(joined, "formal_inclusion_pct", [0.5], by=["region"]).select(
+        "region", F.col("q0").alias("region_median_inclusion"))
+    low = joined.where(F.col("agent_density_tier") == "Low").join(medians, "region")
+    return low.where(F.col("formal_inclusion_pct") < F.col("region_median_inclusion")).select(
+        "county_id", "county_name", "region", "agents_per_10k_pop", "formal_inclusion_pct",
+        "region_median_inclusion",
+        (F.col("region_median_inclusion") - F.col("formal_inclusion_pct")).alias("inclusion_gap"))
+
+
+LATE_AFTER_DAYS = 90
+
+
+def reporting_lag(spark: SparkSession, tables_dir: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per provider and reporting year: days from month end to submission, exact median and 90th
+    percentile, and the share of returns filed more than ``late_after_days`` days late.
+
+    Every submission counts (resubmissions included, exact repeats once), since
+    each one is a filing the provider made.
+    """
+    returns = clean.cleaned_returns(spark, tables_dir).distinct()
+    month_end = F.last_day(F.make_date("year", "month", F.lit(1)))
+    lags = returns.select("provider", "year",
+                          F.datediff(F.to_date("submitted_at"), month_end).alias("lag_days"))
+    late = [F.avg(F.when(F.col("_v") > late_after_days, 1.0).otherwise(0.0)).alias("late_share")]
+    q = exact_quantiles(lags, "lag_days", [0.5, 0.9], by=["provider", "year"], extra_aggs=late)
+    return q.select("provider", "year", F.col("n").alias("returns"), F.col("q0").alias("median_lag_days"),
+                    F.col("q1").alias("p90_lag_days"), "late_share")
+
+
 def duplicate_returns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per provider: rows, exact repeats, keys, resubmitted keys and extra submissions.
 
@@ -765,3 +823,31 @@ SELECT t.provider, t.rows, t.rows - d.d AS exact_repeats, k.keys, k.resubmitted_
 FROM totals t JOIN distinct_rows d USING (provider)
 JOIN (SELECT provider, count(*) AS keys, count(*) FILTER (WHERE ids > 1) AS resubmitted_keys,
              CAST(sum(ids) AS BIGINT) AS ids FROM per_key GROUP BY provider) k USING (provider)"""
+
+PROVIDER_MARKET_SHARE_SQL = with_ctes(CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE) + """
+, per AS (SELECT year, provider, sum(txn_value_kes_b) AS value_kes_b, sum(txn_volume_m) AS volume_m,
+                 count(*) AS returns FROM latest_returns GROUP BY year, provider),
+tot AS (SELECT year, sum(value_kes_b) AS tv, sum(volume_m) AS tq FROM per GROUP BY year)
+SELECT p.year,
+       CAST(row_number() OVER (PARTITION BY p.year ORDER BY p.value_kes_b DESC NULLS LAST, p.provider) AS INTEGER)
+         AS rank,
+       p.provider, p.value_kes_b, p.volume_m, p.returns, p.value_kes_b / nullif(t.tv, 0) AS value_share,
+       p.volume_m / nullif(t.tq, 0) AS volume_share
+FROM per p JOIN tot t USING (year)"""
+
+REPORTING_LAG_SQL = with_ctes(CLEAN_RETURNS_CTE) + f"""
+, lags AS (SELECT provider, year,
+                  date_diff('day', last_day(make_date(year, month, 1)), CAST(submitted_at AS DATE)) AS lag_days
+           FROM (SELECT DISTINCT * FROM clean_returns))
+SELECT provider, year, count(*) AS returns, quantile_cont(lag_days, 0.5) AS median_lag_days,
+       quantile_cont(lag_days, 0.9) AS p90_lag_days,
+       avg(CASE WHEN lag_days > {LATE_AFTER_DAYS} THEN 1.0 ELSE 0.0 END) AS late_share
+FROM lags GROUP BY provider, year"""
+
+AGENT_COVERAGE_GAPS_SQL = with_ctes(CLEAN_COUNTY_CTE, COUNTY_ONCE_CTE, CLEAN_AGENTS_CTE, DENSITY_JOIN_CTE) + """
+, rated AS (SELECT * FROM density_join WHERE formal_inclusion_pct IS NOT NULL),
+med AS (SELECT region, quantile_cont(formal_inclusion_pct, 0.5) AS m FROM rated GROUP BY region)
+SELECT r.county_id, r.county_name, r.region, r.agents_per_10k_pop, r.formal_inclusion_pct,
+       med.m AS region_median_inclusion, med.m - r.formal_inclusion_pct AS inclusion_gap
+FROM rated r JOIN med ON r.region = med.region
+WHERE r.agent_density_tier = 'Low' AND r.formal_inclusion_pct < med.m"""
