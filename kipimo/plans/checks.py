@@ -84,7 +84,8 @@ def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, deviation, min, exact quartiles and max of the monthly measures."""
-    return describe_columns(clean.cleaned_latest(spark, tables_dir), list(clean.RETURN_MEASURES))
+    return describe_columns(clean.cleaned_latest(spark, tables_dir, clean.RETURN_MEASURES),
+                            list(clean.RETURN_MEASURES))
 
 
 def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:

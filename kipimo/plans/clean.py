@@ -8,6 +8,8 @@ so they always work from the raw tables they were given.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,8 +137,19 @@ def cleaned_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_returns(read_raw(spark, tables_dir, "mobile_returns"))
 
 
-def cleaned_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_returns(cleaned_returns(spark, tables_dir))
+def cleaned_latest(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The latest return per key; with ``columns``, only the key, the order and those columns.
+
+    Naming the columns a job needs lets the scan read only them, and when they
+    are all numeric the latest-row aggregate runs as a hash aggregate instead
+    of a sort-based one. Rows equal in return id are copies, so the key and
+    the order alone decide which row is latest and the result is the same.
+    """
+    returns = cleaned_returns(spark, tables_dir)
+    if columns is not None:
+        fixed = [*RETURN_KEY, *RETURN_ORDER]
+        returns = returns.select(*fixed, *[c for c in columns if c not in fixed])
+    return latest_returns(returns)
 
 
 def cleaned_county(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from kipimo.functions import (
     as_percent,
     clipped_excess,
     percent_label,
+    period_label,
     quarter_of,
     relative_index,
     safe_ratio,
@@ -99,7 +100,7 @@ def value_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction volume as a year by month grid, January to December."""
-    latest = clean.cleaned_latest(spark, tables_dir)
+    latest = clean.cleaned_latest(spark, tables_dir, ["txn_volume_m"])
     names = [m.lower() for m in MONTH_NAMES]
     return pivot_sum(latest, ["year"], "month", "txn_volume_m", list(range(1, 13)), names)
 
@@ -139,7 +140,8 @@ def growth_highlights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_trend(spark: SparkSession, tables_dir: str, first_year: int = 2019,
                   last_year: int = 2024) -> DataFrame:
     """Monthly value, volume and number of returns within an inclusive year range."""
-    fact = filter_range(transaction_fact_rows(spark, tables_dir), "year", first_year, last_year)
+    latest = clean.cleaned_latest(spark, tables_dir, ["txn_value_kes_b", "txn_volume_m"])
+    fact = filter_range(latest, "year", first_year, last_year).withColumn("period", period_label("year", "month"))
     return fact.groupBy("period", "year", "month").agg(
         F.sum("txn_value_kes_b").alias("value_kes_b"), F.sum("txn_volume_m").alias("volume_m"),
         F.count(F.lit(1)).alias("returns"))
@@ -147,7 +149,7 @@ def monthly_trend(spark: SparkSession, tables_dir: str, first_year: int = 2019,
 
 def quarterly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction volume summed by year and quarter, quarters as columns q1..q4."""
-    fact = transaction_fact_rows(spark, tables_dir).withColumn("quarter", quarter_of("month"))
+    fact = clean.cleaned_latest(spark, tables_dir, ["txn_volume_m"]).withColumn("quarter", quarter_of("month"))
     return pivot_sum(fact, ["year"], "quarter", "txn_volume_m", [1, 2, 3, 4],
                      ["q1", "q2", "q3", "q4"])
 
@@ -158,7 +160,7 @@ def account_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     Accounts are stocks: each provider and county contributes its return of the
     year's greatest month.
     """
-    latest = clean.cleaned_latest(spark, tables_dir).select(
+    latest = clean.cleaned_latest(spark, tables_dir, ["registered_accounts_m", "active_accounts_m"]).select(
         "provider", "county_id", "year", "month", "registered_accounts_m", "active_accounts_m")
     year_end = first_per_key(latest, ["provider", "county_id", "year"], ["month"], last=True)
     per_year = year_end.groupBy("year").agg(F.sum("registered_accounts_m").alias("registered_m"),
@@ -356,7 +358,9 @@ def county_year_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     Two aggregates and no join: the first reduces each provider's year to its
     flow sums and its year-end stocks, the second adds the providers up.
     """
-    latest = clean.cleaned_latest(spark, tables_dir)
+    latest = clean.cleaned_latest(spark, tables_dir, [
+        "txn_volume_m", "txn_value_kes_b", "agent_cico_volume_m", "agent_cico_value_kes_b", "active_agents",
+        "registered_accounts_m", "active_accounts_m"])
     per_provider = latest.groupBy("provider", "county_id", "year").agg(
         F.sum("txn_volume_m").alias("v"), F.sum("txn_value_kes_b").alias("x"),
         F.sum("agent_cico_volume_m").alias("cv"), F.sum("agent_cico_value_kes_b").alias("cx"),
@@ -373,7 +377,7 @@ def county_year_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per county and month, value against the same month of the previous year."""
-    latest = clean.cleaned_latest(spark, tables_dir)
+    latest = clean.cleaned_latest(spark, tables_dir, ["txn_value_kes_b"])
     cells = latest.groupBy("county_id", "year", "month").agg(F.sum("txn_value_kes_b").alias("value_kes_b"))
     # A (county, month) series has one cell per year, so the window partition is small.
     w = Window.partitionBy("county_id", "month").orderBy("year")
@@ -397,7 +401,7 @@ def annual_vs_monthly_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fill_monthly_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing monthly volume per provider and county, filled linearly in time."""
-    latest = clean.cleaned_latest(spark, tables_dir).select(
+    latest = clean.cleaned_latest(spark, tables_dir, ["txn_volume_m"]).select(
         "provider", "county_id", "year", "month", "txn_volume_m")
     latest = latest.withColumn("_t", F.col("year") * 12 + F.col("month"))
     filled = interpolate_linear(latest, "txn_volume_m", "_t", by=["provider", "county_id"],
@@ -444,7 +448,7 @@ def provider_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     Built from the latest return per key. Providers are ranked within the year
     by value (largest first), which shows how concentrated the market is.
     """
-    latest = clean.cleaned_latest(spark, tables_dir)
+    latest = clean.cleaned_latest(spark, tables_dir, ["txn_value_kes_b", "txn_volume_m"])
     per = latest.groupBy("year", "provider").agg(F.sum("txn_value_kes_b").alias("value_kes_b"),
                                                  F.sum("txn_volume_m").alias("volume_m"),
                                                  F.count(F.lit(1)).alias("returns"))
@@ -527,7 +531,8 @@ def approx_txn_size_quantiles(spark: SparkSession, tables_dir: str,
     ``percentile_approx`` returns input values with rank error at most
     n / accuracy, far inside a 1% rank tolerance, in bounded memory per year.
     """
-    latest = clean.cleaned_latest(spark, tables_dir).where(F.col("avg_txn_size_kes").isNotNull())
+    latest = clean.cleaned_latest(spark, tables_dir, ["avg_txn_size_kes"]).where(
+        F.col("avg_txn_size_kes").isNotNull())
     q = F.percentile_approx("avg_txn_size_kes", [0.25, 0.5, 0.75, 0.9], accuracy)
     per_year = latest.groupBy("year").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return per_year.select("year", "n", *[F.col("_q")[i].cast("long").alias(name)
@@ -544,7 +549,8 @@ def approx_reporting_counties(spark: SparkSession, tables_dir: str, rsd: float =
 
 def describe_monthly_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary statistics of the eight monthly measures over the latest returns."""
-    return describe_numeric(clean.cleaned_latest(spark, tables_dir), list(clean.RETURN_MEASURES))
+    return describe_numeric(clean.cleaned_latest(spark, tables_dir, clean.RETURN_MEASURES),
+                            list(clean.RETURN_MEASURES))
 
 
 
