@@ -140,10 +140,10 @@ def cleaned_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaned_latest(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The latest return per key; with ``columns``, only the key, the order and those columns.
 
-    Naming the columns a job needs lets the scan read only them, and when they
-    are all numeric the latest-row aggregate runs as a hash aggregate instead
-    of a sort-based one. Rows equal in return id are copies, so the key and
-    the order alone decide which row is latest and the result is the same.
+    Naming the columns a job needs lets the scan read only them and keeps the
+    packed rows that the aggregate sorts and shuffles narrow. Rows equal in
+    return id are copies, so the key and the order alone decide which row is
+    latest and the result is the same.
     """
     returns = cleaned_returns(spark, tables_dir)
     if columns is not None:
