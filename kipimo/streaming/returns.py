@@ -98,7 +98,12 @@ class KeyedUpsert:
 
 def run_returns_stream(spark: SparkSession, source: str, name: str, with_totals: bool,
                        max_files_per_trigger: int | None = None) -> tuple[str, str | None]:
-    """Run the upsert stream over everything available now, resuming from its checkpoint."""
+    """Run the upsert stream over everything available now, resuming from its checkpoint.
+
+    The checkpoint belongs to its sink: its location is keyed by the output
+    table's path, so a stream writing to a new location starts from the
+    beginning instead of resuming a checkpoint whose output lives elsewhere.
+    """
     from kipimo.session import checkpoint_dir
     checkpoint_dir(spark)
     keyed_path = table_path(spark, f"stream/{name}/keyed")
@@ -106,7 +111,7 @@ def run_returns_stream(spark: SparkSession, source: str, name: str, with_totals:
     query = (latest_state(read_returns_stream(spark, source, max_files_per_trigger))
              .writeStream.outputMode("update")
              .foreachBatch(KeyedUpsert(keyed_path, totals_path))
-             .option("checkpointLocation", state_path(spark, f"stream/{name}"))
+             .option("checkpointLocation", state_path(spark, f"stream/{name}/{_fingerprint(keyed_path)}"))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()

@@ -112,3 +112,22 @@ def test_streams_end_at_the_batch_results(spark, duck_odd, odd):
 SELECT year, month, sum(txn_value_kes_b) AS value_kes_b, sum(txn_volume_m) AS volume_m, count(*) AS returns
 FROM latest_returns GROUP BY year, month""")
     assert_same(streaming.stream_monthly_totals(spark, odd), totals.fetchall(), totals.columns)
+
+
+def test_stream_restart_counts_each_return_once(spark, duck_odd, odd):
+    source = loads.table_path(spark, f"test_stream_source/{uuid.uuid4().hex}")
+    raw = spark.read.parquet(f"{odd}/mobile_returns.parquet")
+    cut = F.col("Submitted_At") < F.lit(datetime(2021, 1, 1))
+    raw.where(cut).repartition(3).write.mode("append").parquet(source)
+    name = f"restart_{uuid.uuid4().hex[:8]}"
+    streaming.run_returns_stream(spark, source, name, with_totals=True, max_files_per_trigger=1)
+    raw.where(~cut).repartition(2).write.mode("append").parquet(source)
+    keyed, totals = streaming.run_returns_stream(spark, source, name, with_totals=True, max_files_per_trigger=1)
+    rel = duck_odd.sql(with_ctes(CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE) + """
+SELECT year, month, sum(txn_value_kes_b) AS value_kes_b, sum(txn_volume_m) AS volume_m, count(*) AS returns
+FROM latest_returns GROUP BY year, month""")
+    assert_same(spark.read.parquet(totals).select(*streaming.TOTAL_COLUMNS), rel.fetchall(), rel.columns)
+    latest = duck_odd.sql(LATEST_MONTHLY_RETURNS_SQL)
+    cols = latest.columns
+    want = [tuple(r[cols.index(c)] for c in streaming.STREAM_COLUMNS) for r in latest.fetchall()]
+    assert_same(spark.read.parquet(keyed).select(*streaming.STREAM_COLUMNS), want, list(streaming.STREAM_COLUMNS))
