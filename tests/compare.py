@@ -53,11 +53,16 @@ def _same_row(a, b) -> bool:
     return len(a) == len(b) and all(_same_value(x, y) for x, y in zip(a, b))
 
 
-def assert_same(spark_df, duck_rel_rows, duck_columns):
-    """Same columns in the same order and the same multiset of rows (floats within tolerance)."""
-    assert list(spark_df.columns) == list(duck_columns), (spark_df.columns, duck_columns)
-    got = normalise([tuple(r) for r in spark_df.collect()])
-    want = normalise(duck_rel_rows)
+def assert_same_rows(got_rows, want_rows):
+    """The same multiset of rows, floats within tolerance."""
+    got = normalise(got_rows)
+    want = normalise(want_rows)
     bad = [(w, g) for w, g in zip(want, got) if not _same_row(w, g)]
     if len(got) != len(want) or bad:
         raise AssertionError(f"{len(got)} vs {len(want)} rows; first differences (want, got): {bad[:5]}")
+
+
+def assert_same(spark_df, duck_rel_rows, duck_columns):
+    """Same columns in the same order and the same multiset of rows (floats within tolerance)."""
+    assert list(spark_df.columns) == list(duck_columns), (spark_df.columns, duck_columns)
+    assert_same_rows([tuple(r) for r in spark_df.collect()], duck_rel_rows)
