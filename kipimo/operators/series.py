@@ -90,6 +90,15 @@ def dense_ids(df: DataFrame, name: str, order_by: Sequence[Column | str] | None
     return out.select(name, *[c for c in df.columns if c != name])
 
 
+def surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column | str] | None = None) -> DataFrame:
+    """A dimension's surrogate key: ids 1..n as the first column, in ``order_by`` order if given.
+
+    Sorting by the natural key makes the ids repeatable, so a fact built in
+    another run looks up the same ids.
+    """
+    return dense_ids(df, name, order_by)
+
+
 def append_identity(new: DataFrame, existing: DataFrame | None, name: str,
                     order_by: Sequence[Column | str] | None = None) -> DataFrame:
     """Ids for appended rows that continue after the largest id already stored.

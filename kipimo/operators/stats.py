@@ -175,6 +175,17 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], accuracy: int = 10000)
     return out.orderBy("_ord").drop("_ord")
 
 
+def group_medians(df: DataFrame, group: str, value: str, accuracy: int = 10000) -> DataFrame:
+    """Exact median of ``value`` per group, highest median first (ties by group).
+
+    Uses the banded exact quantile, so a group holding most of the rows is
+    never ranked whole in one task.
+    """
+    med = exact_quantiles(df, value, [0.5], by=[group], accuracy=accuracy)
+    return med.select(group, "n", F.col("q0").alias("median")).orderBy(
+        F.desc_nulls_last("median"), F.asc(group))
+
+
 def box_summary(df: DataFrame, group: str, value: str, accuracy: int = 10000) -> DataFrame:
     """The numbers of a box plot per group: n, quartiles, 1.5-IQR whiskers, outlier count.
 
@@ -349,6 +360,20 @@ def linear_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = (), overall: b
                                       t_test_p(F.col("t"), (F.col("n") - 2).cast("double"))))
 
 
+def pivot_mean(df: DataFrame, index: Sequence[str], column: str, value: str,
+               labels: Sequence[object], names: Sequence[str] | None = None) -> DataFrame:
+    """Mean of value per index row and column label, labels in a fixed order.
+
+    Like a spreadsheet pivot table of averages. Passing the labels spares
+    Spark the job that finds distinct values; a label with no rows gives a
+    NULL column where a spreadsheet pivot would fail.
+    """
+    out = df.groupBy(*index).pivot(column, list(labels)).agg(F.avg(value))
+    if names:
+        out = out.select(*index, *[F.col(f"`{lab}`").alias(n) for lab, n in zip(labels, names)])
+    return out
+
+
 def pivot_sum(df: DataFrame, index: Sequence[str], column: str, value: str,
               labels: Sequence[object], names: Sequence[str] | None = None) -> DataFrame:
     """Sum of value per index row and column label, labels in a fixed order.

@@ -22,7 +22,7 @@ from kipimo.functions import (
     round_half_even,
 )
 from kipimo.operators.cleaning import conform_to_schema, first_per_key
-from kipimo.operators.series import dense_ids
+from kipimo.operators.series import dense_ids, surrogate_key
 from kipimo.plans import clean
 from kipimo.plans.clean import (
     CLEAN_AGENTS_CTE,
@@ -57,7 +57,7 @@ def dim_region_table(county: DataFrame) -> DataFrame:
     """Distinct non-NULL regions numbered 1..n in code-point order."""
     regions = county.select(F.col("region").alias("region_name")).where(
         F.col("region_name").isNotNull()).distinct()
-    return dense_ids(regions, "region_id", order_by=["region_name"]).select("region_id", "region_name")
+    return surrogate_key(regions, "region_id", order_by=["region_name"]).select("region_id", "region_name")
 
 
 def dim_county_table(county: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def dim_demographic_table(segments: DataFrame) -> DataFrame:
     category = _most_frequent(segments, "segment", "category")
     barrier = _most_frequent(segments, "segment", "primary_barrier")
     dim = names.join(category, "segment", "left").join(barrier, "segment", "left")
-    return dense_ids(dim, "segment_id", order_by=["segment"]).select(
+    return surrogate_key(dim, "segment_id", order_by=["segment"]).select(
         "segment_id", "segment", "category", "primary_barrier")
 
 

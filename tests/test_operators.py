@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from kipimo.functions import clipped_excess, per_capita, round_half_even, strip_text, tier
 from kipimo.operators.cleaning import first_per_key, normalize_headers, rename_columns
 from kipimo.operators.relational import latest_per_key, top_k
-from kipimo.operators.series import dense_ids, interpolate_linear, period_diff, period_growth
+from kipimo.operators.series import dense_ids, interpolate_linear, period_diff, period_growth, surrogate_key
 from kipimo.operators.stats import (
     box_summary,
     correlation_matrix,
     describe_numeric,
     exact_quantiles,
+    group_medians,
     linear_fit,
+    pivot_mean,
     student_t_two_sided_p,
 )
 
@@ -209,3 +211,26 @@ def test_linear_fit_matches_numpy(spark):
         assert got[g]["r"] == pytest.approx(np.corrcoef(xs, ys)[0, 1])
     assert got["c"]["slope"] is None and got["c"]["t"] is None and got["c"]["n"] == 2
     assert got[None]["n"] == 82
+
+
+def test_pivot_mean_matches_pandas(spark):
+    rows = [(2020, 1, 2.0), (2020, 1, 4.0), (2020, 3, 5.0), (2021, 2, None), (2021, 2, 7.0)]
+    df = spark.createDataFrame(rows, "y int, m int, v double")
+    got = {r["y"]: (r["jan"], r["feb"], r["mar"], r["apr"])
+           for r in pivot_mean(df, ["y"], "m", "v", [1, 2, 3, 4], ["jan", "feb", "mar", "apr"]).collect()}
+    pdf = pd.DataFrame(rows, columns=["y", "m", "v"]).pivot_table(index="y", columns="m", values="v", aggfunc="mean")
+    assert got[2020] == (pdf.loc[2020, 1], None, pdf.loc[2020, 3], None)
+    assert got[2021] == (None, 7.0, None, None)
+
+
+def test_group_medians_highest_first(spark):
+    rows = [("a", 1.0), ("a", 3.0), ("b", 5.0), ("b", 6.0), ("b", 100.0), ("c", None), ("d", 3.5), ("d", 0.5)]
+    got = [(r["g"], r["median"]) for r in group_medians(spark.createDataFrame(rows, "g string, v double"),
+                                                        "g", "v").collect()]
+    assert got == [("b", 6.0), ("a", 2.0), ("d", 2.0)]
+
+
+def test_surrogate_key_follows_the_natural_key(spark):
+    df = spark.createDataFrame([("West",), ("Coast",), ("Nairobi",), ("Coast",)], "r string").distinct()
+    got = [(r["region_id"], r["r"]) for r in surrogate_key(df, "region_id", ["r"]).orderBy("region_id").collect()]
+    assert got == [(1, "Coast"), (2, "Nairobi"), (3, "West")]
