@@ -350,6 +350,24 @@ def category_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
                        (F.lit(100.0) * F.try_divide(F.col("_e"), total)).alias("excluded_share"))
 
 
+def barrier_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per demographic category, excluded people by primary barrier and each barrier's share.
+
+    Built from the cleaned segment rows (exact repeats once) with a known
+    excluded count; a segment without a barrier counts under a NULL barrier.
+    Categories overlap, so shares are within a category and never summed
+    across categories.
+    """
+    seg = clean.cleaned_segments(spark, tables_dir).distinct().where(F.col("excluded_count_m").isNotNull())
+    per = seg.groupBy("category", "primary_barrier").agg(F.sum("excluded_count_m").alias("excluded_m"),
+                                                         F.count(F.lit(1)).alias("segments"))
+    # One row per category and barrier: the category total is a small window, and
+    # a window groups a NULL category with itself where a join would drop it.
+    total = F.sum("excluded_m").over(Window.partitionBy("category"))
+    return per.select("category", "primary_barrier", "excluded_m", F.col("segments").cast("long"),
+                      F.try_divide(F.col("excluded_m"), total).alias("share"))
+
+
 # ---------------------------------------------------------------- returns analytics
 
 def county_year_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -857,3 +875,11 @@ SELECT r.county_id, r.county_name, r.region, r.agents_per_10k_pop, r.formal_incl
        med.m AS region_median_inclusion, med.m - r.formal_inclusion_pct AS inclusion_gap
 FROM rated r JOIN med ON r.region = med.region
 WHERE r.agent_density_tier = 'Low' AND r.formal_inclusion_pct < med.m"""
+
+BARRIER_BREAKDOWN_SQL = with_ctes(CLEAN_SEGMENTS_CTE) + """
+, seg AS (SELECT DISTINCT * FROM clean_segments),
+per AS (SELECT category, primary_barrier, sum(excluded_count_m) AS excluded_m, count(*) AS segments
+        FROM seg WHERE excluded_count_m IS NOT NULL GROUP BY category, primary_barrier),
+tot AS (SELECT category, sum(excluded_m) AS t FROM per GROUP BY category)
+SELECT p.category, p.primary_barrier, p.excluded_m, p.segments, p.excluded_m / nullif(t.t, 0) AS share
+FROM per p JOIN tot t ON p.category IS NOT DISTINCT FROM t.category"""
