@@ -68,6 +68,27 @@ def stack_columns(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
     return df.select(*by, F.inline(pairs))
 
 
+def _ranked_over_groups(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Distinct values of (by, j) groups with their counts and the 0-based rank of each value's
+    last copy, computed without gathering a group in one task.
+
+    The distinct (group, value) pairs are range-partitioned by a global sort
+    and stored, so partitions are fixed; each partition's per-group totals give
+    the offset of that partition within the group, and a running sum inside the
+    partition gives the rank. A window slice is one group's part of one range
+    partition, so its size is bounded by the partition size.
+    """
+    counted = rows.groupBy(*by, "j", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ordered = counted.orderBy(*by, "j", "_v").checkpoint(eager=True)
+    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
+    totals = tagged.groupBy("_pid", *by, "j").agg(F.sum("_c").alias("_s"))
+    earlier = Window.partitionBy(*by, "j").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *by, "j", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_pid", *by, "j").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = tagged.withColumn("_run", F.sum("_c").over(inside)).join(offsets, ["_pid", *by, "j"])
+    return ranked.select(*by, "j", "_v", "_c", (F.col("_off") + F.col("_run") - 1).alias("_hi"))
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
                     accuracy: int = 10000, prefix: str = "q",
                     extra_aggs: Sequence[Column] = ()) -> DataFrame:
@@ -83,9 +104,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
        band of values between the bounds (about 4n/accuracy per quantile);
     3. the band is ranked, and the order statistics at p*(n-1) are read off.
 
-    If a band turns out not to contain the needed ranks (possible only when
-    the approximation is off), that group and quantile is ranked over all of
-    its values instead, so the result is always exact. NULL and NaN values are
+    Ranking works on distinct values and their counts, so heavy ties never
+    put many rows into one window. If a band turns out not to contain the
+    needed ranks (possible only when the approximation is off), that group and
+    quantile is ranked over all of its distinct values by a distributed sort,
+    so the result is always exact and no task holds a whole group. NULL and NaN values are
     ignored; a group with no values gets NULL quantiles. Output: by columns,
     ``n``, one column per p named ``{prefix}{i}``, and any ``extra_aggs``
     (named aggregate columns over ``_v``, the value as a double, computed in
@@ -127,20 +150,26 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
                      .withColumn("ok", (F.col("below") <= F.col("k"))
                                  & (F.col("below") + F.col("inband") >= F.col("k") + F.col("need"))))
     checked = checked.checkpoint(eager=True)
-    # Narrow path: rank only the band. Fallback path: rank the whole group.
-    narrow_rows = (joined.where(in_band).select(*by, "j", "_v")
-                         .join(checked.where("ok").select(*by, "j", "below"), [*by, "j"]))
-    wide_rows = (joined.select(*by, "j", "_v")
-                       .join(checked.where(~F.col("ok")).select(*by, "j")
-                                    .withColumn("below", F.lit(0).cast("long")), [*by, "j"]))
-    ranked_src = narrow_rows.unionByName(wide_rows)
-    w = Window.partitionBy(*by, "j").orderBy("_v")
-    ranked = ranked_src.withColumn("_r", F.row_number().over(w) - 1 + F.col("below"))
+    # Ranks are taken over distinct values with their multiplicities, so a value
+    # repeated across a large share of a group collapses map-side to one row.
+    # Narrow path: only the band's distinct values, ranked after ``below``.
+    band = (joined.where(in_band).groupBy(*by, "j", "_v").agg(F.count(F.lit(1)).alias("_c"))
+                  .join(checked.where("ok").select(*by, "j", "below"), [*by, "j"]))
+    run = Window.partitionBy(*by, "j").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = band.withColumn("_hi", F.col("below") + F.sum("_c").over(run) - 1)
+    failed = checked.where(~F.col("ok")).select(*by, "j")
+    if failed.limit(1).count():
+        ranked = ranked.select(*by, "j", "_v", "_c", "_hi").unionByName(
+            _ranked_over_groups(joined.join(failed, [*by, "j"]), list(by)))
+    ranked = ranked.withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
+    def covers(rank: Column) -> Column:
+        return (F.col("_lo") <= rank) & (F.col("_hi") >= rank)
+
     picks = (ranked.join(bounds.select(*by, "j", "k"), [*by, "j"])
-                   .where((F.col("_r") == F.col("k")) | (F.col("_r") == F.col("k") + 1))
+                   .where(covers(F.col("k")) | covers(F.col("k") + 1))
                    .groupBy(*by, "j")
-                   .agg(F.max(F.when(F.col("_r") == F.col("k"), F.col("_v"))).alias("_a"),
-                        F.max(F.when(F.col("_r") == F.col("k") + 1, F.col("_v"))).alias("_b")))
+                   .agg(F.max(F.when(covers(F.col("k")), F.col("_v"))).alias("_a"),
+                        F.max(F.when(covers(F.col("k") + 1), F.col("_v"))).alias("_b")))
     valued = (bounds.join(picks, [*by, "j"], "left")
                     .withColumn("_q", F.when(F.col("need") == 2,
                                              F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("frac"))

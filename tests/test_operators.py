@@ -234,3 +234,23 @@ def test_surrogate_key_follows_the_natural_key(spark):
     df = spark.createDataFrame([("West",), ("Coast",), ("Nairobi",), ("Coast",)], "r string").distinct()
     got = [(r["region_id"], r["r"]) for r in surrogate_key(df, "region_id", ["r"]).orderBy("region_id").collect()]
     assert got == [(1, "Coast"), (2, "Nairobi"), (3, "West")]
+
+
+def test_exact_quantiles_with_a_value_holding_most_rows(spark):
+    vals = [7.0] * 4000 + [float(i) for i in range(1000)]
+    df = spark.createDataFrame([("g", v) for v in vals], "g string, v double").repartition(5)
+    got = exact_quantiles(df, "v", [0.05, 0.5, 0.99], by=["g"], accuracy=100).collect()[0]
+    for j, p in enumerate([0.05, 0.5, 0.99]):
+        assert got[f"q{j}"] == pytest.approx(float(np.quantile(vals, p)))
+
+
+def test_exact_quantiles_fallback_ranks_whole_groups(spark):
+    from kipimo.operators.stats import _ranked_over_groups
+    rows = [("a", 0, float(v % 37)) for v in range(3000)] + [("b", 0, 1.0), ("b", 0, 1.0), ("b", 0, 3.0)]
+    df = spark.createDataFrame(rows, "g string, j int, _v double").repartition(4)
+    got = {(r["g"], r["_v"]): (r["_c"], r["_hi"]) for r in _ranked_over_groups(df, ["g"]).collect()}
+    for g in ("a", "b"):
+        vals = sorted(v for gg, _, v in rows if gg == g)
+        for v in set(vals):
+            last = max(i for i, x in enumerate(vals) if x == v)
+            assert got[(g, v)] == (vals.count(v), last)
