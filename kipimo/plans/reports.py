@@ -520,14 +520,14 @@ def reporting_lag(spark: SparkSession, tables_dir: str, late_after_days: int = L
 def duplicate_returns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per provider: rows, exact repeats, keys, resubmitted keys and extra submissions.
 
-    The returns are hash-partitioned once by their natural key; the whole-row
-    and per-key aggregates both reuse that partitioning, and only the small
-    per-key summary is shuffled again by provider.
+    Copies are counted by a whole-row aggregate first, which combines them
+    map-side, so a row repeated across a large share of the table never lands
+    whole in one task; the per-key and per-provider summaries then work on the
+    de-duplicated rows.
     """
     raw = read_raw(spark, tables_dir, "mobile_returns")
     key = ["Provider", "County_ID", "Year", "Month"]
-    by_key = raw.repartition(*key)
-    whole = by_key.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_c"))
+    whole = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_c"))
     per_key = whole.groupBy(*key).agg(F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
                                       F.count_distinct("Return_ID").alias("_ids"))
     per_provider = per_key.groupBy(F.col("Provider").alias("provider")).agg(
