@@ -60,6 +60,19 @@ def value_frequencies(df: DataFrame, cols: Sequence[str], table_name: str) -> Da
               .select(F.lit(table_name).alias("table_name"), "column_name", "value", "rows"))
 
 
+def distinct_values(df: DataFrame, col: str, order_by: str | None = None) -> DataFrame:
+    """The distinct values of a column: sorted, or with ``order_by`` in order of first appearance.
+
+    First appearance is the smallest ``order_by`` (for example a row position
+    captured at ingest) among a value's rows; an aggregate, so repeated values
+    combine map-side. NULL is a value of its own.
+    """
+    if order_by is None:
+        return df.select(col).distinct().orderBy(F.asc_nulls_first(col))
+    first = df.groupBy(col).agg(F.min(order_by).alias("_first"))
+    return first.orderBy("_first", F.asc_nulls_first(col)).select(col)
+
+
 def stack_columns(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
                   name_col: str = "column_name", value_col: str = "value") -> DataFrame:
     """Long format: one (by..., column name, value as double) row per input row and column."""

@@ -21,6 +21,7 @@ from kipimo.operators.stats import (
     box_summary,
     correlation_matrix,
     describe_numeric,
+    distinct_values,
     exact_quantiles,
     group_medians,
     linear_fit,
@@ -254,3 +255,10 @@ def test_exact_quantiles_fallback_ranks_whole_groups(spark):
         for v in set(vals):
             last = max(i for i, x in enumerate(vals) if x == v)
             assert got[(g, v)] == (vals.count(v), last)
+
+
+def test_distinct_values_sorted_or_by_first_appearance(spark):
+    rows = [(1, "Rural"), (2, "Urban"), (3, None), (4, "Mixed"), (5, "Urban"), (6, "Rural")]
+    df = spark.createDataFrame(rows, "pos int, s string").repartition(3)
+    assert [r[0] for r in distinct_values(df, "s").collect()] == [None, "Mixed", "Rural", "Urban"]
+    assert [r[0] for r in distinct_values(df, "s", order_by="pos").collect()] == ["Rural", "Urban", None, "Mixed"]
