@@ -497,6 +497,24 @@ def agent_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("region_median_inclusion") - F.col("formal_inclusion_pct")).alias("inclusion_gap"))
 
 
+def provider_county_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider and year: counties served, the county bringing the most value, and its share.
+
+    Built from the latest return per key. A provider whose value comes mostly
+    from one county depends on that area; ties for the top county go to the
+    smaller county id.
+    """
+    latest = clean.cleaned_latest(spark, tables_dir, ["txn_value_kes_b"])
+    cells = latest.groupBy("provider", "year", "county_id").agg(F.sum("txn_value_kes_b").alias("v"))
+    top = F.max(F.when(F.col("v").isNotNull(), F.struct("v", F.negative("county_id").alias("nid"))))
+    per = cells.groupBy("provider", "year").agg(F.count(F.lit(1)).alias("counties"),
+                                                F.sum("v").alias("value_kes_b"), top.alias("_top"))
+    return per.select("provider", "year", F.col("counties").cast("long"), "value_kes_b",
+                      F.negative(F.col("_top.nid")).alias("top_county_id"),
+                      F.col("_top.v").alias("top_county_value_kes_b"),
+                      F.try_divide(F.col("_top.v"), F.col("value_kes_b")).alias("top_county_share"))
+
+
 LATE_AFTER_DAYS = 90
 
 
@@ -883,3 +901,13 @@ per AS (SELECT category, primary_barrier, sum(excluded_count_m) AS excluded_m, c
 tot AS (SELECT category, sum(excluded_m) AS t FROM per GROUP BY category)
 SELECT p.category, p.primary_barrier, p.excluded_m, p.segments, p.excluded_m / nullif(t.t, 0) AS share
 FROM per p JOIN tot t ON p.category IS NOT DISTINCT FROM t.category"""
+
+PROVIDER_COUNTY_REACH_SQL = with_ctes(CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE) + """
+, cells AS (SELECT provider, year, county_id, sum(txn_value_kes_b) AS v FROM latest_returns
+            GROUP BY provider, year, county_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY provider, year ORDER BY v DESC, county_id) AS rk
+           FROM cells WHERE v IS NOT NULL),
+per AS (SELECT provider, year, count(*) AS counties, sum(v) AS value_kes_b FROM cells GROUP BY provider, year)
+SELECT p.provider, p.year, p.counties, p.value_kes_b, r.county_id AS top_county_id, r.v AS top_county_value_kes_b,
+       r.v / nullif(p.value_kes_b, 0) AS top_county_share
+FROM per p LEFT JOIN ranked r ON r.provider = p.provider AND r.year = p.year AND r.rk = 1"""
