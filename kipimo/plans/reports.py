@@ -515,6 +515,30 @@ def provider_county_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.try_divide(F.col("_top.v"), F.col("value_kes_b")).alias("top_county_share"))
 
 
+def agent_growth_vs_inclusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per county, between consecutive years with a known inclusion rate: agent growth against
+    the change in formal inclusion.
+
+    Built from the annual KPIs (exact repeats once) on rows where both active
+    agents and formal inclusion are known; each row pairs a year with the
+    county's previous such year, to test whether agent expansion goes with
+    inclusion gains. Growth is relative, the inclusion change is a difference
+    of fractions.
+    """
+    rows = _kpis_once(spark, tables_dir).where(
+        F.col("active_agents").isNotNull() & F.col("formal_inclusion_pct").isNotNull()).select(
+        "county_id", "year", "active_agents", "formal_inclusion_pct")
+    # A county has one row per reporting year at most, so its window partition stays small.
+    w = Window.partitionBy("county_id").orderBy("year", "active_agents", "formal_inclusion_pct")
+    prev = F.lag(F.struct("year", "active_agents", "formal_inclusion_pct")).over(w)
+    paired = rows.withColumn("_p", prev).where(F.col("_p").isNotNull())
+    return paired.select(
+        "county_id", F.col("_p.year").alias("from_year"), F.col("year").alias("to_year"),
+        F.col("_p.active_agents").alias("agents_from"), F.col("active_agents").alias("agents_to"),
+        growth(F.col("active_agents"), F.col("_p.active_agents")).alias("agent_growth"),
+        (F.col("formal_inclusion_pct") - F.col("_p.formal_inclusion_pct")).alias("inclusion_change"))
+
+
 LATE_AFTER_DAYS = 90
 
 
@@ -911,3 +935,12 @@ per AS (SELECT provider, year, count(*) AS counties, sum(v) AS value_kes_b FROM
 SELECT p.provider, p.year, p.counties, p.value_kes_b, r.county_id AS top_county_id, r.v AS top_county_value_kes_b,
        r.v / nullif(p.value_kes_b, 0) AS top_county_share
 FROM per p LEFT JOIN ranked r ON r.provider = p.provider AND r.year = p.year AND r.rk = 1"""
+
+AGENT_GROWTH_VS_INCLUSION_SQL = with_ctes(CLEAN_KPIS_CTE, KPIS_ONCE_CTE) + """
+, rows AS (SELECT county_id, year, active_agents, formal_inclusion_pct FROM kpis_once
+           WHERE active_agents IS NOT NULL AND formal_inclusion_pct IS NOT NULL),
+paired AS (SELECT *, lag(year) OVER w AS py, lag(active_agents) OVER w AS pa, lag(formal_inclusion_pct) OVER w AS pi
+           FROM rows WINDOW w AS (PARTITION BY county_id ORDER BY year, active_agents, formal_inclusion_pct))
+SELECT county_id, py AS from_year, year AS to_year, pa AS agents_from, active_agents AS agents_to,
+       (active_agents - pa) / nullif(CAST(pa AS DOUBLE), 0) AS agent_growth, formal_inclusion_pct - pi AS inclusion_change
+FROM paired WHERE py IS NOT NULL"""
