@@ -276,6 +276,20 @@ def density_inclusion_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit.select("region", "n", "slope", "intercept", "r", "t", "p")
 
 
+def regional_growth_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares fit of inclusion change on agent growth across counties, per region and overall.
+
+    The points are the county periods of ``agent_growth_vs_inclusion``; each
+    county takes its region from the county dimension. A positive slope with a
+    small p says counties that grew their agent network gained more inclusion.
+    """
+    pairs = agent_growth_vs_inclusion(spark, tables_dir)
+    regions = star.dim_county_table(clean.cleaned_county(spark, tables_dir)).select("county_id", "region")
+    points = pairs.join(regions, "county_id", "left")
+    fit = linear_fit(points, "agent_growth", "inclusion_change", by=["region"], overall=True)
+    return fit.select("region", "n", "slope", "intercept", "r", "t", "p")
+
+
 # ---------------------------------------------------------------- national figures
 
 def national_kpis(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
@@ -936,11 +950,34 @@ SELECT p.provider, p.year, p.counties, p.value_kes_b, r.county_id AS top_county_
        r.v / nullif(p.value_kes_b, 0) AS top_county_share
 FROM per p LEFT JOIN ranked r ON r.provider = p.provider AND r.year = p.year AND r.rk = 1"""
 
-AGENT_GROWTH_VS_INCLUSION_SQL = with_ctes(CLEAN_KPIS_CTE, KPIS_ONCE_CTE) + """
-, rows AS (SELECT county_id, year, active_agents, formal_inclusion_pct FROM kpis_once
-           WHERE active_agents IS NOT NULL AND formal_inclusion_pct IS NOT NULL),
-paired AS (SELECT *, lag(year) OVER w AS py, lag(active_agents) OVER w AS pa, lag(formal_inclusion_pct) OVER w AS pi
-           FROM rows WINDOW w AS (PARTITION BY county_id ORDER BY year, active_agents, formal_inclusion_pct))
-SELECT county_id, py AS from_year, year AS to_year, pa AS agents_from, active_agents AS agents_to,
-       (active_agents - pa) / nullif(CAST(pa AS DOUBLE), 0) AS agent_growth, formal_inclusion_pct - pi AS inclusion_change
-FROM paired WHERE py IS NOT NULL"""
+AGENT_GROWTH_CTE = """growth_rows AS (
+  SELECT county_id, py AS from_year, year AS to_year, pa AS agents_from, active_agents AS agents_to,
+         (active_agents - pa) / nullif(CAST(pa AS DOUBLE), 0) AS agent_growth,
+         formal_inclusion_pct - pi AS inclusion_change
+  FROM (SELECT *, lag(year) OVER w AS py, lag(active_agents) OVER w AS pa, lag(formal_inclusion_pct) OVER w AS pi
+        FROM kpis_once WHERE active_agents IS NOT NULL AND formal_inclusion_pct IS NOT NULL
+        WINDOW w AS (PARTITION BY county_id ORDER BY year, active_agents, formal_inclusion_pct))
+  WHERE py IS NOT NULL)"""
+AGENT_GROWTH_VS_INCLUSION_SQL = with_ctes(CLEAN_KPIS_CTE, KPIS_ONCE_CTE, AGENT_GROWTH_CTE) + "SELECT * FROM growth_rows"
+
+# The fits' p-value needs Student's t distribution, which DuckDB lacks, so these
+# statements give every other column; tests check p against the t distribution.
+_FIT_COLUMNS_SQL = """
+SELECT region, n, slope, intercept, r,
+       CASE WHEN n >= 3 AND r IS NOT NULL AND abs(r) < 1 THEN r * sqrt((n - 2) / (1 - r * r)) END AS t
+FROM (SELECT CASE WHEN grouping(region) = 1 THEN NULL ELSE region END AS region, regr_count(y, x) AS n,
+             CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 THEN regr_sxy(y, x) / regr_sxx(y, x) END AS slope,
+             CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0
+                  THEN regr_avgy(y, x) - regr_sxy(y, x) / regr_sxx(y, x) * regr_avgx(y, x) END AS intercept,
+             CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0
+                  THEN regr_sxy(y, x) / nullif(sqrt(regr_sxx(y, x) * regr_syy(y, x)), 0) END AS r
+      FROM points WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ROLLUP (region))"""
+
+DENSITY_INCLUSION_FIT_WITHOUT_P_SQL = with_ctes(
+    CLEAN_COUNTY_CTE, COUNTY_ONCE_CTE, CLEAN_AGENTS_CTE, DENSITY_JOIN_CTE) + """
+, points AS (SELECT region, agents_per_10k_pop AS x, formal_inclusion_pct AS y FROM density_join)""" + _FIT_COLUMNS_SQL
+
+REGIONAL_GROWTH_FIT_WITHOUT_P_SQL = with_ctes(
+    CLEAN_KPIS_CTE, KPIS_ONCE_CTE, AGENT_GROWTH_CTE, CLEAN_COUNTY_CTE, star.DIM_COUNTY_CTE) + """
+, points AS (SELECT d.region, g.agent_growth AS x, g.inclusion_change AS y
+             FROM growth_rows g LEFT JOIN dim_county d USING (county_id))""" + _FIT_COLUMNS_SQL
