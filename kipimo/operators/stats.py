@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
-from kipimo.session import checkpoint_dir
+from kipimo.session import checkpoint_dir, ship_package
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
@@ -377,6 +377,7 @@ def linear_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = (), overall: b
     are NULL for n < 3 or |r| = 1. Spark has no t distribution, so p is
     evaluated by a vectorised pandas UDF over the few aggregated rows.
     """
+    ship_package(df.sparkSession)
     src = df.select(*by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
     src = src.where(F.col("_x").isNotNull() & F.col("_y").isNotNull()
                     & ~F.isnan("_x") & ~F.isnan("_y"))

@@ -8,6 +8,10 @@ the session's warehouse folder (``spark.sql.warehouse.dir``) unless
 
 from __future__ import annotations
 
+import os
+import tempfile
+import zipfile
+
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.kipimo.warehouse.dir"
@@ -96,3 +100,32 @@ def state_path(spark: SparkSession, name: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     root = base or _join(warehouse_dir(spark), "_checkpoints")
     return _join(root, "kipimo_state", name)
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable in the executors' Python workers.
+
+    Jobs that run this package's code on executors (pandas UDFs, mapInPandas)
+    need it there, as ``spark-submit --py-files`` would provide. The package
+    folder (this package by default) is zipped on the Spark driver and added
+    with ``SparkContext.addPyFile``, once per application; Spark then serves
+    the archive to every executor. Harmless where the package is installed.
+    """
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (spark.sparkContext.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix=f"{name}-pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kipimo.session import ship_package
+
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -148,6 +150,7 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
     surrounding spaces); a column a file lacks is NULL. ``row_position`` is
     the row's offset below the header (1 for the first data row).
     """
+    ship_package(spark)
     wanted = [f.name for f in schema.fields]
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
                   .option("recursiveFileLookup", "true").load(path).select("path", "content"))
