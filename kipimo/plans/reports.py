@@ -561,9 +561,12 @@ def reporting_lag(spark: SparkSession, tables_dir: str, late_after_days: int = L
     percentile, and the share of returns filed more than ``late_after_days`` days late.
 
     Every submission counts (resubmissions included, exact repeats once), since
-    each one is a filing the provider made.
+    each one is a filing the provider made. Rows that share a return id are
+    copies, so de-duplicating on the id and the columns used here is the same
+    as de-duplicating whole rows, and the scan reads only those columns.
     """
-    returns = clean.cleaned_returns(spark, tables_dir).distinct()
+    returns = clean.cleaned_returns(spark, tables_dir).select(
+        "return_id", "provider", "year", "month", "submitted_at").distinct()
     month_end = F.last_day(F.make_date("year", "month", F.lit(1)))
     lags = returns.select("provider", "year",
                           F.datediff(F.to_date("submitted_at"), month_end).alias("lag_days"))
