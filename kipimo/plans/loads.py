@@ -235,7 +235,9 @@ def incremental_load(spark: SparkSession, returns: DataFrame, state_name: str,
         batch = landed.where(F.col("batch") == tag).drop("batch")
         merged = latest_per_key(batch, clean.RETURN_KEY, clean.RETURN_ORDER)
         merged.write.mode("overwrite").parquet(f"{log_path}/batch={tag}")
-        spark.createDataFrame([(tag,)], "batch string").write.mode("append").parquet(progress_path)
+        # The marker is built on the JVM side (no Python worker round trip per batch).
+        marker = spark.range(0, 1, 1, 1).select(F.lit(tag).alias("batch"))
+        marker.write.mode("append").parquet(progress_path)
         done.add(tag)
         applied += 1
     return keyed_from_log(spark, log_path)
