@@ -290,6 +290,19 @@ def regional_growth_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit.select("region", "n", "slope", "intercept", "r", "t", "p")
 
 
+def county_inclusion_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per county, the least-squares slope of formal access on survey year across its waves.
+
+    The slope is the gain in formal access (a fraction) per year, so counties
+    can be ranked by the pace of inclusion; r, t and p say how steady it is.
+    Built from the cleaned survey waves, exact repeats once. A county's waves
+    are few, so each fit is one small group of a single aggregate.
+    """
+    waves = clean.cleaned_survey(spark, tables_dir).distinct()
+    fit = linear_fit(waves, "survey_year", "formal_access_pct", by=["county_id"], overall=False)
+    return fit.select("county_id", "n", F.col("slope").alias("access_gain_per_year"), "intercept", "r", "t", "p")
+
+
 # ---------------------------------------------------------------- national figures
 
 def national_kpis(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
@@ -984,3 +997,16 @@ REGIONAL_GROWTH_FIT_WITHOUT_P_SQL = with_ctes(
     CLEAN_KPIS_CTE, KPIS_ONCE_CTE, AGENT_GROWTH_CTE, CLEAN_COUNTY_CTE, star.DIM_COUNTY_CTE) + """
 , points AS (SELECT d.region, g.agent_growth AS x, g.inclusion_change AS y
              FROM growth_rows g LEFT JOIN dim_county d USING (county_id))""" + _FIT_COLUMNS_SQL
+
+COUNTY_INCLUSION_PACE_WITHOUT_P_SQL = with_ctes(CLEAN_SURVEY_CTE) + """
+, pts AS (SELECT county_id, CAST(survey_year AS DOUBLE) AS x, formal_access_pct AS y
+          FROM (SELECT DISTINCT * FROM clean_survey) WHERE formal_access_pct IS NOT NULL),
+agg AS (SELECT county_id, regr_count(y, x) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy,
+               regr_sxy(y, x) AS sxy, regr_avgx(y, x) AS ax, regr_avgy(y, x) AS ay FROM pts GROUP BY county_id),
+fit AS (SELECT county_id, n,
+               CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope,
+               CASE WHEN n >= 2 AND sxx > 0 THEN ay - sxy / sxx * ax END AS intercept,
+               CASE WHEN n >= 2 AND sxx > 0 THEN sxy / nullif(sqrt(sxx * syy), 0) END AS r FROM agg)
+SELECT county_id, n, slope AS access_gain_per_year, intercept, r,
+       CASE WHEN n >= 3 AND r IS NOT NULL AND abs(r) < 1 THEN r * sqrt((n - 2) / (1 - r * r)) END AS t
+FROM fit"""

@@ -12,6 +12,7 @@ from tests.compare import assert_same
 FITS = {
     "density_inclusion_fit": (reports.density_inclusion_fit, reports.DENSITY_INCLUSION_FIT_WITHOUT_P_SQL),
     "regional_growth_fit": (reports.regional_growth_fit, reports.REGIONAL_GROWTH_FIT_WITHOUT_P_SQL),
+    "county_inclusion_pace": (reports.county_inclusion_pace, reports.COUNTY_INCLUSION_PACE_WITHOUT_P_SQL),
 }
 
 
