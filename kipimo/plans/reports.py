@@ -566,6 +566,24 @@ def agent_growth_vs_inclusion(spark: SparkSession, tables_dir: str) -> DataFrame
         (F.col("formal_inclusion_pct") - F.col("_p.formal_inclusion_pct")).alias("inclusion_change"))
 
 
+def provider_reporting_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider, county and year it reported in: months with a return against the twelve expected.
+
+    Counts distinct reporting months among all returns (any submission counts),
+    so gaps in what a provider files for a county stand out; ``first_missing``
+    is the earliest month without a return, NULL when the year is complete.
+    """
+    months = read_raw(spark, tables_dir, "mobile_returns").select(
+        F.col("Provider").alias("provider"), F.col("County_ID").alias("county_id"),
+        F.col("Year").alias("year"), F.col("Month").alias("month")).where(F.col("month").between(1, 12))
+    per = months.groupBy("provider", "county_id", "year").agg(
+        F.count_distinct("month").alias("months_filed"), F.collect_set("month").alias("_m"))
+    missing = F.filter(F.sequence(F.lit(1), F.lit(12)), lambda m: ~F.array_contains(F.col("_m"), m))
+    return per.select("provider", "county_id", "year", F.col("months_filed").cast("long"),
+                      (F.lit(12) - F.col("months_filed")).cast("long").alias("months_missing"),
+                      F.array_min(missing).alias("first_missing"))
+
+
 LATE_AFTER_DAYS = 90
 
 
@@ -1010,3 +1028,12 @@ fit AS (SELECT county_id, n,
 SELECT county_id, n, slope AS access_gain_per_year, intercept, r,
        CASE WHEN n >= 3 AND r IS NOT NULL AND abs(r) < 1 THEN r * sqrt((n - 2) / (1 - r * r)) END AS t
 FROM fit"""
+
+PROVIDER_REPORTING_COMPLETENESS_SQL = """
+WITH m AS (SELECT DISTINCT Provider AS provider, County_ID AS county_id, Year AS year, Month AS month
+           FROM mobile_returns WHERE Month BETWEEN 1 AND 12),
+per AS (SELECT provider, county_id, year, count(*) AS months_filed, list(month) AS ms FROM m
+        GROUP BY provider, county_id, year)
+SELECT provider, county_id, year, months_filed, 12 - months_filed AS months_missing,
+       CAST(list_min(list_filter(range(1, 13), lambda x: NOT list_contains(ms, x))) AS INTEGER) AS first_missing
+FROM per"""
