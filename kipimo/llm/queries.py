@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kipimo.llm import bpe, quality
-from kipimo.llm.storage import table
+from kipimo.llm import boilerplate, bpe, classes, language, quality, toxicity, warc
+from kipimo.llm.storage import remainder, table
 
 
 def rank_file() -> str:
@@ -33,3 +33,37 @@ def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and the quality verdict of each document."""
     return quality.judge(table(spark, tables_dir, "documents").select("doc_id", "text", "lang")).drop("text", "lang")
+
+
+def site_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines that are common on its source."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return boilerplate.drop_boilerplate(docs).select("doc_id", "source", "dropped_lines", "text")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload size, digest and record type of each page, from the index of its archives."""
+    return warc.round_trip(table(spark, tables_dir, "pages").select("page_id", "url", "html")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of each document, learned from three quarters of them."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = remainder(F.col("doc_id"), 4) == 2
+    counts = language.train(docs, ~held_out)
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), counts).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from four fifths of the labels."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, table(spark, tables_dir, "labels"), remainder(F.col("l_id"), 5) != 0)
+    return toxicity.score(docs.withColumn("held_out", remainder(F.col("doc_id"), 5) == 0), model).drop("text")
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document, learned from four fifths of them."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = remainder(F.col("doc_id"), 5) == 1
+    return classes.score(docs.withColumn("held_out", held_out), classes.train(docs.where(~held_out)))

@@ -38,6 +38,9 @@ _CODES[_SPACE] = 0
 _FOLDED = _CODES.copy()
 _FOLDED[65:91] = _CODES[97:123]  # A-Z counts as a-z
 
+_LOWER = np.arange(256)
+_LOWER[65:91] += 32
+
 _powers = {"up": np.ones(1, _U), "down": np.ones(1, _U)}
 
 
@@ -69,6 +72,18 @@ class Block:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def endings(self) -> np.ndarray:
+        """The last three bytes of each word as a number, A-Z as a-z; shorter words are filled with zeros."""
+        inside = ~_SPACE[self.data]
+        last = inside.copy()
+        last[:-1] &= ~inside[1:]
+        cuts = self.text_at[1:][(self.text_at[1:] > 0)] - 1
+        last[cuts] = inside[cuts]
+        at, value = np.flatnonzero(last), np.zeros(len(self.starts), np.int64)
+        for k in range(3):
+            value |= np.where(at - k >= self.starts, _LOWER[self.data[np.maximum(at - k, 0)]], 0) << 8 * k
+        return value
+
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string or binary column and its n + 1 offsets; a null text is empty."""
@@ -118,3 +133,34 @@ def hash_words(words: list[str]) -> np.ndarray:
     """Hashes of single words, as ``blocks`` would give them (folded case)."""
     found = [b.hashes for b in blocks(pa.array(words, pa.large_string()))]
     return np.concatenate(found) if found else np.zeros(0, _U)
+
+
+class Places:
+    """Looks up where hashes lie in a list of distinct ones.
+
+    Small tables indexed by some of the hash's bits; keys that clash in one
+    table go to the next.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.append(keys.astype(_U), _U(0))
+        self.bits = max(8, (8 * len(keys)).bit_length())
+        self.levels: list[np.ndarray] = []
+        left = np.arange(len(keys))
+        while len(left):
+            slots = np.full(1 << self.bits, len(keys), np.int32)
+            at = self._slot(self.keys[left], len(self.levels))
+            slots[at] = left
+            left = left[slots[at] != left]
+            self.levels.append(slots)
+
+    def _slot(self, hashes: np.ndarray, level: int) -> np.ndarray:
+        return ((hashes * _U(2 * level + 1)) >> _U(64 - self.bits)).astype(np.int64)
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash, or -1."""
+        out = np.full(len(hashes), -1, np.int64)
+        for level, slots in enumerate(self.levels):
+            place = slots[self._slot(hashes, level)]
+            out = np.where((self.keys[place] == hashes) & (place < len(self.keys) - 1), place, out)
+        return out
