@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kipimo.llm import boilerplate, bpe, classes, language, quality, toxicity, warc
+from kipimo.llm import boilerplate, bpe, classes, language, near_copies, quality, toxicity, warc
 from kipimo.llm.storage import remainder, table
 
 
@@ -67,3 +67,8 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = remainder(F.col("doc_id"), 5) == 1
     return classes.score(docs.withColumn("held_out", held_out), classes.train(docs.where(~held_out)))
+
+
+def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-copies that each document belongs to."""
+    return near_copies.near_copy_groups(table(spark, tables_dir, "documents"))
