@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kipimo.llm import boilerplate, bpe, classes, language, near_copies, quality, toxicity, warc
+from kipimo.llm import benchmark_leaks, boilerplate, bpe, classes, language, near_copies, quality, toxicity, warc
 from kipimo.llm.storage import remainder, table
 
 
@@ -72,3 +72,9 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-copies that each document belongs to."""
     return near_copies.near_copy_groups(table(spark, tables_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items: one row for each document and item."""
+    found = benchmark_leaks.find_leaks(table(spark, tables_dir, "documents").select("doc_id", "text"), table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.share")
