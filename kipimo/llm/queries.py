@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kipimo.llm import benchmark_leaks, boilerplate, bpe, classes, language, near_copies, quality, toxicity, warc
+from kipimo.llm import (benchmark_leaks, boilerplate, bpe, classes, language, near_copies, personal_data, quality,
+                        toxicity, warc)
 from kipimo.llm.storage import remainder, table
 
 
@@ -78,3 +79,12 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items: one row for each document and item."""
     found = benchmark_leaks.find_leaks(table(spark, tables_dir, "documents").select("doc_id", "text"), table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.share")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of the rule-based spans, and all spans."""
+    found = personal_data.find_personal_data(table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.BASE), F.sha2(listed(F.col("base_spans")), 256).alias("base_sha256"),
+                        listed(F.array_sort(F.concat("base_spans", "added_spans"))).alias("spans"))
