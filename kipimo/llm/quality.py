@@ -149,5 +149,8 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", limit
     unlike = (F.col("n_words") >= limits.judged_words) & (
         F.coalesce(F.col("character_distance") > limits.character_distance, F.lit(False))
         | F.coalesce(F.col("word_distance") > limits.word_distance, F.lit(False)))
-    found = found.withColumn("base_failed", failed).withColumn("kept", ~failed & ~unlike)
+    # The row number is always 0 or more. It keeps the optimizer from copying all of the above into a filter on the
+    # verdict, once for each use.
+    found = found.withColumn("base_failed", failed & (F.monotonically_increasing_id() >= 0))
+    found = found.withColumn("kept", ~F.col("base_failed") & ~unlike)
     return found.select(*[F.col(f"`{c}`") for c in own], *new)
