@@ -6,6 +6,8 @@ leftmost first among equals, until no pair has a rank. A segment tree over the
 byte positions of a piece holds the pair ranks, so its root names the next
 merge and each merge updates only the paths above the neighbours it touches.
 
+numpy works on the trees of many short pieces at once; long ones are merged alone.
+
 No piece spans a single space between two other characters, apart from taking
 the space in front of it. Texts are therefore cut there into chunks, and each
 worker remembers the tokens of the chunks it has met.
@@ -31,7 +33,8 @@ from kipimo.session import ship_package
 # The split pattern that belongs to the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KNOWN_CHUNKS = 500_000  # encoded chunks that a worker remembers
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 512
+SHORT = 32  # bytes
 
 _NONE = np.iinfo(np.int64).max
 
@@ -53,6 +56,8 @@ class Vocabulary:
         self.size = size
         self.pairs = {ranks[token[:cut]] * size + ranks[token[cut:]]: rank for token, rank in ranks.items()
                       for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
+        self.pair_keys = np.array(sorted(self.pairs), np.int64)
+        self.pair_ranks = np.array([self.pairs[p] for p in self.pair_keys.tolist()], np.int64)
         self._forget()
 
     def _forget(self) -> None:
@@ -110,18 +115,84 @@ class Vocabulary:
                     tree[node] = value
         return [i for i in ids if i >= 0]
 
-    def _learn(self, chunk: str | tuple[str]) -> None:
-        text = chunk[0] if isinstance(chunk, tuple) else f" {chunk}"
-        if len(text) > 1 and (text[-1].isspace() or text[1].isspace() and text[0] == " ") or text == " ":
-            self.known[chunk] = -1
-            return
-        for piece in self.split(text):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                ids = self.pieces[piece] = array("i", self.merge(piece.encode()))
-            self.stored.extend(ids)
-        self.known[chunk] = len(self.stored_at) - 1
-        self.stored_at.append(len(self.stored))
+    def _pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left * self.size + right
+        at = np.minimum(np.searchsorted(self.pair_keys, wanted), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == wanted, self.pair_ranks[at], _NONE)
+
+    def merge_short(self, pieces: list[bytes], width: int) -> list[list[int]]:
+        """``merge`` for many pieces of up to ``width`` bytes, a power of two from 2 on.
+
+        Each row of the arrays is a piece; position ``width`` stands for "no neighbour".
+        """
+        n, place = len(pieces), np.arange(width)
+        raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(n, width)
+        length = np.array([len(p) for p in pieces])[:, None]
+        ids = np.full((n, width + 1), -1, np.int64)
+        ids[:, :width] = np.where(place < length, np.array(self.byte_ids)[raw], -1)
+        after = np.full((n, width + 1), width)
+        after[:, :width] = np.where(place + 1 < length, place + 1, width)
+        before = np.broadcast_to(np.arange(-1, width), (n, width + 1)).copy()
+        before[:, 0] = width
+        tree = np.full((n, 2 * width), _NONE, np.int64)
+        ranks = self._pair_rank(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(n, width)
+        paired = (ranks != _NONE) & (place + 1 < length)
+        tree[:, width:][paired] = (np.where(paired, ranks, 0) * width + place)[paired]
+        level = width
+        while level > 1:
+            level //= 2
+            tree[:, level:2 * level] = np.minimum(tree[:, 2 * level:4 * level:2], tree[:, 2 * level + 1:4 * level:2])
+        row = np.flatnonzero(tree[:, 1] != _NONE)
+        while len(row):
+            rank, at = np.divmod(tree[row, 1], width)
+            gone = after[row, at]
+            right, left = after[row, gone], before[row, at]
+            ids[row, at], ids[row, gone] = rank, -1
+            after[row, at], before[row, right] = right, at
+            for here, one, two in ((gone, None, None), (at, at, right), (left, left, at)):
+                value = np.full(len(row), _NONE)
+                if one is not None:
+                    joined = self._pair_rank(ids[row, one], ids[row, two])
+                    found = (joined != _NONE) & (one < width) & (two < width)
+                    value[found] = joined[found] * width + here[found]
+                real = here < width
+                rows, node = row[real], here[real] + width
+                tree[rows, node] = value[real]
+                for _ in range(width.bit_length() - 1):
+                    node >>= 1
+                    tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+            row = row[tree[row, 1] != _NONE]
+        kept = ids >= 0
+        flat, ends = ids[kept].tolist(), np.cumsum(kept.sum(1)).tolist()
+        return [flat[i:j] for i, j in zip([0, *ends], ends, strict=False)]
+
+    def _merge_all(self, pieces: list[str]) -> None:
+        """Remember the tokens of new pieces."""
+        by_width: dict[int, list[str]] = {}
+        for piece in pieces:
+            raw = piece.encode()
+            if len(raw) > SHORT or raw in self.ranks:
+                self.pieces[piece] = array("i", self.merge(raw))
+            else:
+                by_width.setdefault(1 << (len(raw) - 1).bit_length(), []).append(piece)
+        for width, members in by_width.items():
+            for piece, ids in zip(members, self.merge_short([p.encode() for p in members], width), strict=True):
+                self.pieces[piece] = array("i", ids)
+
+    def _learn(self, chunks: list[str | tuple[str]]) -> None:
+        split = {}
+        for chunk in chunks:
+            text = chunk[0] if isinstance(chunk, tuple) else f" {chunk}"
+            if len(text) > 1 and (text[-1].isspace() or text[1].isspace() and text[0] == " ") or text == " ":
+                self.known[chunk] = -1
+            else:
+                split[chunk] = self.split(text)
+        self._merge_all(list(set(chain.from_iterable(split.values())).difference(self.pieces)))
+        for chunk, pieces in split.items():
+            for piece in pieces:
+                self.stored.extend(self.pieces[piece])
+            self.known[chunk] = len(self.stored_at) - 1
+            self.stored_at.append(len(self.stored))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of texts, one after another, and the n + 1 offsets of the texts in them."""
@@ -130,8 +201,7 @@ class Vocabulary:
         cut = [(t or "").split(" ") for t in texts]
         for chunks in cut:
             chunks[0] = (chunks[0],)  # the only one without a space in front
-        for chunk in set(chain.from_iterable(cut)).difference(self.known):
-            self._learn(chunk)
+        self._learn(list(set(chain.from_iterable(cut)).difference(self.known)))
         sizes = np.array([len(c) for c in cut])
         place = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, int(sizes.sum()))
         ends = np.cumsum(sizes)
