@@ -305,35 +305,28 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*entries)))
 
 
-def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray, iters: int = 300) -> np.ndarray:
-    """Continued fraction of the regularised incomplete beta function (Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < tiny, tiny, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h = h * d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        delta = d * c
-        h = h * delta
-        if np.all(np.abs(delta - 1.0) < 1e-15):
+def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """1 / (1 + d1 / (1 + d2 / (1 + ...))), the continued fraction of the incomplete beta function.
+
+    With d(2m) = m (b - m) x / ((a + 2m - 1)(a + 2m)) and
+    d(2m + 1) = -(a + m)(a + b + m) x / ((a + 2m)(a + 2m + 1)). Evaluated from
+    the innermost term outwards, with twice as many terms until it settles.
+    """
+    def evaluate(terms: int) -> np.ndarray:
+        tail = np.zeros_like(x)
+        for k in range(terms, 0, -1):
+            m = k // 2
+            top = -(a + m) * (a + b + m) if k % 2 else m * (b - m)
+            tail = top * x / ((a + k - 1) * (a + k)) / (1 + tail)
+        return 1 / (1 + tail)
+
+    terms, value = 32, evaluate(16)
+    while terms <= 4096:
+        previous, value = value, evaluate(terms)
+        if np.allclose(value, previous, rtol=1e-14, atol=0, equal_nan=True):
             break
-    return h
+        terms *= 2
+    return value
 
 
 def regularized_beta(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -343,8 +336,8 @@ def regularized_beta(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
                       for ai, bi in zip(a.ravel(), b.ravel())]).reshape(a.shape)
     with np.errstate(divide="ignore", invalid="ignore"):
         front = np.exp(lbeta + a * np.log(x) + b * np.log1p(-x))
-        direct = front * _betacf(a, b, x) / a
-        flipped = 1.0 - front * _betacf(b, a, 1.0 - x) / b
+        direct = front * _beta_fraction(a, b, x) / a
+        flipped = 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
     out = np.where(x < (a + 1.0) / (a + b + 2.0), direct, flipped)
     out = np.where(x <= 0, 0.0, np.where(x >= 1, 1.0, out))
     return out

@@ -13,7 +13,7 @@ from kipimo.operators.relational import latest_per_key
 from kipimo.operators.series import append_identity, dense_ids
 from kipimo.plans import checks, clean, star
 from kipimo.session import state_path, table_path
-from kipimo.sources.tables import write_csv, write_table
+from kipimo.sources.tables import read_if_present, write_csv, write_table
 from kipimo.operators.cleaning import conform_to_schema
 from kipimo.sources.warehouse import (
     LOAD_ORDER,
@@ -87,7 +87,11 @@ def _materialised(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean everything, build the star schema, validate, load (overwrite) and reconcile."""
+    """Clean everything, build the star schema, validate, load (overwrite) and reconcile.
+
+    Missing values outside the keys are counted in ``checks/required_columns``
+    and don't keep a table from loading.
+    """
     for job in (clean.clean_monthly_returns, clean.clean_county_indicators, clean.clean_agent_network,
                 clean.clean_segment_exclusion, clean.clean_survey_waves, clean.clean_annual_kpis,
                 clean.latest_monthly_returns):
@@ -96,7 +100,7 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     built = _materialised(spark, tables_dir)
     write_table(checks.required_column_nulls(built), spark, "checks/required_columns")
     write_table(checks.foreign_key_orphans(built), spark, "checks/foreign_keys")
-    status = load_tables(spark, built, mode="overwrite")
+    status = load_tables(spark, built, mode="overwrite", allow_missing=True)
     # Register the stored tables in the catalog so they can be queried by name.
     for name in create_warehouse(spark):
         spark.catalog.refreshTable(f"{WAREHOUSE_DB}.{name}")
@@ -153,7 +157,7 @@ def load_over_jdbc(spark: SparkSession, tables_dir: str, url: str, mode: str = "
             write_jdbc(conformed, url, f"{table_prefix}{name}", mode=mode, properties=properties)
             report.append((name, "loaded", int(conformed.count()), None))
         except Exception as exc:
-            report.append((name, "failed", 0, (str(exc).strip().splitlines() or [type(exc).__name__])[0][:500]))
+            report.append((name, "failed", 0, str(exc).strip() or type(exc).__name__))
     return spark.createDataFrame(report, "table_name string, status string, rows bigint, error string")
 
 
@@ -206,68 +210,45 @@ INCREMENTAL_COLUMNS = ("provider", "county_id", "year", "month", "return_id", "t
 
 def incremental_load(spark: SparkSession, returns: DataFrame, state_name: str,
                      stop_after: int | None = None) -> DataFrame:
-    """Apply returns in submission-month batches, recording a checkpoint after each.
-
-    The returns are first landed once, partitioned by submission month
-    (``landed/batch=<yyyymm>``), so a batch reads only its own partition
-    instead of filtering the whole table. Each batch is reduced to its latest
-    row per natural key and written as its own partition of a change log
-    (``changes/batch=<yyyymm>``), overwriting that partition only, so
-    re-running a batch leaves the log unchanged. The progress marker is written
-    after the batch, so a run stopped at any point resumes at the first batch
-    not yet recorded. The keyed table is the change log merged by natural key
-    (latest submission wins), which is the same table whatever the stopping
-    point; ``batches_applied`` counts the batches that touched a key.
-    ``stop_after`` ends the run after that many new batches.
+    """Apply returns in submission-month batches, recording what each batch held.
+
+    A month is waiting if it was never applied or its returns have changed
+    since. All waiting months, or the first ``stop_after``, are reduced to their
+    latest row per natural key and replace their partitions of a change log
+    (``changes/batch=<yyyymm>``). The progress marker is written afterwards, so a
+    run stopped at any point applies the same months again, which leaves the log
+    unchanged. The keyed table is the change log merged by natural key (latest
+    submission wins); ``batches_applied`` counts the batches that touched a key.
     """
     root = state_path(spark, state_name)
-    landed_path, log_path, progress_path = f"{root}/landed", f"{root}/changes", f"{root}/progress"
-    done = _recorded_batches(spark, progress_path)
-    batch_col = F.date_format("submitted_at", "yyyyMM")
-    landed = _landed(spark, returns.select(*INCREMENTAL_COLUMNS).withColumn("batch", batch_col), landed_path)
-    months = [r["batch"] for r in landed.select("batch").distinct().orderBy("batch").collect()]
-    applied = 0
-    for tag in months:
-        if tag in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        batch = landed.where(F.col("batch") == tag).drop("batch")
-        merged = latest_per_key(batch, clean.RETURN_KEY, clean.RETURN_ORDER)
-        merged.write.mode("overwrite").parquet(f"{log_path}/batch={tag}")
-        # The marker is built on the JVM side (no Python worker round trip per batch).
-        marker = spark.range(0, 1, 1, 1).select(F.lit(tag).alias("batch"))
-        marker.write.mode("append").parquet(progress_path)
-        done.add(tag)
-        applied += 1
+    log_path, progress_path = f"{root}/changes", f"{root}/progress"
+    landed = returns.select(*INCREMENTAL_COLUMNS).withColumn("batch", F.date_format("submitted_at", "yyyyMM"))
+    content = F.sum(F.xxhash64(*INCREMENTAL_COLUMNS).cast("decimal(38,0)")).cast("string")
+    months = landed.groupBy("batch").agg(F.concat_ws(":", F.count("*"), content).alias("content")).where("batch is not null")
+    done = _applied_content(spark, progress_path)
+    waiting = sorted((r["batch"], r["content"]) for r in months.collect() if done.get(r["batch"]) != r["content"])[:stop_after]
+    if waiting:
+        rows = landed.where(F.col("batch").isin([tag for tag, _ in waiting]))
+        (latest_per_key(rows, [*clean.RETURN_KEY, "batch"], clean.RETURN_ORDER)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path))
+        (spark.createDataFrame(waiting, "batch string, content string").withColumn("applied_at", F.current_timestamp())
+         .coalesce(1).write.mode("append").parquet(progress_path))
     return keyed_from_log(spark, log_path)
 
 
-def _landed(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """The returns stored by submission month, rewritten at the start of every run.
-
-    One pass over the input per run replaces one filtered scan per batch, and
-    rewriting (rather than reusing an earlier landing) picks up months that
-    arrived since the last run. The months are few and rows arrive roughly in
-    submission order, so each task writes few files.
-    """
-    rows.write.mode("overwrite").partitionBy("batch").parquet(path)
-    # The declared schema keeps the month tag a string (partition discovery would make it a number).
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def _recorded_batches(spark: SparkSession, progress_path: str) -> set[str]:
-    try:
-        return {r["batch"] for r in spark.read.parquet(progress_path).distinct().collect()}
-    except Exception:
-        return set()
+def _applied_content(spark: SparkSession, progress_path: str) -> dict[str, str]:
+    """What each month held when it was last applied; the months are few."""
+    progress = read_if_present(spark, progress_path)
+    if progress is None:
+        return {}
+    return {r["batch"]: r["content"] for r in
+            progress.groupBy("batch").agg(F.max_by("content", "applied_at").alias("content")).collect()}
 
 
 def keyed_from_log(spark: SparkSession, log_path: str) -> DataFrame:
     """Merge a change log by natural key: latest submission per key and the batches behind it."""
-    try:
-        log = spark.read.parquet(log_path)
-    except Exception:
+    log = read_if_present(spark, log_path)
+    if log is None:
         schema = ", ".join(["provider string", "county_id bigint", "year int", "month int",
                             "return_id bigint", "txn_volume_m double", "txn_value_kes_b double",
                             "submitted_at timestamp", "batches_applied bigint"])

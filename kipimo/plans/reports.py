@@ -296,11 +296,17 @@ def county_inclusion_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
     The slope is the gain in formal access (a fraction) per year, so counties
     can be ranked by the pace of inclusion; r, t and p say how steady it is.
     Built from the cleaned survey waves, exact repeats once. A county's waves
-    are few, so each fit is one small group of a single aggregate.
+    are few, so each fit is one small group of a single aggregate. Rates that
+    aren't fractions, such as 84.8 for 0.848, are left out of the fit and
+    counted in ``rates_set_aside``.
     """
     waves = clean.cleaned_survey(spark, tables_dir).distinct()
+    fraction = F.col("formal_access_pct").between(0, 1)
+    aside = waves.groupBy("county_id").agg(F.count_if(~fraction).alias("rates_set_aside"))
+    waves = waves.withColumn("formal_access_pct", F.when(fraction, F.col("formal_access_pct")))
     fit = linear_fit(waves, "survey_year", "formal_access_pct", by=["county_id"], overall=False)
-    return fit.select("county_id", "n", F.col("slope").alias("access_gain_per_year"), "intercept", "r", "t", "p")
+    return fit.join(aside, "county_id").select(
+        "county_id", "n", F.col("slope").alias("access_gain_per_year"), "intercept", "r", "t", "p", "rates_set_aside")
 
 
 # ---------------------------------------------------------------- national figures
@@ -512,12 +518,12 @@ def agent_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     A targeting list for new agent outlets: thin agent coverage and lagging
     inclusion together. The regional median is exact, over the counties that
     have both a rate and agent data; ``inclusion_gap`` is how far the county
-    falls short of it.
+    falls short of it. Counties of unknown density are not listed.
     """
     joined = density_join(spark, tables_dir).where(F.col("formal_inclusion_pct").isNotNull())
     medians = exact_quantiles(joined, "formal_inclusion_pct", [0.5], by=["region"]).select(
         "region", F.col("q0").alias("region_median_inclusion"))
-    low = joined.where(F.col("agent_density_tier") == "Low").join(medians, "region")
+    low = joined.where((F.col("agent_density_tier") == "Low") & F.col("agents_per_10k_pop").isNotNull()).join(medians, "region")
     return low.where(F.col("formal_inclusion_pct") < F.col("region_median_inclusion")).select(
         "county_id", "county_name", "region", "agents_per_10k_pop", "formal_inclusion_pct",
         "region_median_inclusion",
@@ -964,7 +970,7 @@ med AS (SELECT region, quantile_cont(formal_inclusion_pct, 0.5) AS m FROM rated
 SELECT r.county_id, r.county_name, r.region, r.agents_per_10k_pop, r.formal_inclusion_pct,
        med.m AS region_median_inclusion, med.m - r.formal_inclusion_pct AS inclusion_gap
 FROM rated r JOIN med ON r.region = med.region
-WHERE r.agent_density_tier = 'Low' AND r.formal_inclusion_pct < med.m"""
+WHERE r.agent_density_tier = 'Low' AND r.agents_per_10k_pop IS NOT NULL AND r.formal_inclusion_pct < med.m"""
 
 BARRIER_BREAKDOWN_SQL = with_ctes(CLEAN_SEGMENTS_CTE) + """
 , seg AS (SELECT DISTINCT * FROM clean_segments),
@@ -1018,7 +1024,9 @@ REGIONAL_GROWTH_FIT_WITHOUT_P_SQL = with_ctes(
 
 COUNTY_INCLUSION_PACE_WITHOUT_P_SQL = with_ctes(CLEAN_SURVEY_CTE) + """
 , pts AS (SELECT county_id, CAST(survey_year AS DOUBLE) AS x, formal_access_pct AS y
-          FROM (SELECT DISTINCT * FROM clean_survey) WHERE formal_access_pct IS NOT NULL),
+          FROM (SELECT DISTINCT * FROM clean_survey) WHERE formal_access_pct BETWEEN 0 AND 1),
+aside AS (SELECT county_id, count(*) FILTER (formal_access_pct NOT BETWEEN 0 AND 1) AS rates_set_aside
+          FROM (SELECT DISTINCT * FROM clean_survey) GROUP BY county_id),
 agg AS (SELECT county_id, regr_count(y, x) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy,
                regr_sxy(y, x) AS sxy, regr_avgx(y, x) AS ax, regr_avgy(y, x) AS ay FROM pts GROUP BY county_id),
 fit AS (SELECT county_id, n,
@@ -1026,8 +1034,9 @@ fit AS (SELECT county_id, n,
                CASE WHEN n >= 2 AND sxx > 0 THEN ay - sxy / sxx * ax END AS intercept,
                CASE WHEN n >= 2 AND sxx > 0 THEN sxy / nullif(sqrt(sxx * syy), 0) END AS r FROM agg)
 SELECT county_id, n, slope AS access_gain_per_year, intercept, r,
-       CASE WHEN n >= 3 AND r IS NOT NULL AND abs(r) < 1 THEN r * sqrt((n - 2) / (1 - r * r)) END AS t
-FROM fit"""
+       CASE WHEN n >= 3 AND r IS NOT NULL AND abs(r) < 1 THEN r * sqrt((n - 2) / (1 - r * r)) END AS t,
+       rates_set_aside
+FROM fit JOIN aside USING (county_id)"""
 
 PROVIDER_REPORTING_COMPLETENESS_SQL = """
 WITH m AS (SELECT DISTINCT Provider AS provider, County_ID AS county_id, Year AS year, Month AS month

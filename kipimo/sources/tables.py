@@ -7,6 +7,9 @@ Column names are the source sheets' headers; cleaning lower-cases them.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -105,12 +108,14 @@ def from_records(spark: SparkSession, rows: list, schema: T.StructType | str) ->
 
 def write_table(df: DataFrame, spark: SparkSession, name: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write a job's output table to the warehouse folder and return it re-read.
+    """Write a job's output table to a folder of its own in the warehouse and return it re-read.
 
     Re-reading cuts the lineage: later steps scan the stored Parquet instead of
-    recomputing the plan that produced it.
+    recomputing the plan that produced it. Every run writes a new folder below
+    the table's, so jobs that run side by side, and results returned earlier,
+    keep the files they read.
     """
-    path = table_path(spark, name)
+    path = f"{table_path(spark, name)}/run-{uuid.uuid4().hex}"
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -118,6 +123,14 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, mode: str = "over
     return spark.read.parquet(path)
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a table previously written with ``write_table``."""
-    return spark.read.parquet(table_path(spark, name))
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """A stored Parquet table, or None if nothing was ever written there.
+
+    Any other error is raised: a table that can't be read is not an empty one.
+    """
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kipimo.operators.cleaning import conform_to_schema
+from kipimo.sources.tables import read_if_present
 from kipimo.session import table_path
 
 _S, _L, _I, _D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
@@ -140,9 +141,12 @@ def column_mismatch(df: DataFrame, spec: TableSpec) -> list[str]:
     return problems
 
 
-def validate_table(df: DataFrame, spec: TableSpec, dims: dict[str, DataFrame]) -> list[str]:
+def validate_table(df: DataFrame, spec: TableSpec, dims: dict[str, DataFrame],
+                   allow_missing: bool = False) -> list[str]:
     """Problems that would make the database reject the rows; empty when the table is valid.
 
+    With ``allow_missing`` only the primary and foreign keys must be filled.
+
     One aggregate finds NULL or repeated keys and NULL required columns; each
     foreign key is an anti join of the fact's distinct key values.
     """
@@ -159,7 +163,8 @@ def validate_table(df: DataFrame, spec: TableSpec, dims: dict[str, DataFrame]) -
     if key_nulls or stats["_keys"] < stats["_rows"]:
         problems.append(f"primary key {', '.join(spec.key)} is not unique and non-null")
     for c in spec.required:
-        if stats[f"_null_{c}"]:
+        keys = {*spec.key, *(col for col, _, _ in spec.foreign_keys)}
+        if stats[f"_null_{c}"] and (c in keys or not allow_missing):
             problems.append(f"{stats[f'_null_{c}']} rows have no {c}")
     for col, dim_name, dim_col in spec.foreign_keys:
         dim = dims.get(dim_name)
@@ -174,7 +179,7 @@ def validate_table(df: DataFrame, spec: TableSpec, dims: dict[str, DataFrame]) -
 
 
 def load_tables(spark: SparkSession, tables: dict[str, DataFrame], mode: str = "overwrite",
-                db: str = WAREHOUSE_DB, conform: bool = True) -> DataFrame:
+                db: str = WAREHOUSE_DB, conform: bool = True, allow_missing: bool = False) -> DataFrame:
     """Conform, validate and write each table in its own step, dimensions first.
 
     With ``conform=False`` a frame must already have exactly the table's
@@ -182,7 +187,8 @@ def load_tables(spark: SparkSession, tables: dict[str, DataFrame], mode: str = "
     any other column set fails that table. A table that fails validation or
     writing is not written and the others go on. Foreign keys are checked
     against the dimensions loaded in this run, else against those already
-    stored. Returns (table_name, status, rows, error) per table.
+    stored. ``allow_missing`` lets required columns outside the keys be NULL.
+    Returns (table_name, status, rows written, error) per table.
     """
     report = []
     loaded: dict[str, DataFrame] = {}
@@ -193,25 +199,23 @@ def load_tables(spark: SparkSession, tables: dict[str, DataFrame], mode: str = "
                 raise ValueError("; ".join(column_mismatch(tables[name], spec)))
             conformed = conform_to_schema(tables[name], spec.schema)
             dims = {d: loaded.get(d) or _existing(spark, d, db) for _, d, _ in spec.foreign_keys}
-            problems = validate_table(conformed, spec, {d: v for d, v in dims.items() if v is not None})
+            problems = validate_table(conformed, spec, {d: v for d, v in dims.items() if v is not None}, allow_missing)
             if problems:
                 raise ValueError("; ".join(problems))
             path = warehouse_table_path(spark, name, db)
+            before = _existing(spark, name, db) if mode == "append" else None
+            held = before.count() if before is not None else 0
             conformed.write.mode(mode).parquet(path)
             stored = spark.read.parquet(path)
             loaded[name] = stored
-            report.append((name, "loaded", int(stored.count()), None))
+            report.append((name, "loaded", int(stored.count()) - held, None))
         except Exception as exc:
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            report.append((name, "failed", 0, message[:500]))
+            report.append((name, "failed", 0, str(exc).strip() or type(exc).__name__))
     return spark.createDataFrame(report, "table_name string, status string, rows bigint, error string")
 
 
 def _existing(spark: SparkSession, name: str, db: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(SPECS[name].schema).parquet(warehouse_table_path(spark, name, db))
-    except Exception:
-        return None
+    return read_if_present(spark, warehouse_table_path(spark, name, db), SPECS[name].schema)
 
 
 def read_warehouse_table(spark: SparkSession, name: str, db: str = WAREHOUSE_DB) -> DataFrame | None:

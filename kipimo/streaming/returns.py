@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kipimo.plans import clean
 from kipimo.session import state_path, table_path
-from kipimo.sources.tables import RAW_SCHEMAS, raw_path
+from kipimo.sources.tables import RAW_SCHEMAS, raw_path, read_if_present
 
 KEY = list(clean.RETURN_KEY)
 STREAM_COLUMNS = ("provider", "county_id", "year", "month", "return_id", "txn_volume_m",
@@ -80,12 +80,10 @@ class KeyedUpsert:
         touched = F.lit(False)
         for y, m in months:
             touched = touched | ((F.col("year") == y) & (F.col("month") == m))
-        try:
-            current = spark.read.parquet(self.keyed_path).where(touched).select(*STREAM_COLUMNS)
-            kept = current.join(rows.select(*KEY), KEY, "left_anti")
+        merged, stored = rows, read_if_present(spark, self.keyed_path)
+        if stored is not None:
+            kept = stored.where(touched).select(*STREAM_COLUMNS).join(rows.select(*KEY), KEY, "left_anti")
             merged = kept.unionByName(rows)
-        except Exception:
-            merged = rows
         # The merge reads the partitions it replaces: materialise it first.
         merged = merged.checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from kipimo.plans import clean, loads, star
 from kipimo.plans.clean import CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE, LATEST_MONTHLY_RETURNS_SQL
 from kipimo.plans.sql_text import with_ctes
-from kipimo.sources.tables import read_csv
-from kipimo.sources.warehouse import LOAD_ORDER, read_warehouse_table
+from kipimo.sources.tables import read_csv, write_table
+from kipimo.sources.warehouse import LOAD_ORDER, SPECS, load_tables, read_warehouse_table
 from kipimo.streaming import returns as streaming
 from tests.compare import assert_same
 
@@ -131,3 +131,32 @@ FROM latest_returns GROUP BY year, month""")
     cols = latest.columns
     want = [tuple(r[cols.index(c)] for c in streaming.STREAM_COLUMNS) for r in latest.fetchall()]
     assert_same(spark.read.parquet(keyed).select(*streaming.STREAM_COLUMNS), want, list(streaming.STREAM_COLUMNS))
+
+
+def test_incremental_load_takes_returns_that_arrive_in_an_applied_month(spark, sf0001):
+    returns = clean.cleaned_returns(spark, sf0001)
+    name = f"test_incremental/{uuid.uuid4().hex}"
+    loads.incremental_load(spark, returns.where("submitted_at < timestamp'2024-06-15'"), name)
+    loaded = loads.incremental_load(spark, returns, name)
+    columns = list(loads.INCREMENTAL_COLUMNS)
+    expected = clean.latest_returns(returns).select(columns)
+    assert loaded.count() == expected.count()
+    assert loaded.select(columns).exceptAll(expected).count() == 0
+
+
+def test_outputs_of_earlier_runs_stay_readable(spark):
+    first = write_table(spark.range(3), spark, "test_runs")
+    write_table(spark.range(5), spark, "test_runs")
+    assert first.count() == 3
+
+
+def test_missing_population_blocks_only_strict_loads(spark):
+    db = f"test_{uuid.uuid4().hex}"
+    spec = SPECS["dim_county"]
+    # A made-up county without a population.
+    row = {"county_id": 1, "county_name": "A"} | {f.name: None for f in spec.schema if f.name not in ("county_id", "county_name")}
+    county = {"dim_county": spark.createDataFrame([row], spec.schema)}
+    missing = [c for c in spec.required if row.get(c) is None]
+    assert missing and load_tables(spark, county, db=db).first()["status"] == "failed"
+    assert load_tables(spark, county, db=db, allow_missing=True).first()["status"] == "loaded"
+    assert load_tables(spark, county, mode="append", db=db, allow_missing=True).first()["rows"] == 1
