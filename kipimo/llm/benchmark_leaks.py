@@ -22,7 +22,8 @@ from kipimo.session import ship_package
 
 WINDOW, STRIDE = 40, 20  # words
 ITEMS_AT_ONCE = 20_000  # a larger benchmark is searched for in parts of this size
-MOST_COMMON = 0.1  # words in a larger share of documents carry no weight
+MOST_COMMON = 0.02  # words in a larger share of documents, and in several items, carry no weight
+SEVERAL_ITEMS = 3
 RANK = 256
 
 
@@ -31,6 +32,7 @@ class Limits:
     """When a passage counts as an item's: shares are of the item's words."""
 
     cosine: float = 0.35
+    weight: float = 0.3  # of the lightest item's weight, which a window must hold
     surely: float = 0.7
     perhaps: float = 0.5
     answer_words: int = 5
@@ -42,6 +44,7 @@ class Items:
     ids: list
     words: list[np.ndarray]
     terms: np.ndarray  # distinct words of all items, as hashes
+    spread: np.ndarray  # how many items each term is in
 
 
 def read_items(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Items]:
@@ -53,11 +56,17 @@ def read_items(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Ite
         words = [b.hashes[i:j] for b in blocks(texts) for i, j in zip(b.first[:-1], b.first[1:], strict=True)]
         kept = [(r[0], w) for r, w in zip(rows, words, strict=True) if len(w)]
         if kept:
-            yield Items([k[0] for k in kept], [k[1] for k in kept], np.unique(np.concatenate([k[1] for k in kept])))
+            terms, spread = np.unique(np.concatenate([np.unique(k[1]) for k in kept]), return_counts=True)
+            yield Items([k[0] for k in kept], [k[1] for k in kept], terms, spread)
 
 
-def _weights(texts: DataFrame, terms: np.ndarray) -> np.ndarray:
-    """Inverse document frequency of each term over all texts; 0 for very common ones."""
+def _weights(texts: DataFrame, items: Items) -> np.ndarray:
+    """Inverse document frequency of each term over all texts; 0 for very common ones.
+
+    A word of few items keeps its weight however common it is, so that an item
+    copied into many documents is still found.
+    """
+    terms = items.terms
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, count, total = Places(terms), np.zeros(len(terms) + 1, np.int64), 0
@@ -75,7 +84,7 @@ def _weights(texts: DataFrame, terms: np.ndarray) -> np.ndarray:
     count = np.zeros(len(terms) + 1)
     count[rows["term"].to_numpy()] = rows["n"].to_numpy()
     total = max(count[-1], 1)
-    return np.where(count[:-1] > max(MOST_COMMON * total, 5), 0.0, np.log((total + 1) / (count[:-1] + 0.5)))
+    return np.where((count[:-1] > max(MOST_COMMON * total, 5)) & (items.spread >= SEVERAL_ITEMS), 0.0, np.log((total + 1) / (count[:-1] + 0.5)))
 
 
 def _project(group: np.ndarray, term: np.ndarray, weight: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,7 +175,7 @@ class _Search:
         place = np.searchsorted(items.terms, np.concatenate(items.words))
         _, vectors = _project(group, place, self.weight, space)
         self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        self.least = limits.cosine ** 2 * np.bincount(group, self.weight[place] ** 2).min()
+        self.least = limits.weight * np.bincount(group, self.weight[place] ** 2).min()
 
     def leaks(self, block: Block) -> dict[int, dict[int, float]]:
         """By text of the block: the items found in it and the share of each."""
@@ -222,7 +231,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     texts = docs.select(F.col(f"`{text_col}`").alias("text"))
     for items in read_items(benchmark.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("item_text")),
                             "item_id", "item_text"):
-        weight = _weights(texts, items.terms)
+        weight = _weights(texts, items)
         if weight.any():
             found = _search(found, text_col, items, weight, _latent_space(texts, items, weight), limits)
     return found
