@@ -210,12 +210,16 @@ def area_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.select(region.alias("region"), F.inline(entries))
 
 
-def area_scorecard(spark: SparkSession, tables_dir: str, regions: Sequence[str] = ()) -> DataFrame:
-    """County scorecard with an inclusion tier and the agent density tier, for chosen regions."""
+def area_scorecard(spark: SparkSession, tables_dir: str, regions: Sequence[str] = (),
+                   inclusion_tiers: Sequence[tuple[float, str]] = INCLUSION_TIERS) -> DataFrame:
+    """County scorecard with an inclusion tier and the agent density tier, for chosen regions.
+
+    ``inclusion_tiers`` lists (least rate, label), the highest rate first; lower or unknown rates are "Low".
+    """
     fact = filter_members(county_fact_rows(spark, tables_dir), "region",
                           [r.strip() for r in regions])
     return fact.select("county_id", "county_name", "region", "formal_inclusion_pct",
-                       tier("formal_inclusion_pct", INCLUSION_TIERS, "Low").alias("inclusion_tier"),
+                       tier("formal_inclusion_pct", inclusion_tiers, "Low").alias("inclusion_tier"),
                        "agents_per_10k_pop", "agent_density_tier")
 
 
