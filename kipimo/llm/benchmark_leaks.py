@@ -25,6 +25,7 @@ ITEMS_AT_ONCE = 20_000  # a larger benchmark is searched for in parts of this si
 MOST_COMMON = 0.02  # words in a larger share of documents, and in several items, carry no weight
 SEVERAL_ITEMS = 3
 RANK = 256
+PASSAGES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -87,22 +88,20 @@ def _weights(texts: DataFrame, items: Items) -> np.ndarray:
     return np.where((count[:-1] > max(MOST_COMMON * total, 5)) & (items.spread >= SEVERAL_ITEMS), 0.0, np.log((total + 1) / (count[:-1] + 0.5)))
 
 
-def _project(group: np.ndarray, term: np.ndarray, weight: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sum weight * basis[term] over each group (sorted): the groups and their vectors."""
-    begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-    return group[begins], np.add.reduceat(basis[term] * weight[term, None], begins, axis=0)
+def _counts(passage: np.ndarray, term: np.ndarray, passages: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of some passages, and how often each passage (row) has each of them (column)."""
+    distinct, column = np.unique(term, return_inverse=True)
+    n = np.bincount(passage * len(distinct) + column, minlength=passages * len(distinct))
+    return distinct, n.reshape(passages, len(distinct)).astype(np.float32)
 
 
-def _sketch(block_terms: tuple[np.ndarray, np.ndarray], weight: np.ndarray, basis: np.ndarray, into: np.ndarray, scale: float = 1.0) -> None:
-    """Add A'A * basis for some passages, given as sorted passage numbers and their terms."""
-    group, term = block_terms
-    for k in range(0, len(group), 1 << 15):
-        g, t = group[k:k + (1 << 15)], term[k:k + (1 << 15)]
-        passages, vectors = _project(g, t, weight, basis)
-        order = np.argsort(t, kind="stable")
-        sums = np.flatnonzero(np.concatenate([[True], np.diff(t[order]) != 0]))
-        into[t[order][sums]] += scale * np.add.reduceat(
-            vectors[np.searchsorted(passages, g[order])] * weight[t[order], None], sums, axis=0)
+def _sketch(group: np.ndarray, term: np.ndarray, weight: np.ndarray, basis: np.ndarray, into: np.ndarray) -> None:
+    """Add A'A * basis for some passages, given by sorted passage numbers and their terms; ``basis`` is weighted already."""
+    number = np.cumsum(np.concatenate([[False], group[1:] != group[:-1]]))
+    cuts = np.searchsorted(number, np.arange(0, number[-1] + 1 + PASSAGES_AT_ONCE, PASSAGES_AT_ONCE))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        terms, counts = _counts(number[a:b] - number[a], term[a:b], number[b - 1] - number[a] + 1)
+        into[terms] += weight[terms, None] * (counts.T @ (counts @ basis[terms]))
 
 
 def _latent_space(texts: DataFrame, items: Items, weight: np.ndarray) -> np.ndarray:
@@ -119,7 +118,7 @@ def _latent_space(texts: DataFrame, items: Items, weight: np.ndarray) -> np.ndar
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, weight = context.value
-        places, basis = Places(terms), np.random.default_rng(7).standard_normal(seed_shape).astype(np.float32)
+        places, basis = Places(terms), np.random.default_rng(7).standard_normal(seed_shape).astype(np.float32) * weight[:, None]
         total = np.zeros(seed_shape, np.float32)
         for batch in batches:
             for block in blocks(batch.column(0)):
@@ -128,7 +127,7 @@ def _latent_space(texts: DataFrame, items: Items, weight: np.ndarray) -> np.ndar
                 inside = hit - block.first[block.text_of_word()[hit]]
                 passage = block.text_of_word()[hit] << 32 | inside // WINDOW
                 if len(hit):
-                    _sketch((passage, place[hit]), weight, basis, total)
+                    _sketch(passage, place[hit], weight, basis, total)
         for k in range(0, len(total), 256):
             yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([total[k:k + 256].tobytes()], pa.binary())], ["part", "sums"])
 
@@ -143,7 +142,7 @@ def _latent_space(texts: DataFrame, items: Items, weight: np.ndarray) -> np.ndar
     own = np.zeros(random.shape)
     group = np.repeat(np.arange(len(items.ids)), [len(w) for w in items.words])
     place = np.searchsorted(items.terms, np.concatenate(items.words))
-    _sketch((group, place), weight, random.astype(float), own)
+    _sketch(group, place, weight, random * weight[:, None], own)
     y += own * max(1.0, np.linalg.norm(y) / max(np.linalg.norm(own), 1e-9))
     q, _ = np.linalg.qr(y)
     small = (q.T @ y) @ np.linalg.pinv(q.T @ random)
@@ -170,10 +169,13 @@ class _Search:
 
     def __init__(self, items: Items, weight: np.ndarray, space: np.ndarray, limits: Limits):
         self.items, self.limits, self.places = items, limits, Places(items.terms)
-        self.weight, self.space = np.append(weight, 0).astype(np.float32), space
+        self.weight, self.space = np.append(weight, 0).astype(np.float32), space * weight[:, None].astype(np.float32)
         group = np.repeat(np.arange(len(items.ids)), [len(w) for w in items.words])
         place = np.searchsorted(items.terms, np.concatenate(items.words))
-        _, vectors = _project(group, place, self.weight, space)
+        self.terms = np.split(place, np.cumsum([len(w) for w in items.words])[:-1])
+        self.seen = np.zeros(len(items.terms) + 1, bool)
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        vectors = np.add.reduceat(self.space[place], starts, axis=0)
         self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
         self.least = limits.weight * np.bincount(group, self.weight[place] ** 2).min()
 
@@ -191,24 +193,34 @@ class _Search:
         near = np.flatnonzero(np.append(np.where(np.diff(halves) == 1, mass[1:], 0), 0) + mass >= self.least)
         out: dict[int, dict[int, float]] = {}
         ends = np.append(begins[1:], len(hit))
-        for k in range(0, len(near), 1024):
-            part = near[k:k + 1024]
+        for k in range(0, len(near), PASSAGES_AT_ONCE):
+            part = near[k:k + PASSAGES_AT_ONCE]
             stop = ends[np.where(np.append(np.diff(halves) == 1, False)[part], np.minimum(part + 1, len(halves) - 1), part)]
             sizes = stop - begins[part]
             at = np.repeat(begins[part] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            _, vectors = _project(np.repeat(np.arange(len(part)), sizes), place[hit[at]], self.weight, self.space)
+            terms, counts = _counts(np.repeat(np.arange(len(part)), sizes), place[hit[at]], len(part))
+            vectors = counts @ self.space[terms]
             cosine = vectors @ self.vectors.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
             for w, item in zip(*np.nonzero(cosine >= self.limits.cosine), strict=True):
                 owner, middle = int(halves[part[w]] >> 32), int(halves[part[w]] & 0xFFFFFFFF) * STRIDE + STRIDE
-                share = self._share(block.hashes[block.first[owner]:block.first[owner + 1]], middle, self.items.words[item])
+                words = slice(block.first[owner], block.first[owner + 1])
+                share = self._share(block.hashes[words], place[words], middle, item)
                 if share > out.get(owner, {}).get(int(item), 0):
                     out.setdefault(owner, {})[int(item)] = share
         return out
 
-    def _share(self, words: np.ndarray, middle: int, item: np.ndarray) -> float:
+    def _share(self, words: np.ndarray, place: np.ndarray, middle: int, number: int) -> float:
         """Share of the item's words found in order around a window; 0 if that isn't enough."""
+        item = self.items.words[number]
         reach = len(item) + STRIDE
-        region = words[max(0, middle - reach):middle + reach]
+        around = slice(max(0, middle - reach), middle + reach)
+        # Words found in order are no more than those found at all, which is quicker to count.
+        self.seen[place[around]] = True
+        found = np.count_nonzero(self.seen[self.terms[number]])
+        self.seen[place[around]] = False
+        if found < min(self.limits.perhaps, self.limits.surely) * len(item):
+            return 0.0
+        region = words[around]
         share = common_subsequence(item, region) / len(item)
         answer = item[-self.limits.answer_words:]
         if share >= self.limits.surely or share >= self.limits.perhaps and (
