@@ -49,14 +49,17 @@ def words_of(text: Column) -> Column:
 
 
 def _with_histograms(docs: DataFrame) -> DataFrame:
-    """Add ``q_words`` and the histograms ``q_characters`` and ``q_common``, as shares."""
-    text, length = F.coalesce("q_text", F.lit("")), F.length(F.coalesce("q_text", F.lit("")))
+    """Add ``q_words``, ``q_symbols`` and the histograms ``q_characters`` and ``q_common``, as shares."""
     common = F.array().cast("array<string>")
     for lang, listed in COMMON_WORDS.items():
         common = F.when(F.col("q_lang") == lang, F.array(*map(F.lit, listed))).otherwise(common)
     every = sorted({w for listed in COMMON_WORDS.values() for w in listed})
-    counts = [length - F.length(F.regexp_replace(text, c + "+", "")) for c in CHARACTER_CLASSES.values()]
-    found = docs.withColumns({"q_words": words_of(F.col("q_text")), "q_listed": common, "q_counts": F.array(*counts)})
+    found = docs.withColumns({"q_words": words_of(F.col("q_text")), "q_listed": common, "q_rest0": F.coalesce("q_text", F.lit(""))})
+    # No character is in two classes, so each class is looked for in what the ones before it leave.
+    rests = [f"q_rest{k}" for k in range(len(CHARACTER_CLASSES) + 1)]
+    for rest, left, c in zip(rests, rests[1:], CHARACTER_CLASSES.values()):
+        found = found.withColumn(left, F.regexp_replace(rest, c + "+", ""))
+    found = found.withColumn("q_counts", F.array(*[F.length(a) - F.length(b) for a, b in zip(rests, rests[1:])])).drop(*rests)
     found = found.withColumn("q_hits", F.filter("q_words", lambda w: w.isin(every)))
     found = found.withColumn("q_by_word", F.transform(
         "q_listed", lambda w: F.size("q_hits") - F.size(F.array_remove("q_hits", w))))
@@ -66,6 +69,7 @@ def _with_histograms(docs: DataFrame) -> DataFrame:
         "q_characters": F.transform("q_counts", lambda c: c / F.greatest(total, F.lit(1))),
         "q_common": F.transform(F.concat("q_by_word", F.array(F.size("q_words") - inside)),
                                 lambda c: c / F.greatest(F.size("q_words"), F.lit(1))),
+        "q_symbols": F.get("q_counts", F.lit(list(CHARACTER_CLASSES).index("symbol"))),
     }).drop("q_counts", "q_hits", "q_by_word", "q_listed")
 
 
@@ -139,7 +143,7 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", limit
     found = found.join(by_lang, "q_lang", "left").join(of_all, "q_one", "left").withColumns({
         "n_words": F.size("q_words").cast("long"),
         "word_chars": F.length(F.array_join("q_words", "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS + "+", ""))).cast("long"),
+        "n_symbols": F.col("q_symbols").cast("long"),
         "n_dup_lines": (F.size("q_lines") - F.size(F.array_distinct("q_lines"))).cast("long"),
         "n_repeat_words": F.col("q_repeated"),
         "character_distance": divergence(F.col("q_characters"), F.coalesce("q_usual_characters", "q_all_characters")),
