@@ -24,6 +24,15 @@ def test_boilerplate_goes_only_on_its_site(spark):
     assert (found[90].text, found[91].text, found[92].text) == ("menu\nother", None, "")
 
 
+def test_boilerplate_of_a_large_site(spark):
+    cookies = "This site uses cookies to work as it should."
+    rows = [(i, f"own {i}" + "\nmenu" * (i % 100 == 0) + f"\n{cookies}" * (i % 400 == 0) + "\nrare" * (i % 400 == 1), "a") for i in range(4000)]
+    rows += [(i, "a page\nthat was copied", "a") for i in range(4000, 4100)]
+    found = {r.doc_id: r.text for r in boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
+    assert (found[100], found[400]) == ("own 100", "own 400")
+    assert (found[401], found[4000]) == ("own 401\nrare", "a page\nthat was copied")
+
+
 def test_archive_round_trip(spark):
     rows = [(1, "http://b.example/x", "same"), (2, "http://a.example/", "same"), (3, None, None), (4, "http://a.example/", "WARC/1.1\r\n\r\né")]
     found = warc.round_trip(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
