@@ -164,3 +164,25 @@ class Places:
             place = slots[self._slot(hashes, level)]
             out = np.where((self.keys[place] == hashes) & (place < len(self.keys) - 1), place, out)
         return out
+
+
+class SortedPlaces:
+    """Looks up where hashes lie in a sorted list of distinct ones, with at most 8 bytes a key besides the list.
+
+    The leading bits of a hash tell where to start; hashes are spread evenly, so
+    that few steps remain.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        bits = max(8, len(keys).bit_length())
+        self.keys, self.shift = np.append(keys, ~_U(0)), _U(64 - bits)
+        self.first = np.searchsorted(keys >> self.shift, np.arange(1 << bits, dtype=_U)).astype(np.int32)
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash, or -1."""
+        at = self.first[hashes >> self.shift].astype(np.int64)
+        left = np.flatnonzero(self.keys[at] < hashes)
+        while len(left):
+            at[left] += 1
+            left = left[self.keys[at[left]] < hashes[left]]
+        return np.where((self.keys[at] == hashes) & (at < len(self.keys) - 1), at, -1)

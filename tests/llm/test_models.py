@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from kipimo.llm import benchmark_leaks, classes, toxicity
@@ -15,6 +17,20 @@ def test_word_probabilities_of_empty_texts_and_tables(spark):
     assert {r.n_known for r in classes.score(docs, nothing).collect()} == {0}
 
 
+def test_words_that_are_not_frequent_have_classes_too(spark):
+    chance = random.Random(1)
+    nouns, verbs = ([f"{kind}{i}end" for i in range(700)] * 8 for kind in "nv")
+    chance.shuffle(nouns)
+    chance.shuffle(verbs)
+    pairs = [f"{n} {v}" for n, v in zip(nouns, verbs)]
+    docs = spark.createDataFrame([(i, " ".join(pairs[i:i + 8])) for i in range(0, len(pairs), 8)], "doc_id long, text string")
+    model = classes.train(docs, classes=4)
+    tried = spark.createDataFrame([(i, f"n{i}end v{i}end n{i}end v{i}end") for i in range(700)]
+                                  + [(1000 + i, f"n{i}end n{i}end v{i}end v{i}end") for i in range(700)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in classes.score(tried, model).collect()}
+    assert sum(found[i] > found[1000 + i] + 1 for i in range(700)) > 690
+
+
 def test_leaks_of_copied_items(spark):
     item = " ".join(f"word{i}" for i in range(30))
     items = spark.createDataFrame([(7, item), (8, None)], "item_id long, text string")
