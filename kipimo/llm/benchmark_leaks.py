@@ -22,8 +22,6 @@ from kipimo.session import ship_package
 
 WINDOW, STRIDE = 40, 20  # words
 ITEMS_AT_ONCE = 20_000  # a larger benchmark is searched for in parts of this size
-MOST_COMMON = 0.02  # words in a larger share of documents, and in several items, carry no weight
-SEVERAL_ITEMS = 3
 RANK = 256
 PASSAGES_AT_ONCE = 256
 
@@ -45,7 +43,6 @@ class Items:
     ids: list
     words: list[np.ndarray]
     terms: np.ndarray  # distinct words of all items, as hashes
-    spread: np.ndarray  # how many items each term is in
 
 
 def read_items(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Items]:
@@ -57,15 +54,14 @@ def read_items(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Ite
         words = [b.hashes[i:j] for b in blocks(texts) for i, j in zip(b.first[:-1], b.first[1:], strict=True)]
         kept = [(r[0], w) for r, w in zip(rows, words, strict=True) if len(w)]
         if kept:
-            terms, spread = np.unique(np.concatenate([np.unique(k[1]) for k in kept]), return_counts=True)
-            yield Items([k[0] for k in kept], [k[1] for k in kept], terms, spread)
+            yield Items([k[0] for k in kept], [k[1] for k in kept], np.unique(np.concatenate([k[1] for k in kept])))
 
 
 def _weights(texts: DataFrame, items: Items) -> np.ndarray:
-    """Inverse document frequency of each term over all texts; 0 for very common ones.
+    """Inverse document frequency of each term over all different texts.
 
-    A word of few items keeps its weight however common it is, so that an item
-    copied into many documents is still found.
+    Every word has some weight however common it is, so that an item copied
+    into many documents is still found.
     """
     terms = items.terms
 
@@ -81,11 +77,11 @@ def _weights(texts: DataFrame, items: Items) -> np.ndarray:
         count[-1] = total
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(count))), pa.array(count)], ["term", "n"])
 
-    rows = texts.mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    rows = texts.distinct().mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     count = np.zeros(len(terms) + 1)
     count[rows["term"].to_numpy()] = rows["n"].to_numpy()
     total = max(count[-1], 1)
-    return np.where((count[:-1] > max(MOST_COMMON * total, 5)) & (items.spread >= SEVERAL_ITEMS), 0.0, np.log((total + 1) / (count[:-1] + 0.5)))
+    return np.log((total + 1) / (count[:-1] + 0.5))
 
 
 def _counts(passage: np.ndarray, term: np.ndarray, passages: int) -> tuple[np.ndarray, np.ndarray]:

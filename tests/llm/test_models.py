@@ -40,6 +40,14 @@ def test_leaks_of_copied_items(spark):
     assert benchmark_leaks.find_leaks(docs, items.limit(0)).where(F.size("leaks") > 0).count() == 0
 
 
+def test_leaks_of_a_passage_that_items_share_and_many_texts_hold(spark):
+    passage = " ".join(f"word{i}" for i in range(40))
+    items = spark.createDataFrame([(i, passage) for i in range(4)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"text {i} " + (passage if i % 3 == 0 else "of something else")) for i in range(60)], "doc_id long, text string")
+    found = {r.doc_id: [leak.item_id for leak in r.leaks] for r in benchmark_leaks.find_leaks(docs, items).collect()}
+    assert found == {i: [0, 1, 2, 3] if i % 3 == 0 else [] for i in range(60)}
+
+
 def test_automaton_finds_terms_and_misspellings():
     lexicon = toxicity.Lexicon([("pathetic", False), ("lowei", True)])
 
