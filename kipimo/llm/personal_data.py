@@ -44,7 +44,7 @@ class Kind:
 
 
 KINDS = (
-    Kind("secret", r"[0-9][A-Za-z0-9+/_-]{5}", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+",
+    Kind("secret", r"[A-Za-z0-9+/_-]{12}", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+",
          r"^(?=.*[0-9].*[0-9].*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_-]+$",
          r"(?i)(password|passwd|pwd|passphrase|token|secret|api.?key|access.?key|private.?key|credential)", r"[=:]\s*[\"']?$"),
     Kind("local_phone", r"[0-9][ .-][0-9]{3}", r"(?<![0-9+.-])(?<![0-9+] )\(?[0-9]{3,4}\)?[ .-][0-9]{3}[ .-][0-9]{3,4}(?![0-9.-])",

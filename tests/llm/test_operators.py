@@ -61,3 +61,11 @@ def test_personal_data_spans(spark):
     found = {r.id: [(s.kind, text[s.start:s.end]) for s in r.base_spans] for r in personal_data.find_personal_data(docs).collect()}
     assert found[1][:3] == [("email", "a.b@mail.example.com"), ("email", "%x@y.org"), ("ip", "1.2.3.4")]
     assert found[2] == found[3] == []
+
+
+def test_secrets_with_digits_only_at_the_end(spark):
+    # Credentials made up for this test.
+    texts = ["password: Winterreise2024", 'token = "abcdefghijk1234"']
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = {r.id: [(s.kind, texts[r.id][s.start:s.end]) for s in r.added_spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert found == {0: [("secret", "Winterreise2024")], 1: [("secret", "abcdefghijk1234")]}
