@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kipimo.llm import (benchmark_leaks, boilerplate, bpe, classes, language, near_copies, personal_data, quality,
-                        toxicity, warc)
+from kipimo.llm import (benchmark_leaks, boilerplate, bpe, classes, kernel_quality, language, near_copies, personal_data,
+                        quality, toxicity, warc)
 from kipimo.llm.storage import remainder, table
 
 
@@ -88,3 +88,12 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.BASE), F.sha2(listed(F.col("base_spans")), 256).alias("base_sha256"),
                         listed(F.array_sort(F.concat("base_spans", "added_spans"))).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, learned from three quarters of the labels."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = remainder(F.col("doc_id"), 4) == 2
+    described = kernel_quality.describe(docs.withColumn("held_out", held_out))
+    model = kernel_quality.train(described.where(~F.col("held_out")), table(spark, tables_dir, "labels"))
+    return kernel_quality.score(described, model)
