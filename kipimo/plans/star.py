@@ -38,8 +38,6 @@ from kipimo.sources.tables import write_table
 from kipimo.sources.warehouse import SPECS
 
 SURVEY_YEAR = 2024
-WAVE_TIEBREAK = ("formal_access_pct", "excluded_pct", "formal_access_overall_pct", "informal_only_pct",
-                 "mobile_money_pct", "banked_pct", "sacco_pct", "mfi_pct", "insurance_pct", "context_note")
 NATIONAL_EXCLUSION_RATE = 0.099
 
 
@@ -157,23 +155,32 @@ def fact_annual_kpis_table(kpis: DataFrame) -> DataFrame:
     return dense_ids(body, "kpi_id")
 
 
-def fact_finaccess_trends_table(survey: DataFrame) -> DataFrame:
-    """Distinct survey waves with the change in access and exclusion since the county's last wave.
+def finaccess_trend_rows(survey: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Distinct survey rows with the change in access and exclusion since the county's wave before.
 
-    Differences are not scaled by the years between waves.
+    Rows of one wave are never compared with each other: if they differ in a
+    rate, the next wave has no change in it. ``earlier`` may hold rows of waves
+    that are stored already. Differences are not scaled by the years between
+    waves. This is the fact without its id.
     """
-    rows = survey.distinct()
-    # Every column takes part in the order, so two waves of one county and year
-    # that differ anywhere still have a fixed previous row.
-    w = Window.partitionBy("county_id").orderBy("survey_year", *WAVE_TIEBREAK)
-    out = rows.withColumns({
-        "inclusion_change_pp": round_half_even(
-            F.col("formal_access_pct") - F.lag("formal_access_pct").over(w), 4),
-        "excluded_change_pp": round_half_even(
-            F.col("excluded_pct") - F.lag("excluded_pct").over(w), 4),
-    })
-    cols = [f.name for f in SPECS["fact_finaccess_trends"].schema.fields if f.name != "finaccess_id"]
-    return dense_ids(out.select(*cols), "finaccess_id")
+    rows, rates = survey.distinct(), ("formal_access_pct", "excluded_pct")
+    known = rows.select("county_id", "survey_year", *rates)
+    if earlier is not None:
+        known = known.unionByName(earlier.select(*known.columns))
+    # A wave's rate, or null unless all its rows have the same one.
+    agreed = [F.when((F.count(r) == F.count("*")) & (F.min(r) == F.max(r)), F.min(r)).alias(r) for r in rates]
+    before = Window.partitionBy("county_id").orderBy("survey_year")
+    waves = known.groupBy("county_id", "survey_year").agg(*agreed).select(
+        F.col("county_id").alias("_county"), F.col("survey_year").alias("_year"), *[F.lag(r).over(before).alias(f"_{r}") for r in rates])
+    change = lambda r: round_half_even(F.col(r) - F.col(f"_{r}"), 4)
+    out = rows.join(waves, F.col("county_id").eqNullSafe(F.col("_county")) & F.col("survey_year").eqNullSafe(F.col("_year"))).withColumns(
+        {"inclusion_change_pp": change("formal_access_pct"), "excluded_change_pp": change("excluded_pct")})
+    return out.select(*[f.name for f in SPECS["fact_finaccess_trends"].schema.fields if f.name != "finaccess_id"])
+
+
+def fact_finaccess_trends_table(survey: DataFrame) -> DataFrame:
+    """The survey trend fact, numbered 1..n."""
+    return dense_ids(finaccess_trend_rows(survey), "finaccess_id")
 
 
 def build_all(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -325,15 +332,21 @@ SELECT county_id, year, total_txn_value_kes_b, yoy_value_growth_pct, total_txn_v
 FROM clean_kpis"""
 
 FACT_FINACCESS_TRENDS_ROWS_SQL = with_ctes(CLEAN_SURVEY_CTE) + f"""
-, waves AS (SELECT DISTINCT * FROM clean_survey)
+, rows AS (SELECT DISTINCT * FROM clean_survey),
+waves AS (
+  SELECT county_id, survey_year,
+         CASE WHEN count(formal_access_pct) = count(*) AND count(DISTINCT formal_access_pct) = 1
+              THEN min(formal_access_pct) END AS access,
+         CASE WHEN count(excluded_pct) = count(*) AND count(DISTINCT excluded_pct) = 1 THEN min(excluded_pct) END AS excluded
+  FROM rows GROUP BY county_id, survey_year),
+before AS (
+  SELECT county_id, survey_year, lag(access) OVER w AS access, lag(excluded) OVER w AS excluded
+  FROM waves WINDOW w AS (PARTITION BY county_id ORDER BY survey_year))
 SELECT county_id, survey_year, formal_access_pct, formal_access_overall_pct, informal_only_pct, mobile_money_pct,
        excluded_pct, banked_pct, sacco_pct, mfi_pct, insurance_pct, context_note,
-       {round_sql('formal_access_pct - lag(formal_access_pct) OVER w', 4)} AS inclusion_change_pp,
-       {round_sql('excluded_pct - lag(excluded_pct) OVER w', 4)} AS excluded_change_pp
-FROM waves
-WINDOW w AS (PARTITION BY county_id ORDER BY survey_year, """ + ", ".join(
-    f"{c} NULLS FIRST" for c in WAVE_TIEBREAK) + ")"
-
+       {round_sql('formal_access_pct - b.access', 4)} AS inclusion_change_pp,
+       {round_sql('excluded_pct - b.excluded', 4)} AS excluded_change_pp
+FROM rows JOIN before b USING (county_id, survey_year)"""
 
 
 def build_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -106,21 +106,46 @@ def from_records(spark: SparkSession, rows: list, schema: T.StructType | str) ->
     return spark.createDataFrame(rows, schema)
 
 
+TABLES_DB = "kipimo"
+
+
+def name_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
+    """Let the catalog's table ``kipimo.<name>`` stand for the Parquet files at ``path``.
+
+    An existing table is moved there in one step; only a changed schema makes a
+    new table. Its earlier files stay.
+    """
+    table = f"`{TABLES_DB}`.`{name}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{TABLES_DB}`")
+    if spark.catalog.tableExists(table):
+        if spark.table(table).schema.simpleString() == schema.simpleString():
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{path}'")
+
+
 def write_table(df: DataFrame, spark: SparkSession, name: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write a job's output table to a folder of its own in the warehouse and return it re-read.
+    """Write a job's output table to the warehouse, name it in the catalog and return it re-read.
 
     Re-reading cuts the lineage: later steps scan the stored Parquet instead of
     recomputing the plan that produced it. Every run writes a new folder below
     the table's, so jobs that run side by side, and results returned earlier,
-    keep the files they read.
+    keep the files they read. Once it is complete, the last part of ``name``
+    stands for it in the catalog: ``build/dim_region`` is ``kipimo.dim_region``.
     """
     path = f"{table_path(spark, name)}/run-{uuid.uuid4().hex}"
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    if not partition_by:
+        name_table(spark, name.rsplit("/", 1)[-1], path, written.schema)
+    return written
 
 
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:

@@ -57,3 +57,17 @@ def test_fact_rows(spark, duck001, sf001, name):
 @pytest.mark.parametrize("name", sorted(FACTS))
 def test_fact_rows_on_odd_tables(spark, duck_odd, odd, name):
     _check(spark, duck_odd, odd, name)
+
+
+def test_waves_are_compared_with_the_wave_before(spark):
+    # Rates made up for this test; the second wave of county 2 was entered twice with different rates.
+    waves = [(1, y, a, 0.5) for y, a in ((2008, 0.267), (2012, 0.404), (2015, 0.667), (2018, 0.753))]
+    waves += [(2, y, a, None) for y, a in ((2008, 0.267), (2012, 0.404), (2012, 0.5), (2015, 0.667), (2018, 0.753))]
+    rates = ["formal_access_overall_pct", "informal_only_pct", "mobile_money_pct", "banked_pct", "sacco_pct", "mfi_pct", "insurance_pct"]
+    survey = spark.createDataFrame(waves, "county_id long, survey_year int, formal_access_pct double, excluded_pct double").withColumns(
+        {c: F.lit(0.1) for c in rates} | {"context_note": F.lit("x")})
+    found = star.fact_finaccess_trends_table(survey).collect()
+    change = lambda county: [r.inclusion_change_pp for r in sorted(found, key=lambda r: (r.survey_year, r.formal_access_pct)) if r.county_id == county]
+    assert change(1) == [None, 0.137, 0.263, 0.086]
+    assert change(2) == [None, 0.137, 0.233, None, 0.086]
+    assert {r.excluded_change_pp for r in found if r.county_id == 2} == {None}
