@@ -186,6 +186,11 @@ CLEAN_TABLES = {
 
 # ---------------------------------------------------------------- jobs
 
+def write_cleaned(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Clean and store all six tables; the stored tables by short name."""
+    return {short: write_table(build(spark, tables_dir), spark, name) for short, (name, build) in CLEAN_TABLES.items()}
+
+
 def clean_monthly_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw monthly returns and store them (replacing earlier output)."""
     return write_table(cleaned_returns(spark, tables_dir), spark, "clean_monthly_returns")
@@ -216,11 +221,6 @@ def clean_annual_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(cleaned_kpis(spark, tables_dir), spark, "clean_annual_kpis")
 
 
-def latest_monthly_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert all cleaned returns into the keyed returns table and store it."""
-    return write_table(cleaned_latest(spark, tables_dir), spark, "latest_monthly_returns")
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of the cleaned tables over the raw tables, as named CTEs.
 

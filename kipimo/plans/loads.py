@@ -9,20 +9,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kipimo.operators.cleaning import conform_to_schema
+from kipimo.operators.quality import reconcile_counts
 from kipimo.operators.relational import latest_per_key
 from kipimo.operators.series import append_identity, dense_ids
-from kipimo.plans import checks, clean, star
-from kipimo.session import state_path, table_path
+from kipimo.plans import checks, clean, star, submissions
+from kipimo.session import checkpoint_dir, state_path, table_path
 from kipimo.sources.tables import read_if_present, write_csv, write_table
-from kipimo.operators.cleaning import conform_to_schema
 from kipimo.sources.warehouse import (
     LOAD_ORDER,
     SPECS,
     WAREHOUSE_DB,
     create_warehouse,
+    load_into,
     load_tables,
-    read_warehouse_table,
     validate_table,
+    warehouse_store,
     write_jdbc,
 )
 
@@ -59,31 +61,32 @@ def source_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFram
     return spark.createDataFrame(rows, "table_name string, source_rows bigint")
 
 
-def loaded_counts(spark: SparkSession) -> DataFrame:
-    rows = []
+def loaded_counts(spark: SparkSession, number: int | None = None) -> DataFrame:
+    """Rows of each warehouse table, now or after the load of that number."""
+    store = warehouse_store(spark)
+    state, rows = store.state(number), []
     for name in LOAD_ORDER:
-        stored = read_warehouse_table(spark, name)
+        stored = store.read(name, state)
         rows.append((name, int(stored.count()) if stored is not None else 0))
     return spark.createDataFrame(rows, "table_name string, loaded_rows bigint")
 
 
-def reconcile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Source rows of each built table against the rows now in its warehouse table."""
-    from kipimo.operators.quality import reconcile_counts
-    return reconcile_counts(source_counts(spark, tables), loaded_counts(spark))
+def reconcile(spark: SparkSession, tables: dict[str, DataFrame], number: int | None = None) -> DataFrame:
+    """Source rows of each built table against the rows in its warehouse table."""
+    return reconcile_counts(source_counts(spark, tables), loaded_counts(spark, number))
 
 
 def reconcile_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the warehouse from these tables and check every table's row count against its source."""
     built = _materialised(spark, tables_dir)
-    load_tables(spark, built, mode="overwrite")
-    return reconcile(spark, built)
+    _, number = load_into(warehouse_store(spark), built)
+    return reconcile(spark, built, number)
 
 
-def _materialised(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def _materialised(spark: SparkSession, tables_dir: str, cleaned: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The nine build outputs stored once, so loading and counting read the same rows."""
     return {name: write_table(df, spark, f"build/{name}")
-            for name, df in star.build_all(spark, tables_dir).items()}
+            for name, df in star.build_all(spark, tables_dir, cleaned).items()}
 
 
 def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,20 +95,16 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     Missing values outside the keys are counted in ``checks/required_columns``
     and don't keep a table from loading.
     """
-    for job in (clean.clean_monthly_returns, clean.clean_county_indicators, clean.clean_agent_network,
-                clean.clean_segment_exclusion, clean.clean_survey_waves, clean.clean_annual_kpis,
-                clean.latest_monthly_returns):
-        job(spark, tables_dir)
+    cleaned = clean.write_cleaned(spark, tables_dir)
+    submissions.latest_monthly_returns(spark, tables_dir)
     checks.cleaning_report(spark, tables_dir)
-    built = _materialised(spark, tables_dir)
+    built = _materialised(spark, tables_dir, cleaned)
     write_table(checks.required_column_nulls(built), spark, "checks/required_columns")
     write_table(checks.foreign_key_orphans(built), spark, "checks/foreign_keys")
-    status = load_tables(spark, built, mode="overwrite", allow_missing=True)
-    # Register the stored tables in the catalog so they can be queried by name.
-    for name in create_warehouse(spark):
-        spark.catalog.refreshTable(f"{WAREHOUSE_DB}.{name}")
-    matched = reconcile(spark, built)
-    return status.join(matched, "table_name").select("table_name", "status", "rows", "matches")
+    report, number = load_into(warehouse_store(spark), built, allow_missing=True, load="full refresh")
+    create_warehouse(spark)
+    status = spark.createDataFrame([r[:3] for r in report], "table_name string, status string, rows bigint")
+    return status.join(reconcile(spark, built, number), "table_name").select("table_name", "status", "rows", "matches")
 
 
 # ---------------------------------------------------------------- restart after a partial load
@@ -204,6 +203,7 @@ def append_fact_rows(spark: SparkSession, tables_dir: str, cutoff: datetime = AP
 
 # ---------------------------------------------------------------- incremental batches
 
+MONTHS_AT_ONCE = 24
 INCREMENTAL_COLUMNS = ("provider", "county_id", "year", "month", "return_id", "txn_volume_m",
                        "txn_value_kes_b", "submitted_at")
 
@@ -212,13 +212,15 @@ def incremental_load(spark: SparkSession, returns: DataFrame, state_name: str,
                      stop_after: int | None = None) -> DataFrame:
     """Apply returns in submission-month batches, recording what each batch held.
 
-    A month is waiting if it was never applied or its returns have changed
-    since. All waiting months, or the first ``stop_after``, are reduced to their
-    latest row per natural key and replace their partitions of a change log
-    (``changes/batch=<yyyymm>``). The progress marker is written afterwards, so a
-    run stopped at any point applies the same months again, which leaves the log
-    unchanged. The keyed table is the change log merged by natural key (latest
-    submission wins); ``batches_applied`` counts the batches that touched a key.
+    ``returns`` may hold all returns or only new ones. A month is waiting if it
+    was never applied or its given returns differ from those applied last. The
+    waiting months, or the first ``stop_after``, are merged in order, some at a
+    time, into their partitions of a change log (``changes/batch=<yyyymm>``),
+    which keeps the latest row per natural key. Their progress marker follows, so
+    a run stopped at any point applies at most these months again, which leaves
+    the log unchanged. The keyed table is the change log merged by natural key
+    (latest submission wins); ``batches_applied`` counts the batches that touched
+    a key.
     """
     root = state_path(spark, state_name)
     log_path, progress_path = f"{root}/changes", f"{root}/progress"
@@ -227,11 +229,17 @@ def incremental_load(spark: SparkSession, returns: DataFrame, state_name: str,
     months = landed.groupBy("batch").agg(F.concat_ws(":", F.count("*"), content).alias("content")).where("batch is not null")
     done = _applied_content(spark, progress_path)
     waiting = sorted((r["batch"], r["content"]) for r in months.collect() if done.get(r["batch"]) != r["content"])[:stop_after]
-    if waiting:
-        rows = landed.where(F.col("batch").isin([tag for tag, _ in waiting]))
-        (latest_per_key(rows, [*clean.RETURN_KEY, "batch"], clean.RETURN_ORDER)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path))
-        (spark.createDataFrame(waiting, "batch string, content string").withColumn("applied_at", F.current_timestamp())
+    checkpoint_dir(spark)
+    for k in range(0, len(waiting), MONTHS_AT_ONCE):
+        step = waiting[k:k + MONTHS_AT_ONCE]
+        chosen = F.col("batch").isin([tag for tag, _ in step])
+        rows, log = landed.where(chosen), read_if_present(spark, log_path)
+        if log is not None:
+            rows = rows.unionByName(log.where(F.col("batch").cast("string").isin([tag for tag, _ in step])).withColumn("batch", F.col("batch").cast("string")))
+        # The merged rows are stored before they replace the partitions that they were read from.
+        merged = latest_per_key(rows, [*clean.RETURN_KEY, "batch"], clean.RETURN_ORDER).checkpoint()
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path)
+        (spark.createDataFrame(step, "batch string, content string").withColumn("applied_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(progress_path))
     return keyed_from_log(spark, log_path)
 

@@ -20,12 +20,13 @@ from kipimo.functions import (
     period_label,
     quarter_of,
     relative_index,
+    round_half_even,
     safe_ratio,
     tier,
 )
 from kipimo.operators.cleaning import filter_members, filter_range, first_per_key, normalize_headers
 from kipimo.operators.relational import top_k
-from kipimo.operators.series import growth, interpolate_linear
+from kipimo.operators.series import dense_ids, growth, interpolate_linear
 from kipimo.operators.stats import (
     box_summary,
     correlation_matrix,
@@ -240,9 +241,9 @@ def access_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("total", total)
 
 
-def density_vs_inclusion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per county: agent density and tier against formal inclusion in percent."""
-    return density_join(spark, tables_dir).select(
+def density_vs_inclusion(spark: SparkSession, tables_dir: str, regions: Sequence[str] = ()) -> DataFrame:
+    """Per county: agent density and tier against formal inclusion in percent, for chosen regions."""
+    return filter_members(density_join(spark, tables_dir), "region", list(regions)).select(
         "county_name", "region", "agents_per_10k_pop", "agent_density_tier",
         as_percent("formal_inclusion_pct").alias("inclusion_percent"), "population_2024")
 
@@ -374,9 +375,9 @@ def segment_exclusion_ranking(spark: SparkSession, tables_dir: str,
                       "primary_barrier")
 
 
-def category_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per category, population-weighted inclusion against exclusion, scaled to 100."""
-    seg = clean.cleaned_segments(spark, tables_dir).distinct().where(
+def category_shares(spark: SparkSession, tables_dir: str, categories: Sequence[str] = ()) -> DataFrame:
+    """Per (chosen) category, population-weighted inclusion against exclusion, scaled to 100."""
+    seg = filter_members(clean.cleaned_segments(spark, tables_dir), "category", list(categories)).distinct().where(
         F.col("formal_inclusion_pct").isNotNull() & F.col("excluded_pct").isNotNull()
         & F.col("est_population_m").isNotNull())
     sums = seg.groupBy("category").agg(
@@ -387,6 +388,27 @@ def category_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
                        (F.lit(100.0) * F.try_divide(F.col("_e"), total)).alias("excluded_share"))
 
 
+def county_exclusion_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per county and category, the most and the least excluded segment, the gap, and its rank in the category.
+
+    Rates outside 0..1 are left out. Counties are ranked through one sort over all
+    tasks, from which each category's first place is taken.
+    """
+    seg = clean.cleaned_segments(spark, tables_dir).where(F.col("excluded_pct").between(0, 1))
+    ends = seg.groupBy("county_id", F.lower("category").alias("category")).agg(
+        F.min(F.struct(F.negative("excluded_pct").alias("rate"), "segment")).alias("most"),
+        F.min(F.struct("excluded_pct", "segment")).alias("least"))
+    gaps = ends.select(
+        "county_id", "category", F.col("most.segment").alias("most_excluded"), F.negative("most.rate").alias("highest_pct"),
+        F.col("least.segment").alias("least_excluded"), F.col("least.excluded_pct").alias("lowest_pct")).withColumn(
+        "gap_pp", round_half_even(F.col("highest_pct") - F.col("lowest_pct"), 4))
+    ranked = dense_ids(gaps, "_place", ["category", F.desc("gap_pp"), "county_id"])
+    first = ranked.groupBy(F.col("category").alias("_category")).agg(F.min("_place").alias("_first"))
+    # One row for each demographic category.
+    return ranked.join(F.broadcast(first), F.col("category") == F.col("_category")).select(
+        *gaps.columns, (F.col("_place") - F.col("_first") + 1).cast("int").alias("gap_rank"))
+
+
 def barrier_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per demographic category, excluded people by primary barrier and each barrier's share.
 
@@ -859,6 +881,16 @@ t AS (SELECT category, sum(formal_inclusion_pct * est_population_m) AS i,
 SELECT category, 100.0 * i / nullif(i + e, 0) AS included_share, 100.0 * e / nullif(i + e, 0) AS excluded_share
 FROM t"""
 
+COUNTY_EXCLUSION_GAPS_SQL = with_ctes(CLEAN_SEGMENTS_CTE) + f"""
+, s AS (SELECT county_id, lower(category) AS category, segment, excluded_pct FROM clean_segments
+        WHERE excluded_pct BETWEEN 0 AND 1),
+most AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY county_id, category ORDER BY excluded_pct DESC, segment) = 1),
+least AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY county_id, category ORDER BY excluded_pct, segment) = 1),
+gaps AS (SELECT county_id, category, m.segment AS most_excluded, m.excluded_pct AS highest_pct, l.segment AS least_excluded,
+                l.excluded_pct AS lowest_pct, {round_sql('m.excluded_pct - l.excluded_pct', 4)} AS gap_pp
+         FROM most m JOIN least l USING (county_id, category))
+SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY gap_pp DESC, county_id) AS INTEGER) AS gap_rank FROM gaps"""
+
 _SEGMENT_DIM_CTE = star.SEGMENT_DIM_CTE
 
 SEGMENT_EXCLUSION_RANKING_SQL = with_ctes(CLEAN_SEGMENTS_CTE, _SEGMENT_DIM_CTE) + f"""

@@ -74,13 +74,17 @@ def dim_date_table(returns: DataFrame) -> DataFrame:
                          period_label("year", "month").alias("period"))
 
 
-def dim_demographic_table(segments: DataFrame) -> DataFrame:
-    """Each segment with its most frequent category and barrier, numbered by segment."""
+def segment_attributes(segments: DataFrame) -> DataFrame:
+    """Each segment with its most frequent category and barrier."""
     names = segments.select("segment").where(F.col("segment").isNotNull()).distinct()
     category = _most_frequent(segments, "segment", "category")
     barrier = _most_frequent(segments, "segment", "primary_barrier")
-    dim = names.join(category, "segment", "left").join(barrier, "segment", "left")
-    return surrogate_key(dim, "segment_id", order_by=["segment"]).select(
+    return names.join(category, "segment", "left").join(barrier, "segment", "left")
+
+
+def dim_demographic_table(segments: DataFrame) -> DataFrame:
+    """The attributes of each segment, numbered by segment."""
+    return surrogate_key(segment_attributes(segments), "segment_id", order_by=["segment"]).select(
         "segment_id", "segment", "category", "primary_barrier")
 
 
@@ -148,11 +152,15 @@ def fact_demographic_exclusion_table(segments: DataFrame, dim: DataFrame,
     return dense_ids(demographic_exclusion_rows(segments, dim, baseline, survey_year), "demo_id")
 
 
+def annual_kpi_rows(kpis: DataFrame) -> DataFrame:
+    """The annual KPI fact without its id."""
+    spec = SPECS["fact_annual_kpis"].schema
+    return conform_to_schema(kpis, type(spec)([f for f in spec.fields if f.name != "kpi_id"]))
+
+
 def fact_annual_kpis_table(kpis: DataFrame) -> DataFrame:
     """Cleaned KPIs conformed by name to the stored table (the interpolated column is dropped)."""
-    spec = SPECS["fact_annual_kpis"].schema
-    body = conform_to_schema(kpis, type(spec)([f for f in spec.fields if f.name != "kpi_id"]))
-    return dense_ids(body, "kpi_id")
+    return dense_ids(annual_kpi_rows(kpis), "kpi_id")
 
 
 def finaccess_trend_rows(survey: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -183,25 +191,21 @@ def fact_finaccess_trends_table(survey: DataFrame) -> DataFrame:
     return dense_ids(finaccess_trend_rows(survey), "finaccess_id")
 
 
-def build_all(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """All nine tables from one set of raw tables (each built once)."""
-    county = clean.cleaned_county(spark, tables_dir)
-    segments = clean.cleaned_segments(spark, tables_dir)
-    returns = clean.cleaned_returns(spark, tables_dir)
-    dim_date = dim_date_table(returns)
-    dim_demo = dim_demographic_table(segments)
+def build_all(spark: SparkSession, tables_dir: str, cleaned: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """All nine tables, from the raw tables or from cleaned ones (by the short names of ``CLEAN_TABLES``)."""
+    given = cleaned or {short: build(spark, tables_dir) for short, (_, build) in clean.CLEAN_TABLES.items()}
+    dim_date = dim_date_table(given["monthly"])
+    dim_demo = dim_demographic_table(given["demographics"])
     return {
-        "dim_region": dim_region_table(county),
-        "dim_county": dim_county_table(county),
+        "dim_region": dim_region_table(given["county"]),
+        "dim_county": dim_county_table(given["county"]),
         "dim_date": dim_date,
         "dim_demographic": dim_demo,
-        "fact_mobile_transactions": fact_mobile_transactions_table(clean.latest_returns(returns),
-                                                                   dim_date),
-        "fact_county_inclusion": fact_county_inclusion_table(
-            county, clean.cleaned_agents(spark, tables_dir)),
-        "fact_demographic_exclusion": fact_demographic_exclusion_table(segments, dim_demo),
-        "fact_annual_kpis": fact_annual_kpis_table(clean.cleaned_kpis(spark, tables_dir)),
-        "fact_finaccess_trends": fact_finaccess_trends_table(clean.cleaned_survey(spark, tables_dir)),
+        "fact_mobile_transactions": fact_mobile_transactions_table(clean.latest_returns(given["monthly"]), dim_date),
+        "fact_county_inclusion": fact_county_inclusion_table(given["county"], given["agents"]),
+        "fact_demographic_exclusion": fact_demographic_exclusion_table(given["demographics"], dim_demo),
+        "fact_annual_kpis": fact_annual_kpis_table(given["kpis"]),
+        "fact_finaccess_trends": fact_finaccess_trends_table(given["survey"]),
     }
 
 

@@ -8,6 +8,8 @@ write.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kipimo.operators.cleaning import conform_to_schema
-from kipimo.sources.tables import read_if_present
+from kipimo.operators.series import append_identity
 from kipimo.session import table_path
+from kipimo.sources.store import Store
 
 _S, _L, _I, _D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
 
@@ -107,25 +110,33 @@ LOAD_ORDER = DIMENSIONS + FACTS
 WAREHOUSE_DB = "warehouse"
 
 
-def warehouse_table_path(spark: SparkSession, name: str, db: str = WAREHOUSE_DB) -> str:
-    return table_path(spark, f"{db}/{name}")
+def warehouse_store(spark: SparkSession, db: str = WAREHOUSE_DB) -> Store:
+    """Where the warehouse's tables are stored, with their earlier states."""
+    return Store(spark, table_path(spark, db))
 
 
 def create_warehouse(spark: SparkSession, db: str = WAREHOUSE_DB) -> list[str]:
-    """Register the database and its typed, empty-if-new tables in the session catalog."""
+    """Make the nine typed tables, empty if new, and let them be queried as ``<db>.<table>``.
+
+    The names show the state of this moment; call it again after a load.
+    """
+    store = warehouse_store(spark, db)
+    state = store.state()
+    missing = {name: store.write(name, spark.createDataFrame([], spec.schema)) for name, spec in SPECS.items() if name not in state}
+    if missing:
+        store.commit("create", missing)
+        state |= missing
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    for name, spec in SPECS.items():
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} ({ddl}) USING parquet "
-                  f"LOCATION '{warehouse_table_path(spark, name, db)}'")
+    for name in SPECS:
+        parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{store.path}/{folder}`" for folder in state[name].values())
+        spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS {parts}")
     return list(SPECS)
 
 
 def list_tables(spark: SparkSession, db: str = WAREHOUSE_DB) -> DataFrame:
-    """Base tables of the database with their type, by name (views excluded)."""
-    rows = [(t.name, t.tableType) for t in spark.catalog.listTables(db)
-            if (t.tableType or "").upper() not in ("VIEW", "TEMPORARY")]
-    return spark.createDataFrame(sorted(rows), "table_name string, table_type string")
+    """The warehouse's stored tables with their kind, by name."""
+    rows = [(name, SPECS[name].kind) for name in sorted(warehouse_store(spark, db).state())]
+    return spark.createDataFrame(rows, "table_name string, table_type string")
 
 
 def column_mismatch(df: DataFrame, spec: TableSpec) -> list[str]:
@@ -178,49 +189,68 @@ def validate_table(df: DataFrame, spec: TableSpec, dims: dict[str, DataFrame],
     return problems
 
 
-def load_tables(spark: SparkSession, tables: dict[str, DataFrame], mode: str = "overwrite",
-                db: str = WAREHOUSE_DB, conform: bool = True, allow_missing: bool = False) -> DataFrame:
-    """Conform, validate and write each table in its own step, dimensions first.
+def repeated_keys(df: DataFrame, stored: DataFrame | None, spec: TableSpec) -> list[str]:
+    """A problem if new rows have keys that stored rows have already."""
+    if stored is None or not df.select(*spec.key).join(stored.select(*spec.key), list(spec.key), "left_semi").limit(1).count():
+        return []
+    return [f"{', '.join(spec.key)} has values that are stored already"]
 
-    With ``conform=False`` a frame must already have exactly the table's
-    columns (by name), as when rows are appended to an existing database table;
-    any other column set fails that table. A table that fails validation or
-    writing is not written and the others go on. Foreign keys are checked
-    against the dimensions loaded in this run, else against those already
-    stored. ``allow_missing`` lets required columns outside the keys be NULL.
-    Returns (table_name, status, rows written, error) per table.
+
+def load_into(store: Store, tables: dict[str, DataFrame], mode: str = "overwrite", conform: bool = True,
+              allow_missing: bool = False, load: str = "load", whole: Sequence[str] = ()) -> tuple[list[tuple[str, str, int, str | None]], int]:
+    """``load_tables`` for any store: rows (table_name, status, rows, error), and the number of the change.
+
+    In an append, the tables ``whole`` come with all their rows and replace the stored ones.
     """
-    report = []
-    loaded: dict[str, DataFrame] = {}
+    spark, state = store.spark, store.state()
+    report, changes, current = [], {}, {}
+    replaced = set(SPECS) if mode == "overwrite" else set(whole)
     for name in [n for n in LOAD_ORDER if n in tables]:
         spec = SPECS[name]
         try:
             if not conform and column_mismatch(tables[name], spec):
                 raise ValueError("; ".join(column_mismatch(tables[name], spec)))
-            conformed = conform_to_schema(tables[name], spec.schema)
-            dims = {d: loaded.get(d) or _existing(spark, d, db) for _, d, _ in spec.foreign_keys}
-            problems = validate_table(conformed, spec, {d: v for d, v in dims.items() if v is not None}, allow_missing)
+            new = conform_to_schema(tables[name], spec.schema)
+            stored = None if name in replaced else store.read(name, state)
+            if name not in replaced and spec.kind == "fact":
+                new = append_identity(new.drop(spec.key[0]), stored, spec.key[0])
+            dims = {d: current[d] if d in current else store.read(d, state) for _, d, _ in spec.foreign_keys}
+            problems = validate_table(new, spec, {d: v for d, v in dims.items() if v is not None}, allow_missing)
+            problems += repeated_keys(new, stored, spec)
             if problems:
                 raise ValueError("; ".join(problems))
-            path = warehouse_table_path(spark, name, db)
-            before = _existing(spark, name, db) if mode == "append" else None
-            held = before.count() if before is not None else 0
-            conformed.write.mode(mode).parquet(path)
-            stored = spark.read.parquet(path)
-            loaded[name] = stored
-            report.append((name, "loaded", int(stored.count()) - held, None))
+            part = store.write(name, new, "" if name in replaced else uuid.uuid4().hex)
+            written = store.read(name, {name: part})
+            changes[name] = part
+            current[name] = written if stored is None else stored.unionByName(written)
+            report.append((name, "loaded", int(written.count()), None))
         except Exception as exc:
             report.append((name, "failed", 0, str(exc).strip() or type(exc).__name__))
-    return spark.createDataFrame(report, "table_name string, status string, rows bigint, error string")
+    return report, store.commit(load, changes, replaced)
+
 
+def load_tables(spark: SparkSession, tables: dict[str, DataFrame], mode: str = "overwrite",
+                db: str = WAREHOUSE_DB, conform: bool = True, allow_missing: bool = False) -> DataFrame:
+    """Conform, validate and write each table in its own step, dimensions first.
 
-def _existing(spark: SparkSession, name: str, db: str) -> DataFrame | None:
-    return read_if_present(spark, warehouse_table_path(spark, name, db), SPECS[name].schema)
+    With ``conform=False`` a frame must already have exactly the table's
+    columns (by name), as when rows are appended to an existing database table;
+    any other column set fails that table. A table that fails validation or
+    writing is not written and the others go on. With ``mode="append"`` the new
+    rows join the stored ones: facts get ids that continue after the stored
+    ones, and a dimension row whose key is stored already fails its table.
+    Foreign keys are checked against the dimensions loaded in this run, else
+    against those already stored. ``allow_missing`` lets required columns
+    outside the keys be NULL. All loaded tables become visible together at the
+    end. Returns (table_name, status, rows written, error) per table.
+    """
+    report, _ = load_into(warehouse_store(spark, db), tables, mode, conform, allow_missing)
+    return spark.createDataFrame(report, "table_name string, status string, rows bigint, error string")
 
 
 def read_warehouse_table(spark: SparkSession, name: str, db: str = WAREHOUSE_DB) -> DataFrame | None:
     """A loaded warehouse table, or None when it has never been written."""
-    return _existing(spark, name, db)
+    return warehouse_store(spark, db).read(name)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",

@@ -11,7 +11,7 @@ from kipimo.plans import clean, loads, star
 from kipimo.plans.clean import CLEAN_RETURNS_CTE, LATEST_RETURNS_CTE, LATEST_MONTHLY_RETURNS_SQL
 from kipimo.plans.sql_text import with_ctes
 from kipimo.sources.tables import read_csv, write_table
-from kipimo.sources.warehouse import LOAD_ORDER, SPECS, load_tables, read_warehouse_table
+from kipimo.sources.warehouse import LOAD_ORDER, SPECS, create_warehouse, list_tables, load_tables, read_warehouse_table
 from kipimo.streaming import returns as streaming
 from tests.compare import assert_same
 
@@ -159,4 +159,35 @@ def test_missing_population_blocks_only_strict_loads(spark):
     missing = [c for c in spec.required if row.get(c) is None]
     assert missing and load_tables(spark, county, db=db).first()["status"] == "failed"
     assert load_tables(spark, county, db=db, allow_missing=True).first()["status"] == "loaded"
-    assert load_tables(spark, county, mode="append", db=db, allow_missing=True).first()["rows"] == 1
+    refused = load_tables(spark, county, mode="append", db=db, allow_missing=True).first()
+    assert refused["status"] == "failed" and "stored already" in refused["error"]
+    other = {"dim_county": county["dim_county"].withColumn("county_id", F.lit(2))}
+    assert load_tables(spark, other, mode="append", db=db, allow_missing=True).first()["rows"] == 1
+    assert read_warehouse_table(spark, "dim_county", db=db).count() == 2
+
+
+def test_appended_facts_continue_their_ids(spark, sf0001):
+    db = f"test_{uuid.uuid4().hex}"
+    kpis = {"fact_annual_kpis": star.build_table(spark, sf0001, "fact_annual_kpis")}
+    n = load_tables(spark, kpis, db=db).first()["rows"]
+    assert load_tables(spark, kpis, mode="append", db=db).first()["rows"] == n
+    ids = sorted(r.kpi_id for r in read_warehouse_table(spark, "fact_annual_kpis", db=db).collect())
+    assert ids == list(range(1, 2 * n + 1))
+
+
+def test_warehouse_tables_have_names(spark, sf0001):
+    db = f"test_{uuid.uuid4().hex}"
+    load_tables(spark, {"dim_region": star.build_table(spark, sf0001, "dim_region")}, db=db)
+    create_warehouse(spark, db)
+    assert spark.table(f"{db}.dim_region").count() > 0
+    assert spark.table(f"{db}.fact_annual_kpis").count() == 0
+    assert {(r.table_name, r.table_type) for r in list_tables(spark, db).collect()} == {(n, s.kind) for n, s in SPECS.items()}
+
+
+def test_new_arrivals_alone_lose_nothing(spark, sf0001):
+    returns = clean.cleaned_returns(spark, sf0001)
+    name, early = f"test_incremental/{uuid.uuid4().hex}", F.col("submitted_at") < "2024-06-15"
+    loads.incremental_load(spark, returns.where(early), name)
+    loaded = loads.incremental_load(spark, returns.where(~early), name).select(list(loads.INCREMENTAL_COLUMNS))
+    expected = clean.latest_returns(returns).select(loaded.columns)
+    assert loaded.exceptAll(expected).count() == expected.exceptAll(loaded).count() == 0

@@ -39,7 +39,7 @@ def test_readers_keep_their_state_and_loads_can_be_undone(spark):
     store.write("a", spark.range(50))  # a load that breaks off before its commit
     store.commit("two", {"a": store.write("a", spark.range(3, 5), "two")})
     assert (before.count(), store.read("a").count(), store.read("b").count()) == (3, 5, 1)
-    store.commit("three", {"a": store.write("a", spark.range(9))}, replace=True)
+    store.commit("three", {"a": store.write("a", spark.range(9))}, replaced=["a"])
     assert store.read("a").count() == 9
     store.restore(first, "undo")
     assert store.read("a").count() == 3 and store.holds_load("three") and not store.holds_load("four")
