@@ -32,7 +32,8 @@ from kipimo.session import ship_package
 
 # The split pattern that belongs to the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_CHUNKS = 500_000  # encoded chunks that a worker remembers
+KNOWN_BYTES = 48 << 20  # what a worker remembers of encoded chunks, roughly
+CHUNK_BYTES = 200  # what remembering a chunk takes beside its letters
 TEXTS_AT_ONCE = 512
 SHORT = 32  # bytes
 
@@ -64,6 +65,7 @@ class Vocabulary:
         self.known: dict[str | tuple[str], int] = {}  # chunk -> its place in the store, -1 if it can't stand alone
         self.pieces: dict[str, array] = {}
         self.stored, self.stored_at = array("i"), array("q", [0, 0])  # entry 0 is empty
+        self.held = 0
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece.
@@ -183,6 +185,7 @@ class Vocabulary:
         split = {}
         for chunk in chunks:
             text = chunk[0] if isinstance(chunk, tuple) else f" {chunk}"
+            self.held += CHUNK_BYTES + 3 * len(text)
             if len(text) > 1 and (text[-1].isspace() or text[1].isspace() and text[0] == " ") or text == " ":
                 self.known[chunk] = -1
             else:
@@ -196,7 +199,7 @@ class Vocabulary:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of texts, one after another, and the n + 1 offsets of the texts in them."""
-        if len(self.known) > KNOWN_CHUNKS:
+        if self.held > KNOWN_BYTES:
             self._forget()
         cut = [(t or "").split(" ") for t in texts]
         for chunks in cut:
@@ -240,54 +243,72 @@ def _vocabulary(rank_file: bytes, pattern: str) -> Vocabulary:
     return _loaded[key]
 
 
-def _mapped(docs: DataFrame, source: Column, result: T.DataType, name: str, work) -> DataFrame:
-    """Add column ``name``: what ``work`` makes of the Arrow column ``source``."""
+def _mapped(docs: DataFrame, source: Column, results: dict[str, T.DataType], work, dropped: str = "") -> DataFrame:
+    """Add columns: what ``work`` makes of the Arrow column ``source``; without the column ``dropped``."""
     ship_package(docs.sparkSession)
-    kept = [c for c in docs.columns if c.lower() != name.lower()]
-    given = docs.select(*[F.col(f"`{c}`") for c in kept], source.alias(name))
-    schema = T.StructType([*given.schema.fields[:-1], T.StructField(name, result)])
+    names = list(results)
+    kept = [c for c in docs.columns if c.lower() not in {dropped.lower(), *[n.lower() for n in names]}]
+    given = docs.select(*[F.col(f"`{c}`") for c in kept], source.alias(names[0]))
+    schema = T.StructType([*given.schema.fields[:-1], *[T.StructField(n, t) for n, t in results.items()]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(k, TEXTS_AT_ONCE)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], work(part.column(part.num_columns - 1))],
-                                                 [*part.schema.names])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *work(part.column(part.num_columns - 1))], [*kept, *names])
 
     return given.mapInArrow(run, schema)
 
 
+def _encoded(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    ids, at = vocabulary.encode(texts.to_pylist())
+    return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))
+
+
+def _decoded(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
+    flat, lengths = vocabulary.decode(ids.flatten().to_numpy(zero_copy_only=False))
+    counts = np.array(ids.value_lengths().fill_null(0), np.int64)
+    ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(flat))])
+
+
+def _shared_ranks(docs: DataFrame, rank_path: str):
+    """The ranks file, of a fixed size, for all executors."""
+    with open(rank_path, "rb") as f:
+        return docs.sparkSession.sparkContext.broadcast(f.read())
+
+
 def encode(docs: DataFrame, rank_path: str, text_col: str = "text", pattern: str = SPLIT_PATTERN,
            out_col: str = "token_ids") -> DataFrame:
     """Add the token ids of each text as ``array<int>``.
 
     ``rank_path`` names a ranks file (base64 token and rank on each line) that
     this process can read; its content, of a fixed size, goes to the executors.
-    A null or empty text has no tokens. A column that has the name of the new
-    one is replaced.
+    A null or empty text has no tokens, and equal texts have equal ones. A column
+    that has the name of the new one is replaced.
     """
-    with open(rank_path, "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
-
-    def work(texts: pa.Array) -> pa.Array:
-        ids, at = _vocabulary(ranks.value, pattern).encode(texts.to_pylist())
-        return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))
-
-    return _mapped(docs, F.col(f"`{text_col}`"), T.ArrayType(T.IntegerType()), out_col, work)
+    ranks = _shared_ranks(docs, rank_path)
+    return _mapped(docs, F.col(f"`{text_col}`"), {out_col: T.ArrayType(T.IntegerType())},
+                   lambda texts: [_encoded(_vocabulary(ranks.value, pattern), texts)])
 
 
 def decode(encoded: DataFrame, rank_path: str, ids_col: str = "token_ids", out_col: str = "decoded") -> DataFrame:
     """Add the bytes that the token ids stand for, as ``binary``; null ids give no bytes."""
-    with open(rank_path, "rb") as f:
-        ranks = encoded.sparkSession.sparkContext.broadcast(f.read())
+    ranks = _shared_ranks(encoded, rank_path)
+    ids = F.coalesce(F.col(f"`{ids_col}`"), F.array().cast("array<int>"))
+    return _mapped(encoded, ids, {out_col: T.BinaryType()}, lambda ids: [_decoded(_vocabulary(ranks.value, SPLIT_PATTERN), ids)])
 
-    def work(ids: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(ranks.value, SPLIT_PATTERN)
-        flat, lengths = vocabulary.decode(ids.flatten().to_numpy(zero_copy_only=False))
-        counts = np.array(ids.value_lengths().fill_null(0), np.int64)
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
-        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int32)),
-                                                            pa.py_buffer(np.ascontiguousarray(flat))])
 
-    ids = F.coalesce(F.col(f"`{ids_col}`"), F.array().cast("array<int>"))
-    return _mapped(encoded, ids, T.BinaryType(), out_col, work)
+def encode_and_decode(docs: DataFrame, rank_path: str, text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Replace the text by ``token_ids`` and ``decoded``, what ``encode`` and then ``decode`` give.
+
+    Both take one pass with one vocabulary.
+    """
+    ranks = _shared_ranks(docs, rank_path)
+
+    def work(texts: pa.Array) -> list[pa.Array]:
+        vocabulary = _vocabulary(ranks.value, pattern)
+        ids = _encoded(vocabulary, texts)
+        return [ids, _decoded(vocabulary, ids)]
+
+    return _mapped(docs, F.col(f"`{text_col}`"), {"token_ids": T.ArrayType(T.IntegerType()), "decoded": T.BinaryType()}, work, text_col)

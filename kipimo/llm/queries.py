@@ -24,11 +24,9 @@ def rank_file() -> str:
 def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count, and digests of the token ids and of the decoded bytes, for each document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs, rank_file()).select("doc_id", "token_ids")
-    digests = encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                             F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), "token_ids")
-    return bpe.decode(digests, rank_file()).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.encode_and_decode(docs, rank_file()).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

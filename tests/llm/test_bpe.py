@@ -46,6 +46,23 @@ def test_round_trip_in_spark(spark, reference):
         assert bytes(row.decoded).decode() == (row.text or "")
 
 
+def test_both_ways_in_one_pass(spark, reference):
+    rows = [(i, t) for i, t in enumerate([*ODD_TEXTS, "a" * 3000])]
+    found = bpe.encode_and_decode(spark.createDataFrame(rows, "id int, text string"), RANKS)
+    assert found.columns == ["id", "token_ids", "decoded"]
+    for row in found.collect():
+        text = rows[row.id][1] or ""
+        assert (row.token_ids, bytes(row.decoded).decode()) == (reference.encode_ordinary(text), text)
+
+
+def test_remembered_chunks_are_bounded(vocabulary, reference, monkeypatch):
+    monkeypatch.setattr(bpe, "KNOWN_BYTES", 1000)
+    for i in range(30):
+        text = f"word{i} other{i} third{i}"
+        assert list(vocabulary.encode([text])[0]) == reference.encode_ordinary(text)
+        assert len(vocabulary.known) <= 10
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "id int, text string")
     assert bpe.decode(bpe.encode(none, RANKS), RANKS).count() == 0
