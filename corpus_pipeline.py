@@ -48,10 +48,10 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to exactly its text."""
-    encoded = bpe.encode(docs, rank_file())
-    decoded = bpe.decode(encoded, rank_file())
-    return decoded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-                          (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))
+    given = docs.select("doc_id", "lang", "source", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("given"))
+    return bpe.encode_and_decode(given, rank_file()).select(
+        "doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
+        (F.sha2("decoded", 256) == F.col("given")).alias("exact"))
 
 
 STAGES = [
