@@ -272,7 +272,7 @@ def iqr_outliers(df: DataFrame, group: str, value: str, accuracy: int = 10000) -
               .drop("low_fence", "high_fence"))
 
 
-def _pearson(x: str, y: str) -> Column:
+def pearson(x: str, y: str) -> Column:
     sxy = F.regr_sxy(F.col(y), F.col(x))
     sxx = F.regr_sxx(F.col(y), F.col(x))
     syy = F.regr_syy(F.col(y), F.col(x))
@@ -294,7 +294,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for i, x in enumerate(cols):
         aggs.append(F.when((F.count(x) >= 2) & (F.var_pop(x) > 0), F.lit(1.0)).alias(f"_r{i}_{i}"))
         for j in range(i + 1, len(cols)):
-            aggs.append(_pearson(x, cols[j]).alias(f"_r{i}_{j}"))
+            aggs.append(pearson(x, cols[j]).alias(f"_r{i}_{j}"))
     wide = src.agg(*aggs)
     entries = []
     for i, x in enumerate(cols):
