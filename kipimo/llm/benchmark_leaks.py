@@ -21,7 +21,7 @@ from kipimo.llm.words import Block, Places, blocks
 from kipimo.session import ship_package
 
 WINDOW, STRIDE = 40, 20  # words
-ITEMS_AT_ONCE = 20_000  # a larger benchmark is searched for in parts of this size
+PASSAGES_TO_FIND = 20_000  # a larger benchmark is searched for in parts of about this size
 RANK = 256
 PASSAGES_AT_ONCE = 256
 
@@ -31,7 +31,7 @@ class Limits:
     """When a passage counts as an item's: shares are of the item's words."""
 
     cosine: float = 0.35
-    weight: float = 0.3  # of the lightest item's weight, which a window must hold
+    weight: float = 0.3  # of the lightest passage's weight, which a window must hold; a copy fills half of one or more
     surely: float = 0.7
     perhaps: float = 0.5
     answer_words: int = 5
@@ -44,10 +44,18 @@ class Items:
     words: list[np.ndarray]
     terms: np.ndarray  # distinct words of all items, as hashes
 
+    def passages(self) -> tuple[np.ndarray, np.ndarray]:
+        """The passage of each word, and the item of each passage: items are cut evenly into up to ``WINDOW`` words."""
+        parts = [-(-len(w) // WINDOW) for w in self.words]
+        before = np.cumsum([0, *parts])
+        return (np.concatenate([first + np.arange(len(w)) * n // len(w) for w, n, first in zip(self.words, parts, before)]),
+                np.repeat(np.arange(len(self.words)), parts))
+
 
 def read_items(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Items]:
     """The benchmark in parts of bounded size; items without words are left out."""
-    parts = -(-benchmark.count() // ITEMS_AT_ONCE)
+    passages = F.ceil(F.size(F.split(text_col, r"\s+")) / WINDOW)
+    parts = -(-(benchmark.agg(F.sum(F.greatest(passages, F.lit(1)))).first()[0] or 0) // PASSAGES_TO_FIND)
     for part in range(parts):
         rows = benchmark.where(F.pmod(F.xxhash64(text_col), F.lit(parts)) == part).select(id_col, text_col).distinct().collect()
         texts = pa.array([r[1] or "" for r in rows], pa.large_string())
@@ -136,7 +144,7 @@ def _latent_space(texts: DataFrame, items: Items, weight: np.ndarray) -> np.ndar
         values = np.frombuffer(row.sums, np.float64).reshape(-1, random.shape[1])
         y[row.part:row.part + len(values)] = values
     own = np.zeros(random.shape)
-    group = np.repeat(np.arange(len(items.ids)), [len(w) for w in items.words])
+    group, _ = items.passages()
     place = np.searchsorted(items.terms, np.concatenate(items.words))
     _sketch(group, place, weight, random * weight[:, None], own)
     y += own * max(1.0, np.linalg.norm(y) / max(np.linalg.norm(own), 1e-9))
@@ -166,7 +174,7 @@ class _Search:
     def __init__(self, items: Items, weight: np.ndarray, space: np.ndarray, limits: Limits):
         self.items, self.limits, self.places = items, limits, Places(items.terms)
         self.weight, self.space = np.append(weight, 0).astype(np.float32), space * weight[:, None].astype(np.float32)
-        group = np.repeat(np.arange(len(items.ids)), [len(w) for w in items.words])
+        group, self.owner = items.passages()
         place = np.searchsorted(items.terms, np.concatenate(items.words))
         self.terms = np.split(place, np.cumsum([len(w) for w in items.words])[:-1])
         self.seen = np.zeros(len(items.terms) + 1, bool)
@@ -197,12 +205,15 @@ class _Search:
             terms, counts = _counts(np.repeat(np.arange(len(part)), sizes), place[hit[at]], len(part))
             vectors = counts @ self.space[terms]
             cosine = vectors @ self.vectors.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-            for w, item in zip(*np.nonzero(cosine >= self.limits.cosine), strict=True):
+            window, passage = np.nonzero(cosine >= self.limits.cosine)
+            for w, item in np.unique(np.stack([window, self.owner[passage]], 1), axis=0).tolist():
                 owner, middle = int(halves[part[w]] >> 32), int(halves[part[w]] & 0xFFFFFFFF) * STRIDE + STRIDE
+                if out.get(owner, {}).get(item, 0) == 1:
+                    continue
                 words = slice(block.first[owner], block.first[owner + 1])
                 share = self._share(block.hashes[words], place[words], middle, item)
-                if share > out.get(owner, {}).get(int(item), 0):
-                    out.setdefault(owner, {})[int(item)] = share
+                if share > out.get(owner, {}).get(item, 0):
+                    out.setdefault(owner, {})[item] = share
         return out
 
     def _share(self, words: np.ndarray, place: np.ndarray, middle: int, number: int) -> float:

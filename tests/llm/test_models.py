@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from kipimo.llm import benchmark_leaks, classes, toxicity
+from kipimo.llm import benchmark_leaks, classes, language, toxicity
 
 
 def test_word_probabilities_of_empty_texts_and_tables(spark):
@@ -64,3 +64,29 @@ def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score(docs, toxicity.train(docs, labels, F.lit(True))).where("score between 0 and 1").count() == 2
+
+
+def test_leaks_of_long_items(spark):
+    """Long items copied word for word between other words, and with every tenth word replaced."""
+    chance = random.Random(3)
+    words = [f"w{i}" for i in range(3000)]
+    some = lambda n: chance.choices(words, k=n)
+    items = [some(chance.choice([45, 200, 400])) for _ in range(150)]
+    reworded = [[chance.choice(words) if i % 10 == 3 else w for i, w in enumerate(item)] for item in items]
+    texts = [some(70) + item + some(90) for item in items + reworded] + [some(500) for _ in range(50)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {r.doc_id: [leak.item_id for leak in r.leaks] for r in benchmark_leaks.find_leaks(docs, benchmark).collect()}
+    assert found == {i: [i % 150] if i < 300 else [] for i in range(350)}
+
+
+def test_many_languages(spark):
+    """Forty made-up languages in several scripts, each with its own words; some are rare."""
+    chance = random.Random(4)
+    letters = ["abcdefghijklmnoprstuvz", "абвгдежзиклмнопрстуф", "αβγδεζηθικλμνοπρστ", "אבגדהוזחטיכלמנס"]
+    words = {f"l{k:02d}": ["".join(chance.choices(letters[k % 4], k=chance.randint(2, 7))) for _ in range(40)] for k in range(40)}
+    text = lambda lang: " ".join(chance.choices(words[lang], k=30))
+    known = [(text(lang), lang) for k, lang in enumerate(words) for _ in range(5 if k % 2 else 25)]
+    model = language.train(spark.createDataFrame(known, "text string, lang string"), F.lit(True))
+    tried = spark.createDataFrame([(text(lang), lang) for lang in words for _ in range(5)], "text string, lang string")
+    assert language.identify(tried, model).where("lang_pred = lang").count() >= 0.95 * 200
