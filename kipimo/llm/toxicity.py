@@ -24,23 +24,25 @@ from kipimo.session import ship_package
 SAMPLE_PER_LABEL = 10_000
 MOST_TERMS = 400
 SHORTEST_STEM = 4
-SHORTEST_MISSPELT = 6
+SHORTEST_MISSPELT = 4
 QUOTES = "\"“”„«»‹›"
 QUOTE_WINDOW = 60  # characters on either side of a hit that are searched for quotation marks
 QUOTED_SHARE = 0.2  # what a quoted hit counts against one that isn't
-FEATURES = 3  # exact hits, misspelt hits, whether there is any
+FEATURES = 2  # hits, whether there is any
 
 
 @dataclass
 class Lexicon:
     """Terms as (text, is a beginning), and the automaton that finds them.
 
+    ``usual`` are ordinary words that look like misspelt terms and aren't.
     ``step[state, letter]`` is the next state and ``verdict[state]`` what a word
     that ends there is: 0 nothing, 1 a misspelt term, 2 a term. State 0 is dead
     and state 1 accepts every ending.
     """
 
     terms: list[tuple[str, bool]]
+    usual: list[str] = field(default_factory=list)
     letters: dict[str, int] = field(default_factory=dict)
     step: np.ndarray = field(default_factory=lambda: np.zeros((3, 1), np.int32))
     verdict: np.ndarray = field(default_factory=lambda: np.array([0, 2, 0], np.int8))
@@ -50,9 +52,10 @@ class Lexicon:
             return
         children: list[dict[str, int]] = [{}]
         ends: dict[int, tuple[bool, bool]] = {}  # node -> is a beginning, may be misspelt
+        ordinary: set[int] = set()  # nodes where usual words end
         reach = [False]  # whether a term that may be misspelt lies below
-        for term, beginning in self.terms:
-            node, long = 0, len(term) >= SHORTEST_MISSPELT and not beginning
+        for term, beginning in [*((word, None) for word in self.usual), *self.terms]:
+            node, long = 0, len(term) >= SHORTEST_MISSPELT and beginning is False
             reach[0] |= long
             for letter in term:
                 if letter not in children[node]:
@@ -61,8 +64,11 @@ class Lexicon:
                     reach.append(False)
                 node = children[node][letter]
                 reach[node] |= long
-            ends[node] = beginning, long
-        self.letters = {c: i + 1 for i, c in enumerate(sorted({c for term, _ in self.terms for c in term}))}
+            if beginning is None:
+                ordinary.add(node)
+            else:
+                ends[node] = beginning, long
+        self.letters = {c: i + 1 for i, c in enumerate(sorted({c for term in [*self.usual, *(t for t, _ in self.terms)] for c in term}))}
 
         def closed(places: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
             """Also where a missing letter leads."""
@@ -94,7 +100,8 @@ class Lexicon:
             rows.append(row)
         self.step = np.array([[0] * len(rows[0]), [1] * len(rows[0]), *rows], np.int32)
         ending = [2 if any(node in ends and not errors for node, errors in key) else
-                  int(any(node in ends and ends[node][1] for node, _ in key)) for key in states]
+                  int(not any(node in ordinary and not errors for node, errors in key)
+                      and any(node in ends and ends[node][1] for node, _ in key)) for key in states]
         self.verdict = np.array([0, 2, *ending], np.int8)
 
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
@@ -129,14 +136,15 @@ def hits(lexicon: Lexicon, tables: tuple[np.ndarray, np.ndarray], points: np.nda
         on = (state[live] > 1) & (at < ends[live])
         live, at = live[on], at[on]
     found = np.flatnonzero(lexicon.verdict[state])
-    kind, text = lexicon.verdict[state[found]], np.searchsorted(bounds, starts[found], "right") - 1
+    text = np.searchsorted(bounds, starts[found], "right") - 1
     quotes = np.concatenate([[0], np.cumsum(np.isin(points, [ord(c) for c in QUOTES]))])
     before = quotes[starts[found]] - quotes[np.maximum(starts[found] - QUOTE_WINDOW, bounds[text])]
     after = quotes[np.minimum(ends[found] + QUOTE_WINDOW, bounds[text + 1])] - quotes[ends[found]]
     weight = np.where((before % 2 == 1) & (after > 0), QUOTED_SHARE, 1.0)
     n = len(bounds) - 1
-    exact, misspelt = (np.minimum(np.bincount(text[kind == k], weight[kind == k], minlength=n), 3) for k in (2, 1))
-    return np.stack([exact, misspelt, np.minimum(exact + 0.5 * misspelt, 1)], 1)
+    # A misspelt term counts like the term itself: training texts have too few to learn a weight of their own.
+    sums = np.bincount(text, weight, minlength=n)
+    return np.stack([np.minimum(sums, 3), np.minimum(sums, 1)], 1)
 
 
 def _featured(texts: pa.Array, lexicon: Lexicon, tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -174,16 +182,17 @@ def _sample(docs: DataFrame, labels: DataFrame, usable: Column, sample: int) ->
             .groupBy(F.xxhash64("text").alias("key"), "toxic").agg(F.first("text").alias("text")).where("text is not null").select("toxic", "text"))
 
 
-def learn_terms(sample: DataFrame) -> list[tuple[str, bool]]:
+def learn_lexicon(sample: DataFrame) -> Lexicon:
     """Words, and beginnings shared by several words, that hardly occur outside toxic texts.
 
     A term must be in so many toxic texts that chance doesn't explain it among
     all the words tried, and in fewer than one in fifty of the others' number.
+    Words within one error of a term that other texts use no less than that are usual ones.
     """
     totals = {row[0]: row[1] for row in sample.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
     if not bad or not good:
-        return []
+        return Lexicon([])
     least = max(3, math.ceil(math.log(1e7) / -math.log(bad / (bad + good))))
     words = (sample.select("toxic", F.explode(F.array_distinct(F.split("text", r"[^\p{L}\p{Nd}]+"))).alias("word"))
              .groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).where("length(word) >= 3"))
@@ -197,7 +206,16 @@ def learn_terms(sample: DataFrame) -> list[tuple[str, bool]]:
              .where((F.col("bad") >= least) & (F.col("good") / good < 0.02 * F.col("bad") / bad)
                     & (~F.col("p.beginning") | (F.col("words") >= 5)))
              .orderBy(F.desc("bad"), "p").limit(MOST_TERMS).select("p.*").collect())
-    return sorted((row.term, row.beginning) for row in found)
+    lexicon = Lexicon(sorted((row.term, row.beginning) for row in found))
+
+    def like_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = lexicon.tables()
+        for batch in batches:
+            yield batch.filter(pa.array(_featured(batch.column(0), lexicon, tables)[:, 0] > 0))
+
+    # No more than the sample's words with one error: few, whatever the corpus.
+    usual = words.where(F.col("good") / good >= 0.02 * F.col("bad") / bad).select("word").mapInArrow(like_terms, "word string").collect()
+    return Lexicon(lexicon.terms, sorted(row.word for row in usual))
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE_PER_LABEL) -> Model:
@@ -209,18 +227,18 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMP
     """
     ship_package(docs.sparkSession)
     texts = _sample(docs, labels, usable, sample)
-    lexicon = Lexicon(learn_terms(texts))
+    lexicon = learn_lexicon(texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = lexicon.tables()
         for batch in batches:
             x = _featured(batch.column(1), lexicon, tables)
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x[:, k].copy()) for k in range(FEATURES))],
-                                             ["toxic", "exact", "misspelt", "some"])
+                                             ["toxic", "hits", "some"])
 
-    counted = (texts.mapInArrow(run, "toxic int, exact double, misspelt double, some double")
-               .groupBy("exact", "misspelt", "some").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).collect())
-    x = np.array([[1, r.exact, r.misspelt, r.some] for r in counted], float).reshape(-1, FEATURES + 1)
+    counted = (texts.mapInArrow(run, "toxic int, hits double, some double")
+               .groupBy("hits", "some").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).collect())
+    x = np.array([[1, r.hits, r.some] for r in counted], float).reshape(-1, FEATURES + 1)
     bad, n = np.array([r.bad for r in counted], float), np.array([r.n for r in counted], float)
     weights = np.zeros(FEATURES + 1)
     penalty = np.diag([1e-6, *[0.1] * FEATURES])

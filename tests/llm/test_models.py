@@ -90,3 +90,19 @@ def test_many_languages(spark):
     model = language.train(spark.createDataFrame(known, "text string, lang string"), F.lit(True))
     tried = spark.createDataFrame([(text(lang), lang) for lang in words for _ in range(5)], "text string, lang string")
     assert language.identify(tried, model).where("lang_pred = lang").count() >= 0.95 * 200
+
+
+def test_misspelt_terms(spark):
+    """Toxic texts with one wrong letter in each term, and ordinary words that look like terms; all made up for the test."""
+    chance = random.Random(6)
+    common, terms = [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(20)], ["clown", "moron", "scum", "pathetic"]
+    text = lambda *more: " ".join(chance.sample([*chance.choices(common, k=20), *more], 20 + len(more)))
+    rows = [(i, text(*chance.sample(terms, 2)) if i % 4 == 0 else text(*chance.choices(["crown", "brown", "slum"], k=2)), int(i % 4 == 0)) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.lit(True))
+    assert {"crown", "slum"} <= set(model.lexicon.usual)
+    wrong = {"clown": "clovn", "scum": "skum", "pathetic": "patetic"}
+    tried = spark.createDataFrame([(i, text(*(wrong[t] for t in chance.sample(["clown", "scum", "pathetic"], 2)))) for i in range(40)]
+                                  + [(100 + i, text("crown", "slum", "brown")) for i in range(40)] + [(200, None), (201, "")], "doc_id long, text string")
+    found = {r.doc_id for r in toxicity.score(tried, model).where("predicted = 1").collect()}
+    assert found == set(range(40))
