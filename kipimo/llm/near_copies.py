@@ -42,7 +42,6 @@ SLOTS = 1 << 20
 TEXTS_PER_BUCKET = 20_000
 LEAST_BUCKETS = 48
 BROADCAST_IDS = 500_000
-PROFILE = 128  # counters in a set's profile
 TASK_ROWS = 400_000  # groups are dealt out so that a task gets about so many of their rows, and few sets go to several tasks
 BLOCK = 10_000  # sets of one group that a task holds against as many others
 SMALLEST_BAND = 6  # bands are [6, 24), [24, 96) and so on; smaller sets are one segment
@@ -105,27 +104,56 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def profile(shingles: np.ndarray) -> np.ndarray:
-    """How many shingles fall in each part of the universe, 255 at most.
+def profile(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls in each part of the universe, one bit for each part.
 
-    The counts of two sets differ by no more, in sum, than the sets do.
+    There are two to four parts for each shingle, 64 at least. Two sets differ
+    by no fewer shingles than their profiles do by bits.
     """
-    return np.minimum(np.bincount((shingles >> _U(57)).astype(np.int64), minlength=PROFILE), 255).astype(np.uint8)
-
-
-def possible_pairs(sets: np.ndarray, roots: np.ndarray, sizes: np.ndarray, profiles: np.ndarray,
+    parts = 1 << min(max(6, len(shingles).bit_length() + 1), 24)
+    where = (shingles >> _U(40)).astype(np.int64) & (parts - 1)
+    return np.packbits(np.bincount(where, minlength=parts).astype(np.uint8) & 1).tobytes()
+
+
+class Profiles:
+    """Profiles of sets, to be compared where one is at most twice as long as the other."""
+
+    def __init__(self, profiles: list[bytes]):
+        self.length = np.array([len(p) for p in profiles], np.int64)
+        self.own, self.folded, self.rows = np.zeros(len(profiles), np.int64), np.zeros(len(profiles), np.int64), {}
+        for n in np.unique(self.length).tolist():
+            same, longer = np.flatnonzero(self.length == n), np.flatnonzero(self.length == 2 * n)
+            rows = np.frombuffer(b"".join([profiles[i] for i in same]), _U).reshape(-1, n // 8)
+            halves = np.frombuffer(b"".join([profiles[i] for i in longer]), _U).reshape(-1, 2, n // 8)
+            self.own[same], self.folded[longer] = np.arange(len(same)), np.arange(len(same), len(same) + len(longer))
+            self.rows[n] = np.concatenate([rows, halves[:, 0] ^ halves[:, 1]])
+
+    def near(self, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Which pairs of sets a and b may be linked: those that differ by no more than a seventh of their sizes."""
+        apart, shorter = np.zeros(len(a), np.int64), np.minimum(self.length[a], self.length[b])
+        for n in np.unique(shorter).tolist():
+            pairs, rows = np.flatnonzero(shorter == n), self.rows[n]
+            step = max(1, (1 << 22) // n)
+            for k in range(0, len(pairs), step):
+                part = pairs[k:k + step]
+                one, two = (rows[np.where(self.length[s[part]] == n, self.own[s[part]], self.folded[s[part]])] for s in (a, b))
+                apart[part] = np.bitwise_count(one ^ two).sum(1, dtype=np.int64)
+        return 7 * apart <= sizes[a] + sizes[b]
+
+
+def possible_pairs(sets: np.ndarray, roots: np.ndarray, sizes: np.ndarray, profiles: Profiles,
                    firsts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of the first sets with later ones, of different roots, that sizes and profiles allow to be linked."""
+    own = sizes[sets]
     for k in range(0, firsts, 64):
         part = slice(k, min(k + 64, firsts))
         allowed = (sets[part, None] < sets) & (roots[part, None] != roots) & (
-            100 * np.minimum(sizes[part, None], sizes) >= 75 * np.maximum(sizes[part, None], sizes))
+            100 * np.minimum(own[part, None], own) >= 75 * np.maximum(own[part, None], own))
         one, two = np.nonzero(allowed)
         for j in range(0, len(one), 1 << 16):
-            a, b = one[j:j + (1 << 16)] + k, two[j:j + (1 << 16)]
-            apart = np.abs(profiles[a].astype(np.int16) - profiles[b]).sum(1)
-            near = 7 * apart <= sizes[a] + sizes[b]
-            yield sets[a[near]], sets[b[near]]
+            a, b = sets[one[j:j + (1 << 16)] + k], sets[two[j:j + (1 << 16)]]
+            near = profiles.near(a, b, sizes)
+            yield a[near], b[near]
 
 
 def _frequent(texts: DataFrame, total: int) -> np.ndarray:
@@ -165,7 +193,7 @@ def _indexed(texts: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
                         owners.append((len(sets), len(keys[-1])))
                     sets.append(whole)
                     sizes.append(len(shingles))
-                    profiles.append(profile(shingles).tobytes())
+                    profiles.append(profile(shingles))
             n = len(sets)
             none = [pa.nulls(n, k) for k in kinds[5:]]
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(number, number + n)), batch.column(0), pa.array(sizes, pa.int64()),
@@ -250,7 +278,7 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
 
 def link_groups(groups: list[np.ndarray], shingles: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that join all sets that a chain of links within the groups connects; sets are given by their places."""
-    sizes, profiles = np.array([len(s) for s in shingles]), np.array([profile(s) for s in shingles])
+    sizes, profiles = np.array([len(s) for s in shingles]), Profiles([profile(s) for s in shingles])
     root, links, apart = np.arange(len(shingles)), [], set()
 
     def find(i: int) -> int:
@@ -264,7 +292,7 @@ def link_groups(groups: list[np.ndarray], shingles: list[np.ndarray]) -> list[tu
             roots = np.array([find(i) for i in group.tolist()])
             if (roots == roots[0]).all():
                 break
-            for some, others in possible_pairs(group, roots, sizes[group], profiles[group], firsts):
+            for some, others in possible_pairs(group, roots, sizes, profiles, firsts):
                 for a, b in zip(some.tolist(), others.tolist(), strict=True):
                     if find(a) == find(b) or (a, b) in apart:
                         continue
@@ -276,16 +304,16 @@ def link_groups(groups: list[np.ndarray], shingles: list[np.ndarray]) -> list[tu
     return links
 
 
-def with_partner(sizes: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+def with_partner(group: np.ndarray, sizes: np.ndarray, profiles: Profiles) -> np.ndarray:
     """Which sets of a group have another one there that sizes and profiles allow to be linked."""
-    found, every = np.zeros(len(sizes), bool), np.arange(len(sizes))
+    own, found, every = sizes[group], np.zeros(len(group), bool), np.arange(len(group))
 
     def mark(some: np.ndarray) -> None:
-        similar = 100 * np.minimum(sizes[some, None], sizes) >= 75 * np.maximum(sizes[some, None], sizes)
+        similar = 100 * np.minimum(own[some, None], own) >= 75 * np.maximum(own[some, None], own)
         one, two = np.nonzero(similar & (some[:, None] != every))
         for j in range(0, len(one), 1 << 16):
             a, b = some[one[j:j + (1 << 16)]], two[j:j + (1 << 16)]
-            near = 7 * np.abs(profiles[a].astype(np.int16) - profiles[b]).sum(1) <= sizes[a] + sizes[b]
+            near = profiles.near(group[a], group[b], sizes)
             found[a[near]] = found[b[near]] = True
 
     mark(every[:1])  # copies are found here, all at once
@@ -325,9 +353,9 @@ def _possible(dealt: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows (part, entry, set) without the sets that can't be linked to another one of their group."""
 
     def keep(groups, names, sets, values) -> pa.Table:
-        profiles = np.frombuffer(b"".join(v["profile"] for v in values), np.uint8).reshape(-1, PROFILE)
+        profiles = Profiles([v["profile"] for v in values])
         sizes = np.array([v["size"] for v in values], np.int64)
-        kept = [g[with_partner(sizes[g], profiles[g])] if len(g) > 1 else g[:0] for g in groups]
+        kept = [g[with_partner(g, sizes, profiles)] if len(g) > 1 else g[:0] for g in groups]
         return pa.table({"entry": np.repeat(names, [len(k) for k in kept]), "set": sets[np.concatenate([*kept, np.zeros(0, np.int64)]).astype(np.int64)]})
 
     values = sets.groupBy("set").agg(F.first(F.struct("size", "profile")).alias("described"))

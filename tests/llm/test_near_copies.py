@@ -49,6 +49,20 @@ def test_linked_sets_share_an_index_key():
             assert keys[0] & keys[1], (len(a), len(b), len(a & b))
 
 
+def test_profiles_lose_no_link_and_rule_out_unlike_sets():
+    rng = np.random.default_rng(4)
+    for n in (3, 30, 60, 250, 520, 3000):
+        for changed in (0, n // 8, n // 7, n // 2):
+            base = mix(rng.integers(1, 1 << 62, n, np.uint64))
+            other = np.concatenate([base[changed:], mix(rng.integers(1, 1 << 62, changed // 2, np.uint64))])
+            sizes = np.array([len(base), len(other)])
+            near = nc.Profiles([nc.profile(base), nc.profile(other)]).near(np.array([0]), np.array([1]), sizes)[0]
+            if nc.linked(base, other):
+                assert near
+            elif n >= 250:
+                assert not near
+
+
 def test_groups_match_brute_force(spark):
     # Made-up texts: edited copies in chains, copies, short and empty ones, and a shared passage.
     rng = random.Random(3)
