@@ -37,8 +37,7 @@ from kipimo.llm.words import Block, blocks, mix
 from kipimo.session import ship_package
 
 WORDS = 5
-SAMPLE = 5000  # texts whose shingles say which ones are frequent; affects speed only
-SLOTS = 1 << 20
+SLOTS = 1 << 20  # shingles are counted by their low bits
 TEXTS_PER_BUCKET = 20_000
 LEAST_BUCKETS = 48
 BROADCAST_IDS = 500_000
@@ -156,22 +155,26 @@ def possible_pairs(sets: np.ndarray, roots: np.ndarray, sizes: np.ndarray, profi
             yield a[near], b[near]
 
 
-def _frequent(texts: DataFrame, total: int) -> np.ndarray:
-    """How common shingles are in a sample of texts: by slot, the logarithm of their number of texts."""
+def _frequent(texts: DataFrame) -> np.ndarray:
+    """How common shingles are in all texts: by slot, the logarithm of the number of shingles there.
+
+    A slot is 0 if it holds no more than its share. What is common among all
+    texts is common in some task, so that tasks send only slots that stand out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            found = [np.unique(s & _U(SLOTS - 1)) for block in blocks(batch.column(1)) for s in shingle_sets(block)]
-            slots, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array([slots.astype(np.int32).tobytes()], pa.binary()),
-                                              pa.array([n.astype(np.int32).tobytes()], pa.binary())], ["slots", "n"])
+            for block in blocks(batch.column(0)):
+                found = np.concatenate([*shingle_sets(block)])
+                count += np.bincount((found & _U(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
+        slots = np.flatnonzero(count > 1 + 2 * count.mean())
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(count[slots])], ["slot", "n"])
 
-    share = min(1.0, SAMPLE / max(total, 1))
-    picked = texts.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-    count = np.zeros(SLOTS, np.int64)
-    for row in picked.mapInArrow(run, "slots binary, n binary").toLocalIterator():
-        count[np.frombuffer(row.slots, np.int32)] += np.frombuffer(row.n, np.int32)
-    return np.where(count > 1, np.log2(np.maximum(count, 1)) + 1, 0).astype(np.uint8)
+    rows = texts.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    level = np.zeros(SLOTS, np.uint8)
+    level[rows["slot"].to_numpy()] = np.log2(rows["n"].to_numpy()) + 1
+    return level
 
 
 def _indexed(texts: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
@@ -403,7 +406,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     total = docs.count()
-    index = _indexed(texts, _frequent(texts, total), max(LEAST_BUCKETS, total // TEXTS_PER_BUCKET))
+    index = _indexed(texts, _frequent(texts), max(LEAST_BUCKETS, total // TEXTS_PER_BUCKET))
     sets = index.where("bucket is null").select("number", "id", "size", "set", "profile")
     members = stored(_groups(index).join(sets.select("number", "set"), "number").select("entry", "set").distinct(), "entry-sets")
     dealt = stored(_dealt(_possible(stored(_dealt(members), "dealt-sets"), sets)), "dealt-sets")

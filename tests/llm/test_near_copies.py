@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kipimo.llm import near_copies as nc
@@ -63,6 +64,13 @@ def test_profiles_lose_no_link_and_rule_out_unlike_sets():
                 assert not near
 
 
+def test_shingles_of_all_texts_are_counted(spark):
+    # Made-up texts: one in 500 holds a passage, the others have words of their own.
+    texts = spark.range(0, 15_000, 1, 4).selectExpr("id", "concat_ws(' ', if(id % 500 = 0, 'a b c d e', 'x'), id, id + 1, id * 3) text")
+    passage = next(nc.shingle_sets(next(nc.blocks(pa.array(["a b c d e"])))))
+    assert nc._frequent(texts)[int(passage[0]) % nc.SLOTS] == int(np.log2(30)) + 1
+
+
 def test_groups_match_brute_force(spark):
     # Made-up texts: edited copies in chains, copies, short and empty ones, and a shared passage.
     rng = random.Random(3)
