@@ -17,6 +17,7 @@ from kipimo.functions import clipped_excess, per_capita, round_half_even, strip_
 from kipimo.operators.cleaning import first_per_key, normalize_headers, rename_columns
 from kipimo.operators.relational import latest_per_key, top_k
 from kipimo.operators.series import dense_ids, interpolate_linear, period_diff, period_growth, surrogate_key
+from kipimo.operators import stats
 from kipimo.operators.stats import (
     box_summary,
     correlation_matrix,
@@ -148,6 +149,15 @@ def test_exact_quantiles_match_numpy_with_ties_and_nan(spark):
             assert got[g][f"q{j}"] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
 
 
+def test_quantile_bounds_go_to_the_rows(spark, monkeypatch):
+    seen, join = [], stats._with_bounds
+    monkeypatch.setattr(stats, "_with_bounds", lambda *given: seen.append(join(*given)) or seen[-1])
+    df = spark.range(0, 1000, 1, 4).selectExpr("if(id >= 0, 'all', 'none') as g", "cast(id as double) v")
+    assert exact_quantiles(df, "v", [0.5], by=["g"]).first()["q0"] == 499.5
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_describe_numeric_matches_pandas(spark):
     pdf = pd.DataFrame({"a": [1.0, 2.0, 3.0, 4.0, None], "b": [7.0, None, None, None, None],
                         "c": [None] * 5})
