@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kipimo.llm.storage import stored
 from kipimo.llm.words import Block, Places, blocks
 from kipimo.session import ship_package
 
@@ -24,6 +25,7 @@ WINDOW, STRIDE = 40, 20  # words
 PASSAGES_TO_FIND = 20_000  # a larger benchmark is searched for in parts of about this size
 RANK = 256
 PASSAGES_AT_ONCE = 256
+BROADCAST_TEXTS = 2_000_000  # hashes of repeated texts
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,16 @@ def read_items(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Ite
             yield Items([k[0] for k in kept], [k[1] for k in kept], np.unique(np.concatenate([k[1] for k in kept])))
 
 
+def different(texts: DataFrame) -> DataFrame:
+    """Each text once. Only texts that occur again are sent to be compared, the others are told apart by their hashes."""
+    keyed = texts.select("text", F.xxhash64("text", F.length("text")).alias("key"))
+    repeated = stored(keyed.groupBy("key").count().where("count > 1").select("key"), "repeated-texts")
+    if repeated.count() > BROADCAST_TEXTS:
+        return texts.distinct()
+    once = keyed.join(F.broadcast(repeated), "key", "left_anti").select("text")
+    return once.union(keyed.join(F.broadcast(repeated), "key", "left_semi").select("text").distinct())
+
+
 def _weights(texts: DataFrame, items: Items) -> np.ndarray:
     """Inverse document frequency of each term over all different texts.
 
@@ -85,7 +97,7 @@ def _weights(texts: DataFrame, items: Items) -> np.ndarray:
         count[-1] = total
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(count))), pa.array(count)], ["term", "n"])
 
-    rows = texts.distinct().mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    rows = different(texts).mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     count = np.zeros(len(terms) + 1)
     count[rows["term"].to_numpy()] = rows["n"].to_numpy()
     total = max(count[-1], 1)

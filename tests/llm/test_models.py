@@ -40,6 +40,13 @@ def test_leaks_of_copied_items(spark):
     assert benchmark_leaks.find_leaks(docs, items.limit(0)).where(F.size("leaks") > 0).count() == 0
 
 
+def test_different_texts_come_once(spark, monkeypatch):
+    texts = spark.createDataFrame([("a b",), ("a b",), ("a  b",), (None,), (None,), ("",), ("c",)], "text string").repartition(3)
+    for most in (benchmark_leaks.BROADCAST_TEXTS, 0):
+        monkeypatch.setattr(benchmark_leaks, "BROADCAST_TEXTS", most)
+        assert sorted(r[0] or "" for r in benchmark_leaks.different(texts).collect()) == ["", "", "a  b", "a b", "c"]
+
+
 def test_leaks_of_a_passage_that_items_share_and_many_texts_hold(spark):
     passage = " ".join(f"word{i}" for i in range(40))
     items = spark.createDataFrame([(i, passage) for i in range(4)], "item_id long, text string")
